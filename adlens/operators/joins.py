@@ -1,0 +1,21 @@
+"""Join helpers with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables up to this many rows are shipped to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count is an action over the (small) dimension only. Larger tables are
+    returned unmarked, and adaptive execution chooses between a broadcast and
+    a shuffled join from the sizes it observes at run time.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
