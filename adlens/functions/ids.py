@@ -74,6 +74,14 @@ def id_count() -> Column:
     return total.cast("int")
 
 
+def has_non_blank_id() -> Column:
+    """At least one identifier is non-blank (holds more than white space)."""
+    cond = F.lit(False)
+    for c in ID_COLUMNS:
+        cond = cond | non_blank(F.col(c))
+    return cond
+
+
 def has_any_id() -> Column:
     """At least one identifier is not exactly '' (whitespace-only counts)."""
     cond = F.lit(False)

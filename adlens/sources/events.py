@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.functions.ids import ID_COLUMNS
 from adlens.schema import AD_LOG_FIELDS
 
+# Columns whose every use already reads NULL as its sentinel: the identifier
+# tests treat NULL as '' and the coordinate and keyword parsers treat NULL as
+# empty text. Leaving them out of the restoring projection matters for speed:
+# the optimizer rewrites filters over these columns once per combination of
+# aliases, and fifteen aliased identifiers make that combinatorial.
+NULL_SAFE_COLUMNS = frozenset(ID_COLUMNS) | {"long", "lat", "keywords"}
+
 
 def restore_sentinels(df: DataFrame) -> DataFrame:
     """Replace NULL with the log's missing-value sentinels: '' for text, 0 for numbers.
@@ -14,9 +22,11 @@ def restore_sentinels(df: DataFrame) -> DataFrame:
     Ingest never produces NULL, so every downstream rule can compare with ''
     and 0. Tables written by other tools may hold NULL; this puts them back in
     the same shape. Only columns present in ``df`` are touched, so it can run
-    after a projection and column pruning still reaches the scan.
+    after a projection and column pruning still reaches the scan. Identifier,
+    coordinate and keyword columns keep NULL; every rule reading them treats
+    NULL as empty.
     """
-    present = set(df.columns)
+    present = set(df.columns) - NULL_SAFE_COLUMNS
     fixed = []
     for name, kind in AD_LOG_FIELDS:
         if name not in present:
