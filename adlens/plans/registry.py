@@ -1,4 +1,9 @@
-"""The catalog of named queries, for the command-line runner and the tests."""
+"""The catalog of named queries, for the command-line runner and the tests.
+
+Every entry takes (spark, folder) where the folder holds one Parquet table per
+name. Queries that need a geocoder are not listed: they take a resolver (see
+:mod:`adlens.plans.enrich`). Daily queries label the run with today's date.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +11,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.plans import reports
+from adlens.plans import graphs, lookups, playlists, profiles, reports, stores
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
+    # funnel reports
     "location_report": reports.location_report,
     "channel_report": reports.channel_report,
     "device_report": reports.device_report,
@@ -28,4 +34,52 @@ QUERIES: dict[str, Query] = {
     "top_regions": reports.top_regions,
     "location_reach_approx": reports.location_reach_approx,
     "media_reach_approx": reports.media_reach_approx,
+    # side inputs and geocoder answers
+    "app_dict": lookups.app_dict,
+    "app_dict_trimmed": lookups.app_dict_trimmed,
+    "stop_word_set": lookups.stop_word_set,
+    "parse_geocode_responses": lookups.parse_geocode_responses,
+    "geocode_response_status": lookups.geocode_response_status,
+    "response_business_areas": lookups.response_business_areas,
+    "area_counts_by_document": lookups.area_counts_by_document,
+    "area_counts": lookups.area_counts,
+    "poi_type_counts": lookups.poi_type_counts,
+    # identifiers, tags and profiles
+    "identified_events": profiles.identified_events,
+    "primary_ids": profiles.primary_ids,
+    "all_ids": profiles.all_ids,
+    "raw_ids": profiles.raw_ids,
+    "events_with_app_name": profiles.events_with_app_name,
+    "ad_slot_tags": profiles.ad_slot_tags,
+    "app_tags": profiles.app_tags,
+    "channel_tags": profiles.channel_tags,
+    "device_tags": profiles.device_tags,
+    "keyword_tags": profiles.keyword_tags,
+    "region_tags": profiles.region_tags,
+    "area_tags": profiles.area_tags,
+    "all_event_tags": profiles.all_event_tags,
+    "user_profiles": profiles.user_profiles,
+    "user_profile_maps": profiles.user_profile_maps,
+    "daily_profiles": profiles.daily_profiles,
+    "id_set_profiles": profiles.id_set_profiles,
+    "id_set_area_profiles": profiles.id_set_area_profiles,
+    # location cells
+    "event_geo_cells": profiles.event_geo_cells,
+    "cells_with_areas": profiles.cells_with_areas,
+    "area_cache_misses": profiles.area_cache_misses,
+    # graphs
+    "identity_edges": graphs.identity_edges,
+    "identity_components": graphs.identity_components,
+    "component_sizes": graphs.component_sizes,
+    "unified_profiles": graphs.unified_profiles,
+    "unified_profiles_preview": graphs.unified_profiles_preview,
+    "person_components": graphs.person_components,
+    "person_component_members": graphs.person_component_members,
+    # stores and relational sources
+    "publish_app_dict": stores.publish_app_dict,
+    "publish_app_dict_hash": stores.publish_app_dict_hash,
+    "daily_profile_upsert": stores.daily_profile_upsert,
+    "playlist_song_details": playlists.playlist_song_details,
+    "songs_per_author": playlists.songs_per_author,
+    "top_song_authors": playlists.top_song_authors,
 }
