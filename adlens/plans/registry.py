@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.plans import graphs, lookups, playlists, profiles, reports, stores
+from adlens.plans import graphs, lookups, playlists, profiles, reports, stores, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -82,4 +82,9 @@ QUERIES: dict[str, Query] = {
     "playlist_song_details": playlists.playlist_song_details,
     "songs_per_author": playlists.songs_per_author,
     "top_song_authors": playlists.top_song_authors,
+    # streams
+    "stream_location_report": streams.stream_location_report,
+    "stream_hourly_funnel": streams.stream_hourly_funnel,
+    "stream_hourly_funnel_watermarked": streams.stream_hourly_funnel_watermarked,
+    "stream_daily_profile_upsert": streams.stream_daily_profile_upsert,
 }
