@@ -55,6 +55,37 @@ def geohash(lon: Column, lat: Column, precision: int = 8) -> Column:
     return F.concat(*chars)
 
 
+def with_geohash(df, lon: str, lat: str, out: str, precision: int = 8):
+    """Add column ``out``: the geohash of columns ``lon``/``lat``, NULL outside the box.
+
+    The grid indexes are computed in their own projection before the
+    characters are assembled from them, so each row parses and scales its
+    coordinates once instead of once per geohash bit.
+    """
+    total_bits = 5 * precision
+    lon_bits = (total_bits + 1) // 2
+    lat_bits = total_bits // 2
+    located = in_box(F.col(lon), F.col(lat))
+    staged = df.withColumns({
+        "_gh_in": located,
+        "_gh_lon": _grid_index(F.col(lon), -180.0, 180.0, lon_bits),
+        "_gh_lat": _grid_index(F.col(lat), -90.0, 90.0, lat_bits),
+    })
+    chars = []
+    for char_pos in range(precision):
+        value = F.lit(0).cast("long")
+        for j in range(5):
+            p = 5 * char_pos + j
+            if p % 2 == 0:
+                src, shift = F.col("_gh_lon"), lon_bits - 1 - p // 2
+            else:
+                src, shift = F.col("_gh_lat"), lat_bits - 1 - p // 2
+            value = value + F.shiftleft(F.shiftright(src, shift).bitwiseAND(F.lit(1)), 4 - j)
+        chars.append(F.substr(F.lit(GEOHASH_ALPHABET), value.cast("int") + 1, F.lit(1)))
+    return (staged.withColumn(out, F.when(F.col("_gh_in"), F.concat(*chars)))
+            .drop("_gh_in", "_gh_lon", "_gh_lat"))
+
+
 def in_box(lon: Column, lat: Column) -> Column:
     """True when the point lies in the coordinate box of located events."""
     return lon.between(LON_MIN, LON_MAX) & lat.between(LAT_MIN, LAT_MAX)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.functions.geo import geohash, in_box
+from adlens.functions.geo import in_box, with_geohash
 from adlens.functions.text import parse_double
 from adlens.operators.joins import broadcast_if_small
 from adlens.operators.tags import cache_lists, event_lat, event_lon
@@ -29,8 +29,8 @@ Resolver = Callable[[float, float], "str | None"]
 def event_geo_cells(df: DataFrame) -> DataFrame:
     """``(sessionid, lon, lat, geohash)`` for each event inside the coordinate box."""
     located = df.select("sessionid", event_lon().alias("lon"), event_lat().alias("lat"))
-    return (located.where(in_box(F.col("lon"), F.col("lat")))
-            .select("sessionid", "lon", "lat", geohash(F.col("lon"), F.col("lat")).alias("geohash")))
+    return (with_geohash(located.where(in_box(F.col("lon"), F.col("lat"))), "lon", "lat", "geohash")
+            .select("sessionid", "lon", "lat", "geohash"))
 
 
 def area_lists(cache: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.arrays import explode_rows
-from adlens.functions.geo import geohash, in_box
+from adlens.functions.geo import with_geohash
 from adlens.functions.labels import (
     CARRIER_CODES, CARRIER_TAG_STEM, NETWORK_CODES, NETWORK_TAG_STEM, OS_TAG_STEM,
 )
@@ -115,15 +115,21 @@ def event_lat() -> Column:
     return parse_double(F.col("lat"))
 
 
-def event_cell() -> Column:
-    """The event's 8-character geohash cell, NULL outside the coordinate box."""
-    lon, lat = event_lon(), event_lat()
-    return F.when(in_box(lon, lat), geohash(lon, lat))
+CELL_COLUMN = "_cell"
+
+
+def with_event_cell(df: DataFrame) -> DataFrame:
+    """Add ``_cell``: the event's 8-character geohash, NULL outside the coordinate box.
+
+    Coordinates are parsed once per row in their own projection.
+    """
+    parsed = df.withColumns({"_lon": event_lon(), "_lat": event_lat()})
+    return with_geohash(parsed, "_lon", "_lat", CELL_COLUMN).drop("_lon", "_lat")
 
 
 def area_candidates() -> Column:
-    """A ``cell`` lookup for located events."""
-    return _tags(_tag("cell", event_cell()))
+    """A ``cell`` lookup for located events (needs :func:`with_event_cell` first)."""
+    return _tags(_tag("cell", F.col(CELL_COLUMN)))
 
 
 TAGGERS = {
@@ -158,6 +164,8 @@ def cache_lists(cache: DataFrame) -> DataFrame:
 
 def explode_tags(df: DataFrame, keys: list[str], taggers: list[str]) -> DataFrame:
     """One row ``(keys..., kind, tag, weight=1)`` per tag candidate of each event."""
+    if "area" in taggers:
+        df = with_event_cell(df)
     return (explode_rows(df, keys, tag_candidates(taggers), "_t")
             .select(*keys, F.col("_t.kind").alias("kind"), F.col("_t.tag").alias("tag"),
                     F.lit(1).alias("weight")))

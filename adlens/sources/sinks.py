@@ -11,8 +11,8 @@ from adlens.functions.funnel import MEASURES
 
 
 def write_json(report: DataFrame, path: str, files: int = 4, mode: str = "errorifexists") -> None:
-    """Write a report as JSON lines in ``files`` files."""
-    report.coalesce(files).write.mode(mode).json(path)
+    """Write a (small) report as JSON lines spread over ``files`` files."""
+    report.repartition(files).write.mode(mode).json(path)
 
 
 def write_partitioned(report: DataFrame, path: str, keys: list[str], mode: str = "append") -> None:
