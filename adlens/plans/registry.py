@@ -17,6 +17,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     # funnel reports
+    "convert_log": reports.convert_log,
+    "load_events": reports.load_events,
     "location_report": reports.location_report,
     "channel_report": reports.channel_report,
     "device_report": reports.device_report,

@@ -12,6 +12,17 @@ from pyspark.sql import functions as F
 from adlens.functions.ids import primary_id
 from adlens.operators import funnel as fn
 from adlens.plans import tables
+from adlens.sources.events import restore_sentinels
+
+
+def convert_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw text log typed into the 85-column event table, as the ingest job writes it."""
+    return tables.raw_log(spark, base_dir)
+
+
+def load_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed event table as every job reads it: text and number sentinels restored."""
+    return restore_sentinels(tables.table(spark, base_dir, "ad_events"), every_column=True)
 
 
 def location_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from adlens.schema import AD_LOG_FIELDS
 NULL_SAFE_COLUMNS = frozenset(ID_COLUMNS) | {"long", "lat", "keywords"}
 
 
-def restore_sentinels(df: DataFrame) -> DataFrame:
+def restore_sentinels(df: DataFrame, every_column: bool = False) -> DataFrame:
     """Replace NULL with the log's missing-value sentinels: '' for text, 0 for numbers.
 
     Ingest never produces NULL, so every downstream rule can compare with ''
@@ -24,9 +24,9 @@ def restore_sentinels(df: DataFrame) -> DataFrame:
     the same shape. Only columns present in ``df`` are touched, so it can run
     after a projection and column pruning still reaches the scan. Identifier,
     coordinate and keyword columns keep NULL; every rule reading them treats
-    NULL as empty.
+    NULL as empty, unless ``every_column`` is set (for output of the table itself).
     """
-    present = set(df.columns) - NULL_SAFE_COLUMNS
+    present = set(df.columns) - (frozenset() if every_column else NULL_SAFE_COLUMNS)
     fixed = []
     for name, kind in AD_LOG_FIELDS:
         if name not in present:
