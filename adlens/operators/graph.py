@@ -4,9 +4,9 @@ Components are found with the alternating large-star / small-star rounds of
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014),
 written as DataFrame aggregations and joins. Plain label propagation needs
 one round per hop of the longest path; star contraction needs a logarithmic
-number of rounds. Each round is checkpointed to the shared checkpoint folder,
-which cuts the lineage and lets a lost executor's work be recomputed from the
-last round only.
+number of rounds. Each round is written as a table under the shared
+checkpoint folder, which cuts the lineage and lets a lost executor's work be
+recomputed from the last round only.
 
 Edges are kept oriented from the larger to the smaller endpoint. The graph is
 finished when it is a forest of stars whose centres are their smallest
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.arrays import explode_rows
 from adlens.operators.identity import with_all_ids
-from adlens.session import checkpoint_dir
+from adlens.session import scratch_path
 
 
 class ComponentsDidNotConverge(RuntimeError):
@@ -39,9 +39,9 @@ def _oriented(edges: DataFrame) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     # Each node u links every larger neighbour to the smallest of u and its neighbours.
     low = e.groupBy("src").agg(F.min("dst").alias("m")).withColumnRenamed("src", "dst")
-    return (e.join(low, "dst", "left")
-            .select("src", F.coalesce("m", "dst").alias("dst"))
-            .distinct())
+    # Repeated edges are left for the small-star step, whose minimum ignores them
+    # and whose final distinct removes them, saving one shuffle per round.
+    return e.join(low, "dst", "left").select("src", F.coalesce("m", "dst").alias("dst"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -72,12 +72,20 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     ``max_rounds`` rounds.
     """
     spark = edges.sparkSession
-    checkpoint_dir(spark)
-    current = _oriented(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    work = scratch_path(spark, "components")
+
+    def materialize(df: DataFrame, step: int) -> DataFrame:
+        # A written table cuts the lineage in one job; a lost executor then
+        # costs at most the current round.
+        path = f"{work}/round-{step:03d}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    current = materialize(_oriented(edges), 0)
+    for step in range(1, max_rounds + 1):
         if _is_star_forest(current):
             break
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        current = materialize(_small_star(_large_star(current)), step)
     else:
         raise ComponentsDidNotConverge(
             f"connected components did not converge within {max_rounds} rounds")
