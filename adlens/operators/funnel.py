@@ -164,16 +164,19 @@ DIMENSION_SETS = [
 
 
 def all_dimension_reports(df: DataFrame, apps_trimmed: DataFrame) -> DataFrame:
-    """All seven dimension reports from one scan and one shuffle.
+    """All seven dimension reports from one scan and one wide shuffle.
 
     One ``GROUPING SETS`` aggregation (an ``Expand`` feeding a partial
-    aggregate) computes every report; the media groups are then named from
-    the dictionary and re-summed. Output: ``(report, dim1, dim2, measures)``.
+    aggregate) computes every report; media groups are keyed by (logged name,
+    app ID to look up). The aggregated rows, few by construction, are then
+    named from the dictionary in place and re-summed per (report, dim1, dim2),
+    which merges media groups that resolve to the same app and leaves every
+    other group as it is. Output: ``(report, dim1, dim2, measures)``.
     """
     key_cols = ["provincename", "cityname", "adplatformproviderid", "devicetype",
                 "networkmannername", "ispname", "client", "appname", "lookup"]
     base = df.select(*[c for c in key_cols if c != "lookup"], _app_lookup_key().alias("lookup"),
-                     *[c for c in FUNNEL_INPUTS])
+                     *FUNNEL_INPUTS)
     sets = [[F.col(c) for c in cols] for _, cols in DIMENSION_SETS]
     agg = (base.groupingSets(sets, *[F.col(c) for c in key_cols])
            .agg(F.grouping_id().alias("_gid"), *measure_sums("report", money_scale=1.0)))
@@ -186,13 +189,11 @@ def all_dimension_reports(df: DataFrame, apps_trimmed: DataFrame) -> DataFrame:
                 gid |= 1 << (len(key_cols) - 1 - i)
         return gid
 
-    gid = {name: gid_of(cols) for name, cols in DIMENSION_SETS}
     def text(c: str) -> F.Column:
         return F.col(c).cast("string")
 
-    report = F.lit(None).cast("string")
-    dim1 = F.lit(None).cast("string")
-    dim2 = F.lit(None).cast("string")
+    app = (F.when(F.col("appname") != "", F.col("appname"))
+           .otherwise(F.coalesce(F.col("_dict_name"), F.lit(OTHER))))
     spec = {
         "location": (text("provincename"), text("cityname")),
         "channel": (text("adplatformproviderid"), F.lit("")),
@@ -200,21 +201,20 @@ def all_dimension_reports(df: DataFrame, apps_trimmed: DataFrame) -> DataFrame:
         "network": (text("networkmannername"), F.lit("")),
         "carrier": (text("ispname"), F.lit("")),
         "os": (os_label(F.col("client")), text("client")),
+        "media": (app, F.lit("")),
     }
-    for name, (d1, d2) in spec.items():
-        hit = F.col("_gid") == gid[name]
-        report = F.when(hit, F.lit(name)).otherwise(report)
-        dim1 = F.when(hit, d1).otherwise(dim1)
-        dim2 = F.when(hit, d2).otherwise(dim2)
-    money_final = [F.col(m) / 1000.0 if m in ("spend", "cost") else F.col(m) for m in MEASURES]
-    plain = (agg.where(F.col("_gid") != gid["media"])
-             .select(report.alias("report"), dim1.alias("dim1"), dim2.alias("dim2"),
-                     *[c.alias(m) for c, m in zip(money_final, MEASURES)]))
-    media_partial = agg.where(F.col("_gid") == gid["media"]).select("appname", "lookup", *MEASURES)
-    media = (_resolve_media(media_partial, apps_trimmed).groupBy("app").agg(*resum())
-             .select(F.lit("media").alias("report"), F.col("app").alias("dim1"),
-                     F.lit("").alias("dim2"), *MEASURES))
-    return plain.unionByName(media)
+    report = dim1 = dim2 = None
+    for name, cols in DIMENSION_SETS:
+        hit = F.col("_gid") == gid_of(cols)
+        d1, d2 = spec[name]
+        report = F.when(hit, F.lit(name)) if report is None else report.when(hit, F.lit(name))
+        dim1 = F.when(hit, d1) if dim1 is None else dim1.when(hit, d1)
+        dim2 = F.when(hit, d2) if dim2 is None else dim2.when(hit, d2)
+    names = broadcast_if_small(apps_trimmed.select(F.col("appid").alias("lookup"),
+                                                   F.col("appname").alias("_dict_name")))
+    named = agg.join(names, "lookup", "left").select(
+        report.alias("report"), dim1.alias("dim1"), dim2.alias("dim2"), *MEASURES)
+    return named.groupBy("report", "dim1", "dim2").agg(*resum())
 
 
 def reach_by_location(identified: DataFrame, rsd: float = 0.01) -> DataFrame:
