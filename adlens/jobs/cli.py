@@ -191,7 +191,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
         daily = profiles.daily_profiles(read_events(spark, args.events),
                                         read_stop_words(spark, args.stop_words),
                                         _areas(spark, args.area_cache), day)
-        store = KeyedStore(spark, args.store, ["user_id", "day"])
+        store = KeyedStore(spark, args.store, ["user_id", "day"], partition_by="day")
         stores.upsert_daily_profiles(store, daily, note=f"day {day}")
     elif args.job == "unified-profiles":
         events = read_events(spark, args.events)

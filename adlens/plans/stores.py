@@ -32,7 +32,8 @@ def publish_app_dict_hash(spark: SparkSession, base_dir: str, store_path: str |
 
 def open_profile_store(spark: SparkSession, base_dir: str, store_path: str | None = None) -> KeyedStore:
     """The profile store at ``store_path``, seeded from the folder's ``profile_store`` table if new."""
-    store = KeyedStore(spark, store_path or scratch_path(spark, "profile-store"), ["user_id", "day"])
+    store = KeyedStore(spark, store_path or scratch_path(spark, "profile-store"), ["user_id", "day"],
+                       partition_by="day")
     if store.read() is None:
         seed = tables.table(spark, base_dir, "profile_store").select("user_id", "day", "tags")
         store.commit(seed.dropDuplicates(["user_id", "day"]), note="seed")

@@ -52,5 +52,4 @@ def stream_daily_profile_upsert(spark: SparkSession, base_dir: str,
     store = stores.open_profile_store(spark, base_dir, f"{root}/store")
     events = st.event_stream(spark, base_dir, EVENT_FILES)
     return st.daily_profile_stream(spark, events, tables.stop_words(spark, base_dir),
-                                   cached_areas(spark, base_dir), store,
-                                   f"{root}/sums", f"{root}/_checkpoint")
+                                   cached_areas(spark, base_dir), store, f"{root}/_checkpoint")

@@ -1,32 +1,51 @@
 """Keyed tables with versioned, all-or-nothing updates.
 
-A store is a folder. Each version of its content is a complete Parquet table
-in its own sub-folder, and ``_versions`` is a small Parquet log of committed
-versions. A new version is written in full first and logged second, so a
-reader only ever sees a complete version, and a run that dies half-way
-leaves the previous version current. Upserts read the current version,
-replace the rows whose key the update carries, keep every other row byte for
-byte and commit the result. One writer at a time is assumed.
+A store is a folder. Its content is split into partitions (by a column such
+as the day, or one partition when none is given); each partition's rows sit
+in one folder, and a version is a small manifest naming the folder of every
+partition. An upsert writes new folders only for the partitions it touches,
+then writes the new manifest, then appends the version to the ``_versions``
+log. Readers follow the latest logged version, so they only ever see a
+complete version, and a run that dies half-way leaves the previous version
+current. Rows whose key the update does not carry are kept byte for byte.
+One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 _LOG = "_versions"
+_PART = "_part"
 
 
 class KeyedStore:
-    """A versioned table keyed by ``keys``."""
+    """A versioned table keyed by ``keys``, optionally partitioned by ``partition_by``.
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+    ``partition_by`` must be one of the key columns, so that a key lives in
+    exactly one partition.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str],
+                 partition_by: str | None = None):
+        if partition_by is not None and partition_by not in keys:
+            raise ValueError("the partition column must be part of the key")
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.partition_by = partition_by
+
+    def _part_id(self) -> Column:
+        # Hex digests are safe folder names whatever the partition value holds.
+        if self.partition_by is None:
+            return F.lit("all")
+        return F.coalesce(F.sha2(F.col(self.partition_by).cast("string"), 256), F.lit("null"))
 
     def _log(self) -> DataFrame | None:
         try:
@@ -38,42 +57,89 @@ class KeyedStore:
         log = self._log()
         if log is None:
             return None
-        return log.orderBy(F.desc("version")).select("version", "path").first()
+        return log.orderBy(F.desc("version")).first()
+
+    def _manifest(self, latest) -> dict[str, str]:
+        rows = self.spark.read.parquet(latest["manifest"]).collect()
+        return {r["part"]: r["path"] for r in rows}
 
     def version(self) -> int:
         """The current version number; 0 for a store that does not exist yet."""
         latest = self._latest()
         return 0 if latest is None else int(latest["version"])
 
+    def last_note(self) -> str | None:
+        latest = self._latest()
+        return None if latest is None else latest["note"]
+
     def read(self) -> DataFrame | None:
         """The current content, or None when nothing was committed yet."""
         latest = self._latest()
-        return None if latest is None else self.spark.read.parquet(latest["path"])
-
-    def commit(self, content: DataFrame, note: str = "") -> DataFrame:
-        """Write ``content`` as the next version and make it current."""
+        if latest is None:
+            return None
+        return self._read_parts(latest, None)
+
+    def _read_parts(self, latest, parts: list[str] | None) -> DataFrame:
+        manifest = self._manifest(latest)
+        schema = T.StructType.fromJson(json.loads(latest["schema"]))
+        paths = [p for part, p in manifest.items() if parts is None or part in parts]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _new_folder(self) -> str:
+        return f"{self.root}/v{self.version() + 1:08d}-{uuid.uuid4().hex}"
+
+    def _write_version(self, content: DataFrame, keep: dict[str, str], note: str,
+                       schema: T.StructType, parts: list[str] | None = None,
+                       folder: str | None = None) -> DataFrame:
         version = self.version() + 1
-        path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex}"
-        content.write.mode("errorifexists").parquet(path)
+        folder = folder or self._new_folder()
+        data = f"{folder}/data"
+        written = content.withColumn(_PART, self._part_id())
+        written.write.mode("errorifexists").partitionBy(_PART).parquet(data)
+        if parts is None:
+            # The written folder names list the partitions; reading them back
+            # avoids computing the content a second time. Empty content writes none.
+            try:
+                listed = self.spark.read.parquet(data).select(_PART).distinct().collect()
+            except AnalysisException:
+                listed = []
+            parts = [r[0] for r in listed]
+        manifest = dict(keep)
+        manifest.update({part: f"{data}/{_PART}={part}" for part in parts})
+        manifest_path = f"{folder}/_manifest"
+        self.spark.createDataFrame(sorted(manifest.items()), "part string, path string") \
+            .coalesce(1).write.parquet(manifest_path)
         entry = self.spark.createDataFrame(
-            [(version, path, note)], "version bigint, path string, note string")
+            [(version, manifest_path, note, schema.json())],
+            "version bigint, manifest string, note string, schema string")
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/{_LOG}")
-        return self.spark.read.parquet(path)
+        return self.read()
+
+    def commit(self, content: DataFrame, note: str = "") -> DataFrame:
+        """Replace the whole content with ``content`` as the next version."""
+        return self._write_version(content, {}, note, content.schema)
 
     def upsert(self, updates: DataFrame, note: str = "") -> DataFrame:
         """Replace the rows whose key occurs in ``updates`` and keep all others.
 
-        A store that does not exist yet is created with ``updates`` as its content.
+        Only the partitions that ``updates`` touches are rewritten; a store
+        that does not exist yet is created with ``updates`` as its content.
         """
-        current = self.read()
-        if current is None:
+        latest = self._latest()
+        if latest is None:
             return self.commit(updates, note)
+        schema = T.StructType.fromJson(json.loads(latest["schema"]))
+        folder = self._new_folder()
+        # The updates are computed once and staged inside the new version's
+        # folder; listing their partitions and merging then read the staged copy.
+        staged = f"{folder}/_updates"
+        updates.select(*schema.fieldNames()).write.parquet(staged)
+        updates = self.spark.read.schema(schema).parquet(staged)
+        touched = [r[0] for r in updates.select(self._part_id()).distinct().collect()]
+        current = self._read_parts(latest, touched)
         kept = current.join(updates.select(*self.keys).distinct(), self.keys, "left_anti")
-        return self.commit(kept.unionByName(updates.select(*current.columns)), note)
-
-    def last_note(self) -> str | None:
-        """The note of the current version (used to record the last merged batch)."""
-        log = self._log()
-        if log is None:
-            return None
-        return log.orderBy(F.desc("version")).select("note").first()["note"]
+        untouched = {p: path for p, path in self._manifest(latest).items() if p not in touched}
+        return self._write_version(kept.unionByName(updates), untouched, note, schema, touched,
+                                   folder)

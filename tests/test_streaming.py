@@ -83,7 +83,7 @@ def test_daily_profile_stream_matches_batch_and_replays(spark, workdir):
     for name, src in (("part-1.parquet", b1), ("part-2.parquet", b2)):
         _land(src, landing, name)
         st.daily_profile_stream(spark, st.event_stream(spark, landing), stop, areas, store,
-                                f"{workdir}/sums", f"{workdir}/ckpt")
+                                f"{workdir}/ckpt")
     final = store.read()
     events = read_events(spark, landing)
     day = funnel.event_day()
