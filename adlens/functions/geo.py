@@ -33,13 +33,14 @@ def _grid_index(value: Column, low: float, high: float, bits: int) -> Column:
             .otherwise(guess))
 
 
-def geohash(lon: Column, lat: Column, precision: int = 8) -> Column:
-    """Standard geohash text of (lon, lat); the inputs must be in range."""
+def _bits(precision: int) -> tuple[int, int]:
     total_bits = 5 * precision
-    lon_bits = (total_bits + 1) // 2
-    lat_bits = total_bits // 2
-    lon_idx = _grid_index(lon, -180.0, 180.0, lon_bits)
-    lat_idx = _grid_index(lat, -90.0, 90.0, lat_bits)
+    return (total_bits + 1) // 2, total_bits // 2
+
+
+def _geohash_text(lon_idx: Column, lat_idx: Column, precision: int) -> Column:
+    """Interleave grid indexes, longitude bit first, and spell 5-bit groups in the alphabet."""
+    lon_bits, lat_bits = _bits(precision)
     chars = []
     for char_pos in range(precision):
         value = F.lit(0).cast("long")
@@ -49,40 +50,36 @@ def geohash(lon: Column, lat: Column, precision: int = 8) -> Column:
                 src, shift = lon_idx, lon_bits - 1 - p // 2
             else:
                 src, shift = lat_idx, lat_bits - 1 - p // 2
-            bit = F.shiftright(src, shift).bitwiseAND(F.lit(1))
-            value = value + F.shiftleft(bit, 4 - j)
+            value = value + F.shiftleft(F.shiftright(src, shift).bitwiseAND(F.lit(1)), 4 - j)
         chars.append(F.substr(F.lit(GEOHASH_ALPHABET), value.cast("int") + 1, F.lit(1)))
     return F.concat(*chars)
 
 
+def geohash(lon: Column, lat: Column, precision: int = 8) -> Column:
+    """Standard geohash text of (lon, lat) as one expression; the inputs must be in range.
+
+    Prefer :func:`with_geohash` on tables: it computes the grid indexes once per row.
+    """
+    lon_bits, lat_bits = _bits(precision)
+    return _geohash_text(_grid_index(lon, -180.0, 180.0, lon_bits),
+                         _grid_index(lat, -90.0, 90.0, lat_bits), precision)
+
+
 def with_geohash(df, lon: str, lat: str, out: str, precision: int = 8):
     """Add column ``out``: the geohash of columns ``lon``/``lat``, NULL outside the box.
 
     The grid indexes are computed in their own projection before the
-    characters are assembled from them, so each row parses and scales its
-    coordinates once instead of once per geohash bit.
+    characters are assembled from them, so each row scales its coordinates
+    once instead of once per geohash bit.
     """
-    total_bits = 5 * precision
-    lon_bits = (total_bits + 1) // 2
-    lat_bits = total_bits // 2
-    located = in_box(F.col(lon), F.col(lat))
+    lon_bits, lat_bits = _bits(precision)
     staged = df.withColumns({
-        "_gh_in": located,
+        "_gh_in": in_box(F.col(lon), F.col(lat)),
         "_gh_lon": _grid_index(F.col(lon), -180.0, 180.0, lon_bits),
         "_gh_lat": _grid_index(F.col(lat), -90.0, 90.0, lat_bits),
     })
-    chars = []
-    for char_pos in range(precision):
-        value = F.lit(0).cast("long")
-        for j in range(5):
-            p = 5 * char_pos + j
-            if p % 2 == 0:
-                src, shift = F.col("_gh_lon"), lon_bits - 1 - p // 2
-            else:
-                src, shift = F.col("_gh_lat"), lat_bits - 1 - p // 2
-            value = value + F.shiftleft(F.shiftright(src, shift).bitwiseAND(F.lit(1)), 4 - j)
-        chars.append(F.substr(F.lit(GEOHASH_ALPHABET), value.cast("int") + 1, F.lit(1)))
-    return (staged.withColumn(out, F.when(F.col("_gh_in"), F.concat(*chars)))
+    text = _geohash_text(F.col("_gh_lon"), F.col("_gh_lat"), precision)
+    return (staged.withColumn(out, F.when(F.col("_gh_in"), text))
             .drop("_gh_in", "_gh_lon", "_gh_lat"))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adlens.functions.ids import (
     all_ids, has_any_id, has_non_blank_id, id_count, primary_id, raw_id,
