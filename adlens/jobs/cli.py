@@ -15,7 +15,8 @@ Jobs:
 * ``daily-location EVENTS OUT``: funnel by day, province and city, replacing the days it holds.
 * ``user-report RAW``: per-identifier funnel from the raw log, shown.
 * ``profiles EVENTS OUT``: user profiles from events, app dictionary and stop words.
-* ``daily-profiles EVENTS STORE``: upsert one day's profiles into the profile store.
+* ``daily-profiles EVENTS STORE``: upsert one day's profiles into the profile store,
+  keyed by primary ID or (``--by-id-list``) by the full identifier list.
 * ``unified-profiles EVENTS OUT``: profiles merged across linked identifiers.
 * ``publish-app-dict DICT STORE``: upsert the dictionary into a keyed store.
 * ``top-authors OUT``: top 100 song authors from database or Parquet tables.
@@ -131,6 +132,8 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
     p.add_argument("--stop-words", required=True)
     p.add_argument("--area-cache")
     p.add_argument("--day", default=None)
+    p.add_argument("--by-id-list", action="store_true",
+                   help="key cells by the full identifier list instead of the primary ID")
 
     p = sub.add_parser("unified-profiles")
     p.add_argument("events")
@@ -188,11 +191,15 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
         prof.write.mode("overwrite").parquet(args.out)
     elif args.job == "daily-profiles":
         day = args.day or run_day()
-        daily = profiles.daily_profiles(read_events(spark, args.events),
-                                        read_stop_words(spark, args.stop_words),
-                                        _areas(spark, args.area_cache), day)
-        store = KeyedStore(spark, args.store, ["user_id", "day"], partition_by="day")
-        stores.upsert_daily_profiles(store, daily, note=f"day {day}")
+        events, stop = read_events(spark, args.events), read_stop_words(spark, args.stop_words)
+        if args.by_id_list:
+            daily = profiles.id_set_area_profiles(events, stop, _areas(spark, args.area_cache), day)
+            store = KeyedStore(spark, args.store, ["user_ids", "day"], partition_by="day")
+            stores.upsert_id_set_profiles(store, daily, note=f"day {day}")
+        else:
+            daily = profiles.daily_profiles(events, stop, _areas(spark, args.area_cache), day)
+            store = KeyedStore(spark, args.store, ["user_id", "day"], partition_by="day")
+            stores.upsert_daily_profiles(store, daily, note=f"day {day}")
     elif args.job == "unified-profiles":
         events = read_events(spark, args.events)
         unified = profiles.unified_profiles(events, graph.identity_components(events),

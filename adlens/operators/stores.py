@@ -27,6 +27,16 @@ def upsert_daily_profiles(store: KeyedStore, daily: DataFrame, note: str = "") -
     return store.upsert(cells, note)
 
 
+def upsert_id_set_profiles(store: KeyedStore, daily: DataFrame, note: str = "") -> DataFrame:
+    """Write per-identifier-list daily profiles: one cell per (identifier list, day).
+
+    The store key is the list itself (``user_ids``) with the day, so lists
+    that share an identifier stay separate cells.
+    """
+    cells = serialize_profiles(daily, ["user_ids", "day"]).select("user_ids", "day", "tags")
+    return store.upsert(cells, note)
+
+
 def publish_app_dict(store: KeyedStore, apps: DataFrame, namespace: str | None = None) -> DataFrame:
     """Upsert the dictionary into a shared store, one key per app ID.
 

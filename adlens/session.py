@@ -13,9 +13,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Adaptive execution sizes shuffle partitions from observed data: start from
+# many partitions and merge them to about the advisory size, so the same job
+# fits both a test folder and a cluster-sized input. Skewed join partitions
+# (a dominant app, cell or placeholder identifier) are split at run time.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -28,7 +34,10 @@ def build_session(app_name: str = "adlens", master: str | None = None,
     """Return a session with the settings the jobs expect.
 
     ``master`` is left to ``spark-submit`` unless given. Settings in ``conf``
-    override the defaults.
+    override the defaults. The starting shuffle partition count
+    (``spark.sql.shuffle.partitions`` or
+    ``spark.sql.adaptive.coalescePartitions.initialPartitionNum``) is left to
+    the cluster: set it to a few times the executor cores of the cluster.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:

@@ -79,3 +79,20 @@ def test_publish_app_dict_twice_is_stable(spark, workdir):
     first = sorted(map(tuple, KeyedStore(spark, f"{workdir}/kv", []).read().collect()))
     run(["publish-app-dict", apps, f"{workdir}/kv", "--namespace", "app_dict"], spark)
     assert sorted(map(tuple, KeyedStore(spark, f"{workdir}/kv", []).read().collect())) == first
+
+
+def test_daily_profile_store_jobs(spark, workdir):
+    events = os.path.join(data_dir("sf0.001"), "ad_events.parquet")
+    stop = _text(spark, "stop_words", "word", f"{workdir}/stop")
+    cache = os.path.join(data_dir("sf0.001"), "area_cache.parquet")
+    for flag in ([], ["--by-id-list"]):
+        store = f"{workdir}/store{len(flag)}"
+        args = ["daily-profiles", events, store, "--stop-words", stop, "--area-cache", cache,
+                "--day", "2026-03-05", *flag]
+        run(args, spark)
+        keys = ["user_ids", "day"] if flag else ["user_id", "day"]
+        first = KeyedStore(spark, store, keys).read()
+        run(args, spark)
+        again = KeyedStore(spark, store, keys).read()
+        assert first.count() == again.count() == first.select(*keys).distinct().count()
+        assert first.exceptAll(again).count() == 0
