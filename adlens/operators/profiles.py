@@ -31,18 +31,6 @@ def keyed_tag_weights(df: DataFrame, keys: list[str], taggers: list[str],
     return resolved.groupBy(*keys, "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
 
 
-def keyed_tag_rows(df: DataFrame, keys: list[str], taggers: list[str],
-                   apps: DataFrame | None = None, stop: DataFrame | None = None,
-                   areas: DataFrame | None = None) -> DataFrame:
-    """``(keys..., tag, weight)`` with one row per tag of each event, not summed.
-
-    The row-level form of :func:`keyed_tag_weights`, for streams, where
-    summing happens in the state store.
-    """
-    rows = explode_tags(df, keys, taggers)
-    return resolve_tags(rows, keys, apps=apps, stop=stop, areas=areas)
-
-
 def event_tags(df: DataFrame, taggers: list[str], keys: list[str] | None = None,
                apps: DataFrame | None = None, stop: DataFrame | None = None,
                areas: DataFrame | None = None) -> DataFrame:

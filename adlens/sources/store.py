@@ -79,6 +79,14 @@ class KeyedStore:
             return None
         return self._read_parts(latest, None)
 
+    def read_touched(self, rows: DataFrame) -> DataFrame | None:
+        """The current content of only the partitions that ``rows`` falls in."""
+        latest = self._latest()
+        if latest is None:
+            return None
+        touched = [r[0] for r in rows.select(self._part_id()).distinct().collect()]
+        return self._read_parts(latest, touched)
+
     def _read_parts(self, latest, parts: list[str] | None) -> DataFrame:
         manifest = self._manifest(latest)
         schema = T.StructType.fromJson(json.loads(latest["schema"]))

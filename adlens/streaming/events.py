@@ -1,10 +1,12 @@
 """Structured Streaming jobs over the event log.
 
-Each job reads new event files as they land in a folder, keeps its running
-state in Spark's state store under a checkpoint folder, and merges every
-micro-batch into a versioned table with ``foreachBatch``. The merge of a
-batch is idempotent (the batch id is recorded with the table version it
-produced), so a restart from the checkpoint never counts a batch twice.
+Each job reads new event files as they land in a folder and keeps its
+progress in a checkpoint folder. Running aggregates live in Spark's state
+store (the funnel jobs) or in a versioned running-sums table (the profile
+job); every micro-batch is merged into a versioned table with
+``foreachBatch``. Merges are idempotent, either because they replace rows by
+key or because the batch id is recorded with the table version it produced,
+so a restart from the checkpoint never counts a batch twice.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from pyspark.sql import functions as F
 from adlens.functions.funnel import MEASURES, measure_sums
 from adlens.operators.funnel import event_day
 from adlens.operators.identity import with_primary_id
-from adlens.operators.profiles import keyed_tag_rows
+from adlens.operators.profiles import keyed_tag_weights
+from adlens.operators.stores import serialize_profiles
 from adlens.operators.tags import DAILY_TAGGERS
 from adlens.sources.events import restore_sentinels
 from adlens.sources.store import KeyedStore
@@ -113,59 +116,42 @@ def hourly_funnel(spark: SparkSession, events: DataFrame, store_path: str, check
     return content
 
 
-def _profile_state_update():
-    """Build the per-(user_id, day) state function. Nested so Spark ships it by value.
-
-    State holds the cell's running tag weights as two parallel lists. Each
-    call folds in the cell's new tag rows and emits the full cell, serialized
-    ``tag,weight,...`` with tags in code point order.
-    """
-    import pandas as pd
-
-    def update(key, batches, state):
-        weights = {}
-        if state.exists:
-            tags, counts = state.get
-            weights = dict(zip(tags, counts))
-        for pdf in batches:
-            for tag, weight in pdf.groupby("tag")["weight"].sum().items():
-                weights[tag] = weights.get(tag, 0) + int(weight)
-        ordered = sorted(weights)
-        state.update((ordered, [weights[t] for t in ordered]))
-        text = ",".join(f"{t},{weights[t]}" for t in ordered)
-        yield pd.DataFrame({"user_id": [key[0]], "day": [key[1]], "tags": [text]})
-
-    return update
-
-
 def daily_profile_stream(spark: SparkSession, events: DataFrame, stop: DataFrame, areas: DataFrame,
-                         profile_store: KeyedStore, checkpoint: str,
+                         profile_store: KeyedStore, sums_path: str, checkpoint: str,
                          trigger_once: bool = True) -> DataFrame:
     """Merge streamed events into the daily profile store.
 
     Every touched (user_id, day) cell is rewritten to that day's full profile
-    over all events streamed so far. The running tag weights of each cell
-    live in Spark's state store (``applyInPandasWithState`` keyed by user and
-    day), so a batch costs work in proportion to the cells it touches. Each
-    batch upserts the cells it changed into the store, rewriting only the
-    touched days; replaying a batch after a restart recomputes the same cells
-    from the checkpointed state and writes the same values.
+    over all events streamed so far. Each micro-batch is summed per
+    (user_id, day, tag) with a partial aggregation, so a heavy user or a
+    shared placeholder identifier is spread over many tasks; the sums are
+    added to a running-sums table partitioned by day, and only the cells the
+    batch touched are rebuilt. Both tables rewrite only the days the batch
+    touches. Both record the batch id, so replaying a batch after a restart
+    neither double-counts nor skips.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
+    sums = KeyedStore(spark, sums_path, ["user_id", "day", "tag"], partition_by="day")
+    keys = ["user_id", "day", "tag"]
     dated = with_primary_id(events.withColumn("day", event_day()).where(F.col("day").isNotNull()))
-    rows = keyed_tag_rows(dated, ["user_id", "day"], DAILY_TAGGERS, stop=stop, areas=areas)
-    cells = rows.groupBy("user_id", "day").applyInPandasWithState(
-        _profile_state_update(),
-        outputStructType="user_id string, day string, tags string",
-        stateStructType="tags array<string>, weights array<bigint>",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        profile_store.upsert(batch, note=f"batch {batch_id}")
-
-    builder = cells.writeStream.outputMode("update").foreachBatch(merge)
+        note = f"batch {batch_id}"
+        if profile_store.last_note() == note:
+            return
+        batch.persist()
+        added = keyed_tag_weights(batch, ["user_id", "day"], DAILY_TAGGERS, stop=stop, areas=areas)
+        if sums.last_note() != note:
+            old = sums.read_touched(added)
+            merged = added if old is None else (
+                old.join(added.select(*keys), keys, "left_semi").unionByName(added)
+                .groupBy(*keys).agg(F.sum("weight").cast("bigint").alias("weight")))
+            sums.upsert(merged, note=note)
+        touched = added.select("user_id", "day").distinct()
+        current = sums.read_touched(added).join(touched, ["user_id", "day"], "left_semi")
+        cells = serialize_profiles(current, ["user_id", "day"]).select("user_id", "day", "tags")
+        profile_store.upsert(cells, note=note)
+        batch.unpersist()
+
+    builder = dated.writeStream.foreachBatch(merge)
     _run(builder, checkpoint, trigger_once)
     return profile_store.read()
