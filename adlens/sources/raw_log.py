@@ -5,9 +5,9 @@ lines with fewer than 85 fields are dropped and fields past the 85th are
 ignored. Numbers that do not parse become 0, so the typed table never holds
 NULL.
 
-One corner is kept from the original ingest: it splits with a field limit
-equal to the line length, so a line of exactly 84 commas yields 84 fields and
-is dropped rather than read as 85 empty fields.
+A line made of exactly 84 commas counts as 84 fields, not 85 empty ones, and
+is dropped as too short: fields are counted with a split limited to the line
+length.
 """
 
 from __future__ import annotations
@@ -48,6 +48,6 @@ def read_ad_log(spark: SparkSession, path: str) -> DataFrame:
 def convert_log(events: DataFrame, output: str, mode: str = "errorifexists") -> None:
     """Write the typed event table as Snappy Parquet.
 
-    The default mode fails when the output exists, as the ingest job always has.
+    The default mode fails when the output exists, so a finished ingest is never overwritten.
     """
     events.write.mode(mode).option("compression", "snappy").parquet(output)
