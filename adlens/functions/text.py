@@ -19,15 +19,17 @@ WHITESPACE_CLASS = (
 
 NON_BLANK_PATTERN = f"[^{WHITESPACE_CLASS}]"
 
-# Whole-field patterns accepted by the int and double parsers.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+# Whole-field patterns accepted by the int and double parsers. They end in \z,
+# not $, because a Java-regex $ also matches before a final line break, which
+# would let "12\r" pass as a number.
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 DOUBLE_PATTERN = (
-    r"^[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[fFdD]?)$"
+    r"^[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[fFdD]?)\z"
 )
 
 # Leading and trailing characters up to U+0020 are ignored by the double parser
 # and by the dictionary trim.
-_EDGE_CONTROL = r"^[\x{00}-\x{20}]+|[\x{00}-\x{20}]+$"
+_EDGE_CONTROL = r"^[\x{00}-\x{20}]+|[\x{00}-\x{20}]+\z"
 
 
 def non_blank(col: Column) -> Column:
@@ -62,6 +64,6 @@ def parse_double(col: Column) -> Column:
     Anything else, including ``inf``, hex text and empty text, gives 0.
     """
     trimmed = trim_control(col)
-    body = F.regexp_replace(trimmed, r"[fFdD]$", "")
+    body = F.regexp_replace(trimmed, r"[fFdD]\z", "")
     return F.when(trimmed.rlike(DOUBLE_PATTERN),
                   F.coalesce(_try_cast(body, "double"), F.lit(0.0))).otherwise(F.lit(0.0))

@@ -131,7 +131,7 @@ def funnel_totals(df: DataFrame) -> DataFrame:
 def event_day() -> F.Column:
     """The event day: the first 10 characters of requestdate when they form a date."""
     head = F.substring(F.col("requestdate"), 1, 10)
-    valid = (head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    valid = (head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
              & F.try_to_date(head, "yyyy-MM-dd").isNotNull())
     return F.when(valid, head)
 

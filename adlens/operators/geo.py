@@ -136,7 +136,7 @@ def geocode_points(df: DataFrame, resolver: Resolver, output: str,
     parsed = points.select(
         "point",
         parse_double(F.substring_index("point", ",", 1)).alias("lon"),
-        parse_double(F.regexp_extract("point", "^[^,]*,(.*)$", 1)).alias("lat"),
+        parse_double(F.regexp_extract("point", "(?s)^[^,]*,(.*)\\z", 1)).alias("lat"),
     )
     answers = resolve_points(parsed, resolver, partitions=partitions)
     (answers.select("point", F.coalesce(answered_areas(F.col("body")),

@@ -36,7 +36,7 @@ def app_dict_trimmed(lines: DataFrame, line_col: str = "line",
     with fewer than 5 are skipped. Both fields lose leading and trailing
     characters up to U+0020; wider Unicode spaces stay.
     """
-    fields = F.split(F.regexp_replace(F.col(line_col), "\t+$", ""), "\t", -1)
+    fields = F.split(F.regexp_replace(F.col(line_col), r"\t+\z", ""), "\t", -1)
     kept = (lines.where(F.size(fields) >= 5)
             .select(trim_control(fields[4]).alias("appid"),
                     trim_control(fields[1]).alias("appname"), F.col(order_col)))

@@ -46,7 +46,7 @@ def event_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
 def event_time() -> Column:
     """requestdate as a UTC timestamp when it is exactly ``yyyy-MM-dd HH:mm:ss``, else NULL."""
     text = F.col("requestdate")
-    strict = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    strict = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
     parsed = F.try_to_timestamp(F.concat(text, F.lit(" UTC")),
                                 F.lit(EVENT_TIME_FORMAT + " z"))
     return F.when(strict, parsed)
