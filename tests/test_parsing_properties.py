@@ -35,7 +35,7 @@ def double_rule(text: str) -> float:
 
 
 pieces = st.sampled_from(["", "+", "-", "1", "07", "2147483647", "2147483648", ".", "5", "e", "E3",
-                          "-2", " ", "\t", "\u3000", "\u00a0", "\u2007", "\u2028", "NaN",
+                          "-2", " ", "\t", "\r", "\n", "\u3000", "\u00a0", "\u2007", "\u2028", "NaN",
                           "Infinity", "inf", "d", "f", "x", "0x1", "\uff11"])
 texts = st.lists(pieces, max_size=5).map("".join)
 
