@@ -217,15 +217,16 @@ def all_dimension_reports(df: DataFrame, apps_trimmed: DataFrame) -> DataFrame:
     return named.groupBy("report", "dim1", "dim2").agg(*resum())
 
 
-def reach_by_location(identified: DataFrame, rsd: float = 0.01) -> DataFrame:
+def reach_by_location(identified: DataFrame, lg_k: int = 14) -> DataFrame:
     """Events and estimated distinct users per exact (province, city).
 
-    ``identified`` holds ``user_id``. HyperLogLog++ with relative standard
-    deviation ``rsd`` keeps the aggregation buffer fixed per group.
+    ``identified`` holds ``user_id``. Each group keeps a mergeable HLL sketch
+    of at most ``2**lg_k`` slots: small groups are counted from exact hash
+    lists, large ones within about ``1.04 / 2**(lg_k/2)`` relative error.
     """
     return (identified.groupBy("provincename", "cityname")
             .agg(F.count(F.lit(1)).alias("events"),
-                 F.approx_count_distinct("user_id", rsd).alias("reach")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("reach")))
 
 
 def reach_by_media(identified: DataFrame, apps_trimmed: DataFrame, lg_k: int = 14) -> DataFrame:
