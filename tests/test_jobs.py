@@ -96,3 +96,25 @@ def test_daily_profile_store_jobs(spark, workdir):
         again = KeyedStore(spark, store, keys).read()
         assert first.count() == again.count() == first.select(*keys).distinct().count()
         assert first.exceptAll(again).count() == 0
+
+
+def test_store_rewrites_only_touched_partitions(spark, workdir):
+    store = KeyedStore(spark, f"{workdir}/parted", ["user_id", "day"], partition_by="day")
+    rows = "user_id string, day string, tags string"
+    store.upsert(spark.createDataFrame([("a", "d1", "x,1"), ("b", "d2", "y,1")], rows))
+    before = store._manifest(store._latest())
+    store.upsert(spark.createDataFrame([("c", "d2", "z,1")], rows))
+    after = store._manifest(store._latest())
+    changed = {part for part in after if before.get(part) != after[part]}
+    assert len(before) == len(after) == 2 and len(changed) == 1
+    got = sorted(tuple(r) for r in store.read().collect())
+    assert got == [("a", "d1", "x,1"), ("b", "d2", "y,1"), ("c", "d2", "z,1")]
+
+
+def test_store_ignores_unlogged_versions(spark, workdir):
+    store = KeyedStore(spark, f"{workdir}/safe", ["k"])
+    store.commit(spark.createDataFrame([("a", 1)], "k string, v int"))
+    # A half-finished run: data written into a new version folder, never logged.
+    spark.createDataFrame([("b", 2)], "k string, v int").write.parquet(f"{workdir}/safe/v00000002-crashed/data")
+    assert [tuple(r) for r in store.read().collect()] == [("a", 1)]
+    assert store.version() == 1
