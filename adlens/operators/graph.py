@@ -74,26 +74,29 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     spark = edges.sparkSession
     work = scratch_path(spark, "components")
 
-    def materialize(df: DataFrame, step: int) -> DataFrame:
+    def materialize(df: DataFrame, name: str) -> DataFrame:
         # A written table cuts the lineage in one job; a lost executor then
         # costs at most the current round.
-        path = f"{work}/round-{step:03d}"
+        path = f"{work}/{name}"
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    current = materialize(_oriented(edges), 0)
+    # The input is read once; vertices and round 0 both come from this copy.
+    links = materialize(edges.select("src", "dst").distinct(), "edges")
+    ids = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id")))
+    if vertices is not None:
+        ids = ids.unionByName(vertices.select("id"))
+    every_id = materialize(ids.distinct(), "vertices")
+    current = materialize(_oriented(links), "round-000")
     for step in range(1, max_rounds + 1):
         if _is_star_forest(current):
             break
-        current = materialize(_small_star(_large_star(current)), step)
+        current = materialize(_small_star(_large_star(current)), f"round-{step:03d}")
     else:
         raise ComponentsDidNotConverge(
             f"connected components did not converge within {max_rounds} rounds")
-    ids = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
-    if vertices is not None:
-        ids = ids.unionByName(vertices.select("id"))
     pointers = current.select(F.col("src").alias("id"), F.col("dst").alias("component"))
-    return (ids.distinct().join(pointers, "id", "left")
+    return (every_id.join(pointers, "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))
 
 
