@@ -61,6 +61,7 @@ def test_device_labels_after_grouping(spark):
 
 
 def test_raw_log_field_counts_and_numbers(spark):
+    # Deliberately malformed log lines, made up for this test.
     lines = [
         log_line({"sessionid": "short"}, 84),
         log_line({"sessionid": "exact", "requestmode": "+7"}, 85),
@@ -113,6 +114,7 @@ def test_tags_hand_worked(spark):
 
 
 def test_identifier_rules(spark):
+    # Device identifiers made up for this test.
     df = event_rows(spark, [
         {"idfa": "x", "openudid": "y"},
         {"imei": " ", "mac": "　", "idfamd5": "z"},
@@ -159,6 +161,7 @@ def test_geohash_matches_bisection(spark):
 
 
 def test_geocoder_answers(spark):
+    # Geocoder answers made up for this test, including malformed elements.
     sample = json.dumps({"status": "1", "regeocode": {"addressComponent": {"businessAreas": [
         {"location": "116.3,39.9", "name": "万泉河", "id": "1"},
         {"location": "116.3,39.9", "name": "中关村", "id": "2"},
