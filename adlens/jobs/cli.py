@@ -20,6 +20,13 @@ Jobs:
 * ``unified-profiles EVENTS OUT``: profiles merged across linked identifiers.
 * ``publish-app-dict DICT STORE``: upsert the dictionary into a keyed store.
 * ``top-authors OUT``: top 100 song authors from database or Parquet tables.
+* ``stream-location EVENTS_DIR TABLE CHECKPOINT``: running province and city totals.
+* ``stream-hourly EVENTS_DIR TABLE CHECKPOINT``: hourly event-time funnel, optionally
+  finalizing hours after ``--lateness``.
+* ``stream-profiles EVENTS_DIR STORE SUMS CHECKPOINT``: merge streamed events into the
+  daily profile store.
+
+Stream jobs run until stopped, or with ``--once`` until the files present are processed.
 """
 
 from __future__ import annotations
@@ -38,6 +45,7 @@ from adlens.sources.dictionaries import read_app_dict, read_stop_words
 from adlens.sources.events import read_events
 from adlens.sources.raw_log import convert_log, read_ad_log
 from adlens.sources.store import KeyedStore
+from adlens.streaming import events as st
 
 REPORT_KEYS = {
     "location": ["provincename", "cityname"],
@@ -88,6 +96,11 @@ def _areas(spark: SparkSession, path: str | None) -> DataFrame:
     return spark.createDataFrame([], "geohash string, areas array<string>")
 
 
+def _await(spark: SparkSession, once: bool) -> None:
+    if not once:
+        spark.streams.awaitAnyTermination()
+
+
 def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = argparse.ArgumentParser(prog="adlens", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="job", required=True)
@@ -152,6 +165,28 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
     p.add_argument("--songs", help="Parquet path, or a table name with --jdbc-url")
     _add_jdbc(p, "top_authors")
 
+    p = sub.add_parser("stream-location")
+    p.add_argument("events_dir")
+    p.add_argument("table")
+    p.add_argument("checkpoint")
+    p.add_argument("--once", action="store_true")
+
+    p = sub.add_parser("stream-hourly")
+    p.add_argument("events_dir")
+    p.add_argument("table")
+    p.add_argument("checkpoint")
+    p.add_argument("--lateness")
+    p.add_argument("--once", action="store_true")
+
+    p = sub.add_parser("stream-profiles")
+    p.add_argument("events_dir")
+    p.add_argument("store")
+    p.add_argument("sums")
+    p.add_argument("checkpoint")
+    p.add_argument("--stop-words", required=True)
+    p.add_argument("--area-cache")
+    p.add_argument("--once", action="store_true")
+
     args = parser.parse_args(argv)
     spark = spark or build_session(f"adlens-{args.job}")
 
@@ -221,6 +256,21 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
         if args.jdbc_url:
             jdbc.write_table(spark.read.parquet(args.out).select("song_author", "song_count"),
                              args.jdbc_url, args.jdbc_table, _jdbc_options(args))
+    elif args.job == "stream-location":
+        st.location_totals(spark, st.event_stream(spark, args.events_dir), args.table,
+                           args.checkpoint, trigger_once=args.once)
+        _await(spark, args.once)
+    elif args.job == "stream-hourly":
+        st.hourly_funnel(spark, st.event_stream(spark, args.events_dir), args.table,
+                         args.checkpoint, lateness=args.lateness, trigger_once=args.once)
+        _await(spark, args.once)
+    elif args.job == "stream-profiles":
+        store = KeyedStore(spark, args.store, ["user_id", "day"], partition_by="day")
+        st.daily_profile_stream(spark, st.event_stream(spark, args.events_dir),
+                                read_stop_words(spark, args.stop_words),
+                                _areas(spark, args.area_cache), store, args.sums,
+                                args.checkpoint, trigger_once=args.once)
+        _await(spark, args.once)
 
 
 def main() -> None:

@@ -52,9 +52,11 @@ def event_time() -> Column:
     return F.when(strict, parsed)
 
 
-def _run(query_builder, checkpoint: str, trigger_once: bool) -> None:
+def _run(query_builder, checkpoint: str, trigger_once: bool,
+         interval: str = "1 minute") -> None:
     writer = query_builder.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
+    writer = (writer.trigger(availableNow=True) if trigger_once
+              else writer.trigger(processingTime=interval))
     query = writer.start()
     if trigger_once:
         query.awaitTermination()

@@ -10,6 +10,8 @@ import os
 from pyspark.sql import functions as F
 
 from adlens.jobs.cli import run
+from adlens.operators.funnel import funnel_totals
+from adlens.sources.events import read_events
 from adlens.sources.store import KeyedStore
 from tests.conftest import data_dir
 
@@ -118,3 +120,14 @@ def test_store_ignores_unlogged_versions(spark, workdir):
     spark.createDataFrame([("b", 2)], "k string, v int").write.parquet(f"{workdir}/safe/v00000002-crashed/data")
     assert [tuple(r) for r in store.read().collect()] == [("a", 1)]
     assert store.version() == 1
+
+
+def test_stream_location_job_once(spark, workdir):
+    events = os.path.join(data_dir("sf0.001"), "ad_events.parquet")
+    landing = f"{workdir}/landing"
+    os.makedirs(landing)
+    os.link(events, f"{landing}/part-0.parquet")
+    run(["stream-location", landing, f"{workdir}/table", f"{workdir}/ckpt", "--once"], spark)
+    totals = KeyedStore(spark, f"{workdir}/table", []).read()
+    expected = funnel_totals(read_events(spark, events)).where("rules = 'report'").first()
+    assert totals.agg(F.sum("clicks")).first()[0] == expected["clicks"]
