@@ -97,3 +97,31 @@ def test_daily_profile_stream_matches_batch_and_replays(spark, workdir):
         keyed_tag_weights(dated, ["user_id", "day"], DAILY_TAGGERS, stop=stop, areas=areas),
         ["user_id", "day"]).select("user_id", "day", "tags")
     _same(final.join(touched, ["user_id", "day"], "left_semi"), batch)
+
+
+def test_watermarked_hours_drop_rows_later_than_the_bound(spark, workdir):
+    from tests.helpers import event_rows
+
+    def clicks(times):
+        # Click events at made-up times, one row per time.
+        return event_rows(spark, [{"requestmode": 3, "iseffective": 1, "requestdate": t}
+                                  for t in times])
+
+    landing = f"{workdir}/landing"
+    clicks(["2026-03-05 10:10:00", "2026-03-05 10:20:00"]).coalesce(1) \
+        .write.parquet(f"{workdir}/b1")
+    clicks(["2026-03-05 14:05:00", "2026-03-05 10:30:00", "2026-03-05 13:10:00"]).coalesce(1) \
+        .write.parquet(f"{workdir}/b2")
+    clicks(["2026-03-05 18:00:00", "2026-03-05 11:00:00", "2026-03-05 10:40:00"]).coalesce(1) \
+        .write.parquet(f"{workdir}/b3")
+    os.makedirs(landing)
+    result = None
+    for i, batch in enumerate(("b1", "b2", "b3")):
+        _land(f"{workdir}/{batch}", landing, f"part-{i}.parquet")
+        result = st.hourly_funnel(spark, st.event_stream(spark, landing), f"{workdir}/table",
+                                  f"{workdir}/ckpt", lateness="2 hours")
+    got = {r["window_start"].hour: r["clicks"] for r in result.collect()}
+    # After the second file the watermark is 12:05, so the 10:30 row still counts and the
+    # third file's 11:00 and 10:40 rows are dropped; hours up to 15:00 are final once
+    # 18:00 arrives, and the 18:00 hour is not.
+    assert got == {10: 3, 13: 1, 14: 1}
