@@ -290,3 +290,29 @@ def test_keyword_stop_words_are_exact(spark):
 def test_tag_candidates_rejects_unknown():
     with pytest.raises(ValueError):
         tags.tag_candidates(["nope"])
+
+
+def test_refresh_calls_the_geocoder_only_for_missing_or_failed_cells(spark, workdir):
+    resolver, cell = standin_resolver()
+    calls = spark.sparkContext.accumulator(0)
+
+    def counting(lon, lat):
+        calls.add(1)
+        return resolver(lon, lat)
+
+    # Made-up event coordinates; the first two share a cell.
+    points = [(116.310003, 39.991957), (116.310004, 39.991958), (100.5, 30.25), (120.0, 50.0),
+              (80.0, 10.0), (90.0, 45.0), (101.0, 21.0), (100.0195, 30.0105)]
+    df = event_rows(spark, [{"long": str(lon), "lat": str(lat)} for lon, lat in points])
+    cells = geo.event_geo_cells(df)
+    known = cell(116.310003, 39.991957)
+    assert cell(100.0195, 30.0105).endswith("z")  # a cell the stand-in fails to resolve
+    cache = spark.createDataFrame([(known, "x")], "geohash string, areas string")
+    first = geo.refresh_area_cache(cells, cache, counting, workdir + "/run1")
+    visited = cells.select("geohash").distinct().count()
+    assert calls.value == visited - 1
+    failed = first.where("areas IS NULL").count()
+    assert failed >= 1
+    before = calls.value
+    geo.refresh_area_cache(cells, first, counting, workdir + "/run2")
+    assert calls.value - before == failed
