@@ -86,7 +86,7 @@ def location_totals(spark: SparkSession, events: DataFrame, store_path: str, che
 
 def hourly_funnel(spark: SparkSession, events: DataFrame, store_path: str, checkpoint: str,
                   lateness: str | None = None, trigger_once: bool = True) -> DataFrame:
-    """Funnel per clock hour of event time.
+    """Funnel per clock hour of event time (UTC), bounds given as wall-clock timestamps.
 
     Without ``lateness`` every row counts in its own hour however late it
     arrives, and all hours are republished after every batch. With a
@@ -97,9 +97,14 @@ def hourly_funnel(spark: SparkSession, events: DataFrame, store_path: str, check
     timed = events.withColumn("event_time", event_time()).where(F.col("event_time").isNotNull())
     if lateness:
         timed = timed.withWatermark("event_time", lateness)
-    hourly = (timed.groupBy(F.window("event_time", "1 hour").alias("w"))
+    # The hour as wall-clock text, so the reported bounds do not depend on the
+    # session time zone; it is the same hour as the UTC window it rides along with.
+    hour = F.to_timestamp_ntz(F.concat(F.substring("requestdate", 1, 13), F.lit(":00:00")))
+    hourly = (timed.withColumn("_hour", hour)
+              .groupBy(F.window("event_time", "1 hour"), "_hour")
               .agg(*measure_sums("report"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+              .select(F.col("_hour").alias("window_start"),
+                      (F.col("_hour") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                       *MEASURES))
     store = KeyedStore(spark, store_path, ["window_start"])
     if lateness:
@@ -111,7 +116,7 @@ def hourly_funnel(spark: SparkSession, events: DataFrame, store_path: str, check
     _run(builder, checkpoint, trigger_once)
     content = store.read()
     if content is None:
-        schema = ("window_start timestamp, window_end timestamp, "
+        schema = ("window_start timestamp_ntz, window_end timestamp_ntz, "
                   + ", ".join(f"{m} {'double' if m in ('spend', 'cost') else 'bigint'}"
                               for m in MEASURES))
         return spark.createDataFrame([], schema)
