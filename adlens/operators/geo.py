@@ -69,24 +69,33 @@ def area_tags(cells: DataFrame, cache: DataFrame) -> DataFrame:
 
 
 def resolve_points(points: DataFrame, resolver: Resolver, lon_col: str = "lon",
-                   lat_col: str = "lat", partitions: int | None = None) -> DataFrame:
+                   lat_col: str = "lat", partitions: int | None = None,
+                   attempts: int = 3, backoff_seconds: float = 0.5) -> DataFrame:
     """Add ``body``: the resolver's JSON answer for each row's point, from Spark tasks.
 
     ``partitions`` bounds how many tasks call the geocoder at once. A call
-    that raises gives a NULL body, which counts as a failed lookup.
+    that raises is retried up to ``attempts`` times with a growing pause; if
+    it still fails the body is NULL, which counts as a failed lookup and is
+    retried by the next refresh.
     """
     if partitions:
         points = points.repartition(partitions)
     schema = T.StructType(points.schema.fields + [T.StructField("body", T.StringType(), True)])
 
     def call_resolver(batches):
-        for pdf in batches:
-            bodies = []
-            for lon, lat in zip(pdf[lon_col], pdf[lat_col]):
+        import time
+
+        def ask(lon, lat):
+            for attempt in range(attempts):
                 try:
-                    bodies.append(resolver(float(lon), float(lat)))
+                    return resolver(lon, lat)
                 except Exception:
-                    bodies.append(None)
+                    if attempt + 1 < attempts:
+                        time.sleep(backoff_seconds * (2 ** attempt))
+            return None
+
+        for pdf in batches:
+            bodies = [ask(float(lon), float(lat)) for lon, lat in zip(pdf[lon_col], pdf[lat_col])]
             yield pdf.assign(body=bodies)
 
     return points.mapInPandas(call_resolver, schema)

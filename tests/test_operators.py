@@ -316,3 +316,26 @@ def test_refresh_calls_the_geocoder_only_for_missing_or_failed_cells(spark, work
     before = calls.value
     geo.refresh_area_cache(cells, first, counting, workdir + "/run2")
     assert calls.value - before == failed
+
+
+def test_resolver_errors_are_retried_then_recorded_as_failures(spark):
+    # A made-up geocoder that fails on its first call for every point and
+    # always fails for points west of 100 degrees.
+    seen = spark.sparkContext.accumulator(0)
+
+    def flaky_factory():
+        state = {}
+
+        def flaky(lon, lat):
+            seen.add(1)
+            state[(lon, lat)] = state.get((lon, lat), 0) + 1
+            if lon < 100 or state[(lon, lat)] == 1:
+                raise OSError("temporarily unavailable")
+            return '{"status": "1", "regeocode": {"addressComponent": {"businessAreas": [{"name": "n"}]}}}'
+        return flaky
+
+    points = spark.createDataFrame([(120.0, 30.0), (90.0, 30.0)], "lon double, lat double")
+    rows = {r["lon"]: r["body"] for r in
+            geo.resolve_points(points.coalesce(1), flaky_factory(), backoff_seconds=0.0).collect()}
+    assert rows[120.0] is not None and rows[90.0] is None
+    assert seen.value == 2 + 3
