@@ -35,8 +35,10 @@ def code_label(col: Column, labels: dict, default: str = OTHER) -> Column:
 
 
 def device_label(col: Column) -> Column:
+    """Phone, tablet or other for a device type code."""
     return code_label(col, DEVICE_LABELS)
 
 
 def os_label(col: Column) -> Column:
+    """android, ios, wp or other for an operating system code."""
     return code_label(col, OS_LABELS)

@@ -102,6 +102,7 @@ def _await(spark: SparkSession, once: bool) -> None:
 
 
 def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Parse ``argv`` and run one job, on ``spark`` or on a new session."""
     parser = argparse.ArgumentParser(prog="adlens", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="job", required=True)
 
@@ -274,6 +275,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
 
 
 def main() -> None:
+    """Run the job named on the command line."""
     run(sys.argv[1:])
 
 

@@ -29,12 +29,15 @@ def with_all_ids(df: DataFrame) -> DataFrame:
 
 
 def primary_ids(df: DataFrame) -> DataFrame:
+    """``(sessionid, user_id)`` for each event with a non-blank identifier."""
     return with_primary_id(df).select("sessionid", "user_id")
 
 
 def all_id_lists(df: DataFrame) -> DataFrame:
+    """``(sessionid, user_ids)`` for each event with a non-blank identifier."""
     return with_all_ids(df).select("sessionid", "user_ids")
 
 
 def raw_ids(df: DataFrame) -> DataFrame:
+    """``(sessionid, raw_id)`` for every event; NULL when it has no identifier."""
     return df.select("sessionid", raw_id().alias("raw_id"))

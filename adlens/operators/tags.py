@@ -108,10 +108,12 @@ def app_candidates() -> Column:
 
 
 def event_lon() -> Column:
+    """The event's longitude text parsed as a double (0 when unparseable)."""
     return parse_double(F.col("long"))
 
 
 def event_lat() -> Column:
+    """The event's latitude text parsed as a double (0 when unparseable)."""
     return parse_double(F.col("lat"))
 
 

@@ -17,6 +17,7 @@ def run_day() -> str:
 
 
 def cached_areas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The folder's business-area cache as ``(geohash, areas array)``."""
     return geo.area_lists(tables.table(spark, base_dir, "area_cache"))
 
 
@@ -125,6 +126,7 @@ def id_set_area_profiles(spark: SparkSession, base_dir: str, day: str | None = N
 
 
 def cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Located events of the folder with their geohash cells."""
     return geo.event_geo_cells(tables.events(spark, base_dir))
 
 

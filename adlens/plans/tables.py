@@ -14,6 +14,7 @@ from adlens.sources.raw_log import parse_log_lines
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One named table of the folder, as stored."""
     return spark.read.parquet(table_path(base_dir, name))
 
 
@@ -28,12 +29,15 @@ def raw_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def apps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The app dictionary, verbatim, as the taggers read it."""
     return app_dict(table(spark, base_dir, "app_dict_lines"))
 
 
 def apps_trimmed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The app dictionary with trimmed fields, as the media report reads it."""
     return app_dict_trimmed(table(spark, base_dir, "app_dict_lines"))
 
 
 def stop_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The distinct exact stop words."""
     return stop_word_set(table(spark, base_dir, "stop_words"))
