@@ -131,3 +131,21 @@ def test_stream_location_job_once(spark, workdir):
     totals = KeyedStore(spark, f"{workdir}/table", []).read()
     expected = funnel_totals(read_events(spark, events)).where("rules = 'report'").first()
     assert totals.agg(F.sum("clicks")).first()[0] == expected["clicks"]
+
+
+def test_top_authors_job_from_parquet(spark, workdir):
+    folder = data_dir("sf0.001")
+    run(["top-authors", f"{workdir}/top", "--playlists", f"{folder}/playlists.parquet",
+         "--songs", f"{folder}/playlist_songs.parquet"], spark)
+    top = spark.read.parquet(f"{workdir}/top").orderBy("rank").collect()
+    assert [r["rank"] for r in top] == list(range(1, len(top) + 1)) and len(top) <= 100
+    counts = [r["song_count"] for r in top]
+    assert counts == sorted(counts, reverse=True)
+
+
+def test_user_report_job_shows_rows(spark, workdir):
+    raw = _text(spark, "bid_log_lines", "line", f"{workdir}/raw")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        run(["user-report", raw, "--rows", "5"], spark)
+    assert "raw_id" in out.getvalue()
