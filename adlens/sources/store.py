@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,13 @@ _LOG = "_versions"
 _PART = "_part"
 
 
+class _Snapshot(NamedTuple):
+    version: int
+    manifest: dict
+    schema: T.StructType
+    note: str | None
+
+
 class KeyedStore:
     """A versioned table keyed by ``keys``, optionally partitioned by ``partition_by``.
 
@@ -53,56 +61,57 @@ class KeyedStore:
         except AnalysisException:
             return None
 
-    def _latest(self):
+    def _snapshot(self) -> _Snapshot | None:
+        """The current version, its manifest and schema, read once."""
         log = self._log()
         if log is None:
             return None
-        return log.orderBy(F.desc("version")).first()
-
-    def _manifest(self, latest) -> dict[str, str]:
+        latest = log.orderBy(F.desc("version")).first()
         rows = self.spark.read.parquet(latest["manifest"]).collect()
-        return {r["part"]: r["path"] for r in rows}
+        return _Snapshot(int(latest["version"]), {r["part"]: r["path"] for r in rows},
+                         T.StructType.fromJson(json.loads(latest["schema"])), latest["note"])
 
     def version(self) -> int:
         """The current version number; 0 for a store that does not exist yet."""
-        latest = self._latest()
-        return 0 if latest is None else int(latest["version"])
+        snap = self._snapshot()
+        return 0 if snap is None else snap.version
 
     def last_note(self) -> str | None:
-        latest = self._latest()
-        return None if latest is None else latest["note"]
+        """The note of the current version (the batch or run that wrote it)."""
+        snap = self._snapshot()
+        return None if snap is None else snap.note
+
+    def partitions(self) -> dict[str, str]:
+        """Folder of each partition in the current version (empty before the first)."""
+        snap = self._snapshot()
+        return {} if snap is None else dict(snap.manifest)
 
     def read(self) -> DataFrame | None:
         """The current content, or None when nothing was committed yet."""
-        latest = self._latest()
-        if latest is None:
-            return None
-        return self._read_parts(latest, None)
+        snap = self._snapshot()
+        return None if snap is None else self._scan(snap.manifest, snap.schema)
 
     def read_touched(self, rows: DataFrame) -> DataFrame | None:
         """The current content of only the partitions that ``rows`` falls in."""
-        latest = self._latest()
-        if latest is None:
+        snap = self._snapshot()
+        if snap is None:
             return None
         touched = [r[0] for r in rows.select(self._part_id()).distinct().collect()]
-        return self._read_parts(latest, touched)
+        return self._scan(snap.manifest, snap.schema, touched)
 
-    def _read_parts(self, latest, parts: list[str] | None) -> DataFrame:
-        manifest = self._manifest(latest)
-        schema = T.StructType.fromJson(json.loads(latest["schema"]))
+    def _scan(self, manifest: dict[str, str], schema: T.StructType,
+              parts: list[str] | None = None) -> DataFrame:
         paths = [p for part, p in manifest.items() if parts is None or part in parts]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _new_folder(self) -> str:
-        return f"{self.root}/v{self.version() + 1:08d}-{uuid.uuid4().hex}"
+    def _folder(self, version: int) -> str:
+        return f"{self.root}/v{version:08d}-{uuid.uuid4().hex}"
 
-    def _write_version(self, content: DataFrame, keep: dict[str, str], note: str,
-                       schema: T.StructType, parts: list[str] | None = None,
-                       folder: str | None = None) -> DataFrame:
-        version = self.version() + 1
-        folder = folder or self._new_folder()
+    def _write_version(self, version: int, folder: str, content: DataFrame,
+                       keep: dict[str, str], note: str, schema: T.StructType,
+                       parts: list[str] | None = None) -> DataFrame:
         data = f"{folder}/data"
         written = content.withColumn(_PART, self._part_id())
         written.write.mode("errorifexists").partitionBy(_PART).parquet(data)
@@ -123,11 +132,13 @@ class KeyedStore:
             [(version, manifest_path, note, schema.json())],
             "version bigint, manifest string, note string, schema string")
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/{_LOG}")
-        return self.read()
+        return self._scan(manifest, schema)
 
     def commit(self, content: DataFrame, note: str = "") -> DataFrame:
         """Replace the whole content with ``content`` as the next version."""
-        return self._write_version(content, {}, note, content.schema)
+        version = self.version() + 1
+        return self._write_version(version, self._folder(version), content, {}, note,
+                                   content.schema)
 
     def upsert(self, updates: DataFrame, note: str = "") -> DataFrame:
         """Replace the rows whose key occurs in ``updates`` and keep all others.
@@ -135,19 +146,19 @@ class KeyedStore:
         Only the partitions that ``updates`` touches are rewritten; a store
         that does not exist yet is created with ``updates`` as its content.
         """
-        latest = self._latest()
-        if latest is None:
+        snap = self._snapshot()
+        if snap is None:
             return self.commit(updates, note)
-        schema = T.StructType.fromJson(json.loads(latest["schema"]))
-        folder = self._new_folder()
+        version = snap.version + 1
+        folder = self._folder(version)
         # The updates are computed once and staged inside the new version's
         # folder; listing their partitions and merging then read the staged copy.
         staged = f"{folder}/_updates"
-        updates.select(*schema.fieldNames()).write.parquet(staged)
-        updates = self.spark.read.schema(schema).parquet(staged)
+        updates.select(*snap.schema.fieldNames()).write.parquet(staged)
+        updates = self.spark.read.schema(snap.schema).parquet(staged)
         touched = [r[0] for r in updates.select(self._part_id()).distinct().collect()]
-        current = self._read_parts(latest, touched)
+        current = self._scan(snap.manifest, snap.schema, touched)
         kept = current.join(updates.select(*self.keys).distinct(), self.keys, "left_anti")
-        untouched = {p: path for p, path in self._manifest(latest).items() if p not in touched}
-        return self._write_version(kept.unionByName(updates), untouched, note, schema, touched,
-                                   folder)
+        untouched = {p: path for p, path in snap.manifest.items() if p not in touched}
+        return self._write_version(version, folder, kept.unionByName(updates), untouched, note,
+                                   snap.schema, touched)

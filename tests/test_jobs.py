@@ -104,9 +104,9 @@ def test_store_rewrites_only_touched_partitions(spark, workdir):
     store = KeyedStore(spark, f"{workdir}/parted", ["user_id", "day"], partition_by="day")
     rows = "user_id string, day string, tags string"
     store.upsert(spark.createDataFrame([("a", "d1", "x,1"), ("b", "d2", "y,1")], rows))
-    before = store._manifest(store._latest())
+    before = store.partitions()
     store.upsert(spark.createDataFrame([("c", "d2", "z,1")], rows))
-    after = store._manifest(store._latest())
+    after = store.partitions()
     changed = {part for part in after if before.get(part) != after[part]}
     assert len(before) == len(after) == 2 and len(changed) == 1
     got = sorted(tuple(r) for r in store.read().collect())
