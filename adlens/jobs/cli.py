@@ -26,6 +26,9 @@ Jobs:
 * ``stream-profiles EVENTS_DIR STORE SUMS CHECKPOINT``: merge streamed events into the
   daily profile store.
 
+* ``query NAME FOLDER OUT``: run any named query over a folder of tables and write it as Parquet.
+* ``plan NAME FOLDER``: print the formatted physical plan of a named query.
+
 Stream jobs run until stopped, or with ``--once`` until the files present are processed.
 """
 
@@ -39,6 +42,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens.operators import funnel, graph, playlists, profiles, stores
 from adlens.operators.geo import area_lists
 from adlens.plans.profiles import run_day
+from adlens.plans.registry import QUERIES
 from adlens.session import build_session
 from adlens.sources import jdbc, sinks
 from adlens.sources.dictionaries import read_app_dict, read_stop_words
@@ -188,6 +192,15 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
     p.add_argument("--area-cache")
     p.add_argument("--once", action="store_true")
 
+    p = sub.add_parser("query")
+    p.add_argument("name")
+    p.add_argument("folder")
+    p.add_argument("out")
+
+    p = sub.add_parser("plan")
+    p.add_argument("name")
+    p.add_argument("folder")
+
     args = parser.parse_args(argv)
     spark = spark or build_session(f"adlens-{args.job}")
 
@@ -257,6 +270,14 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
         if args.jdbc_url:
             jdbc.write_table(spark.read.parquet(args.out).select("song_author", "song_count"),
                              args.jdbc_url, args.jdbc_table, _jdbc_options(args))
+    elif args.job in ("query", "plan"):
+        if args.name not in QUERIES:
+            raise SystemExit(f"unknown query {args.name!r}; known: {', '.join(sorted(QUERIES))}")
+        result = QUERIES[args.name](spark, args.folder)
+        if args.job == "plan":
+            result.explain("formatted")
+        else:
+            result.write.mode("errorifexists").parquet(args.out)
     elif args.job == "stream-location":
         st.location_totals(spark, st.event_stream(spark, args.events_dir), args.table,
                            args.checkpoint, trigger_once=args.once)

@@ -149,3 +149,13 @@ def test_user_report_job_shows_rows(spark, workdir):
     with contextlib.redirect_stdout(out):
         run(["user-report", raw, "--rows", "5"], spark)
     assert "raw_id" in out.getvalue()
+
+
+def test_query_and_plan_jobs(spark, workdir):
+    folder = data_dir("sf0.001")
+    run(["query", "region_counts", folder, f"{workdir}/regions"], spark)
+    assert spark.read.parquet(f"{workdir}/regions").columns == ["ct", "provincename", "cityname"]
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        run(["plan", "region_counts", folder], spark)
+    assert "HashAggregate" in out.getvalue()
