@@ -6,7 +6,8 @@ written as DataFrame aggregations and joins. Plain label propagation needs
 one round per hop of the longest path; star contraction needs a logarithmic
 number of rounds. Each round is written as a table under the shared
 checkpoint folder, which cuts the lineage and lets a lost executor's work be
-recomputed from the last round only.
+recomputed from the last round only; the round also counts what was still
+unfinished in its input, so convergence needs no separate pass.
 
 Edges are kept oriented from the larger to the smaller endpoint. The graph is
 finished when it is a forest of stars whose centres are their smallest
@@ -36,14 +37,6 @@ def _oriented(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    # Each node u links every larger neighbour to the smallest of u and its neighbours.
-    low = e.groupBy("src").agg(F.min("dst").alias("m")).withColumnRenamed("src", "dst")
-    # Repeated edges are left for the small-star step, whose minimum ignores them
-    # and whose final distinct removes them, saving one shuffle per round.
-    return e.join(low, "dst", "left").select("src", F.coalesce("m", "dst").alias("dst"))
-
-
 def _small_star(e: DataFrame) -> DataFrame:
     # Each node u links itself and its smaller neighbours to the smallest of them.
     low = e.groupBy("src").agg(F.min("dst").alias("m"))
@@ -53,13 +46,27 @@ def _small_star(e: DataFrame) -> DataFrame:
     return spokes.unionByName(low.select("src", F.col("m").alias("dst"))).distinct()
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    """True when every node has at most one smaller neighbour and no pointed-at node points on."""
-    ends = e.select(F.col("src").alias("n"), F.lit(1).alias("out"), F.lit(0).alias("inc")).unionByName(
-        e.select(F.col("dst").alias("n"), F.lit(0).alias("out"), F.lit(1).alias("inc")))
-    degrees = ends.groupBy("n").agg(F.sum("out").alias("out"), F.sum("inc").alias("inc"))
-    bad = degrees.where((F.col("out") > 1) | ((F.col("out") >= 1) & (F.col("inc") >= 1)))
-    return bad.limit(1).count() == 0
+def _round(e: DataFrame) -> DataFrame:
+    """One large-star and small-star round, with a count of what was still unfinished.
+
+    Large-star links every larger neighbour of a node to the smallest of the
+    node and its neighbours. The same aggregation and join tell whether the
+    input was already a forest of stars centred on their smallest members: no
+    node may have two smaller neighbours, and no node that points at a
+    smaller one may itself be pointed at. The output holds the new edges plus
+    one marker row whose ``_pending`` counts those violations, so the check
+    costs no shuffle of its own.
+    """
+    low = e.groupBy("src").agg(F.min("dst").alias("m"), F.count(F.lit(1)).alias("n_out"))
+    joined = e.join(low.select(F.col("src").alias("dst"), "m"), "dst", "left")
+    large = joined.select("src", F.coalesce("m", "dst").alias("dst"))
+    violations = (joined.where(F.col("m").isNotNull()).select(F.lit(1).alias("v"))
+                  .unionByName(low.where(F.col("n_out") > 1).select(F.lit(1).alias("v"))))
+    marker = violations.agg(F.count(F.lit(1)).alias("_pending")).select(
+        F.lit(None).cast(e.schema["src"].dataType).alias("src"),
+        F.lit(None).cast(e.schema["dst"].dataType).alias("dst"), "_pending")
+    edges = _small_star(large).withColumn("_pending", F.lit(None).cast("bigint"))
+    return edges.unionByName(marker)
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
@@ -89,9 +96,12 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     every_id = materialize(ids.distinct(), "vertices")
     current = materialize(_oriented(links), "round-000")
     for step in range(1, max_rounds + 1):
-        if _is_star_forest(current):
+        out = materialize(_round(current), f"round-{step:03d}")
+        pending = out.where(F.col("_pending").isNotNull()).select("_pending").first()[0]
+        if pending == 0:
+            # The input of this round was already finished.
             break
-        current = materialize(_small_star(_large_star(current)), f"round-{step:03d}")
+        current = out.where(F.col("_pending").isNull()).select("src", "dst")
     else:
         raise ComponentsDidNotConverge(
             f"connected components did not converge within {max_rounds} rounds")
