@@ -15,6 +15,5 @@ Layout:
 * ``adlens.plans``       named queries over a folder of tables
 * ``adlens.streaming``   Structured Streaming versions of the reports and profile store
 * ``adlens.jobs``        ``spark-submit`` entry points
+* ``adlens.session``     session settings and the shared working folder
 """
-
-__all__ = ["schema", "session"]
