@@ -25,6 +25,12 @@ def test_no_python_in_batch_queries(spark, sf0001, name):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - NOT_BATCH))
+def test_no_cross_joins(spark, sf0001, name):
+    plan = _plan(QUERIES[name](spark, sf0001))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, plan
+
+
 def test_dictionary_and_stop_words_are_broadcast(spark, sf0001):
     plan = _plan(QUERIES["user_profiles"](spark, sf0001))
     assert plan.count("BroadcastHashJoin") >= 2
