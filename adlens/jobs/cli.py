@@ -175,6 +175,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
     p.add_argument("table")
     p.add_argument("checkpoint")
     p.add_argument("--once", action="store_true")
+    p.add_argument("--interval", default="1 minute")
 
     p = sub.add_parser("stream-hourly")
     p.add_argument("events_dir")
@@ -182,6 +183,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
     p.add_argument("checkpoint")
     p.add_argument("--lateness")
     p.add_argument("--once", action="store_true")
+    p.add_argument("--interval", default="1 minute")
 
     p = sub.add_parser("stream-profiles")
     p.add_argument("events_dir")
@@ -191,6 +193,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
     p.add_argument("--stop-words", required=True)
     p.add_argument("--area-cache")
     p.add_argument("--once", action="store_true")
+    p.add_argument("--interval", default="1 minute")
 
     p = sub.add_parser("query")
     p.add_argument("name")
@@ -280,18 +283,19 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
             result.write.mode("errorifexists").parquet(args.out)
     elif args.job == "stream-location":
         st.location_totals(spark, st.event_stream(spark, args.events_dir), args.table,
-                           args.checkpoint, trigger_once=args.once)
+                           args.checkpoint, trigger_once=args.once, interval=args.interval)
         _await(spark, args.once)
     elif args.job == "stream-hourly":
         st.hourly_funnel(spark, st.event_stream(spark, args.events_dir), args.table,
-                         args.checkpoint, lateness=args.lateness, trigger_once=args.once)
+                         args.checkpoint, lateness=args.lateness, trigger_once=args.once,
+                         interval=args.interval)
         _await(spark, args.once)
     elif args.job == "stream-profiles":
         store = KeyedStore(spark, args.store, ["user_id", "day"], partition_by="day")
         st.daily_profile_stream(spark, st.event_stream(spark, args.events_dir),
                                 read_stop_words(spark, args.stop_words),
                                 _areas(spark, args.area_cache), store, args.sums,
-                                args.checkpoint, trigger_once=args.once)
+                                args.checkpoint, trigger_once=args.once, interval=args.interval)
         _await(spark, args.once)
 
 

@@ -71,7 +71,7 @@ def _replace_each_batch(store: KeyedStore):
 
 
 def location_totals(spark: SparkSession, events: DataFrame, store_path: str, checkpoint: str,
-                    trigger_once: bool = True) -> DataFrame:
+                    trigger_once: bool = True, interval: str = "1 minute") -> DataFrame:
     """Keep running funnel totals per (province, city) and publish them after every batch.
 
     The aggregation state lives in the state store; each batch's complete
@@ -80,12 +80,13 @@ def location_totals(spark: SparkSession, events: DataFrame, store_path: str, che
     totals = events.groupBy("provincename", "cityname").agg(*measure_sums("report"))
     store = KeyedStore(spark, store_path, ["provincename", "cityname"])
     builder = totals.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(store))
-    _run(builder, checkpoint, trigger_once)
+    _run(builder, checkpoint, trigger_once, interval)
     return store.read()
 
 
 def hourly_funnel(spark: SparkSession, events: DataFrame, store_path: str, checkpoint: str,
-                  lateness: str | None = None, trigger_once: bool = True) -> DataFrame:
+                  lateness: str | None = None, trigger_once: bool = True,
+                  interval: str = "1 minute") -> DataFrame:
     """Funnel per clock hour of event time (UTC), bounds given as wall-clock timestamps.
 
     Without ``lateness`` every row counts in its own hour however late it
@@ -113,7 +114,7 @@ def hourly_funnel(spark: SparkSession, events: DataFrame, store_path: str, check
         builder = hourly.writeStream.outputMode("append").foreachBatch(write)
     else:
         builder = hourly.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(store))
-    _run(builder, checkpoint, trigger_once)
+    _run(builder, checkpoint, trigger_once, interval)
     content = store.read()
     if content is None:
         schema = ("window_start timestamp_ntz, window_end timestamp_ntz, "
@@ -125,7 +126,7 @@ def hourly_funnel(spark: SparkSession, events: DataFrame, store_path: str, check
 
 def daily_profile_stream(spark: SparkSession, events: DataFrame, stop: DataFrame, areas: DataFrame,
                          profile_store: KeyedStore, sums_path: str, checkpoint: str,
-                         trigger_once: bool = True) -> DataFrame:
+                         trigger_once: bool = True, interval: str = "1 minute") -> DataFrame:
     """Merge streamed events into the daily profile store.
 
     Every touched (user_id, day) cell is rewritten to that day's full profile
@@ -160,5 +161,5 @@ def daily_profile_stream(spark: SparkSession, events: DataFrame, stop: DataFrame
         batch.unpersist()
 
     builder = dated.writeStream.foreachBatch(merge)
-    _run(builder, checkpoint, trigger_once)
+    _run(builder, checkpoint, trigger_once, interval)
     return profile_store.read()
