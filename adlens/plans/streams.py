@@ -8,16 +8,26 @@ folder in the shared checkpoint folder unless ``work`` is given; pointing
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.plans import stores, tables
 from adlens.plans.profiles import cached_areas
-from adlens.session import scratch_path
+from adlens.session import scratch_path, table_path
 from adlens.streaming import events as st
 
 EVENT_FILES = "ad_events.parquet"
 
 
+def _events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the folder's event table, stored either as one file or as a folder of files."""
+    path = table_path(base_dir, "ad_events")
+    if "://" not in path and os.path.isfile(path):
+        return st.event_stream(spark, base_dir, EVENT_FILES)
+    return st.event_stream(spark, path)
+
+
 def _work(spark: SparkSession, work: str | None, name: str) -> str:
     return (work or scratch_path(spark, name)).rstrip("/")
 
@@ -25,14 +35,14 @@ def _work(spark: SparkSession, work: str | None, name: str) -> str:
 def stream_location_report(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Running province and city funnel totals over the event stream."""
     root = _work(spark, work, "stream-location")
-    events = st.event_stream(spark, base_dir, EVENT_FILES)
+    events = _events(spark, base_dir)
     return st.location_totals(spark, events, f"{root}/table", f"{root}/_checkpoint")
 
 
 def stream_hourly_funnel(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Hourly event-time funnel; late rows count in their own hour."""
     root = _work(spark, work, "stream-hourly")
-    events = st.event_stream(spark, base_dir, EVENT_FILES)
+    events = _events(spark, base_dir)
     return st.hourly_funnel(spark, events, f"{root}/table", f"{root}/_checkpoint")
 
 
@@ -40,7 +50,7 @@ def stream_hourly_funnel_watermarked(spark: SparkSession, base_dir: str, work: s
                                      lateness: str = "2 hours") -> DataFrame:
     """Hourly event-time funnel, each hour final once the watermark passes it."""
     root = _work(spark, work, "stream-hourly-final")
-    events = st.event_stream(spark, base_dir, EVENT_FILES)
+    events = _events(spark, base_dir)
     return st.hourly_funnel(spark, events, f"{root}/table", f"{root}/_checkpoint",
                             lateness=lateness)
 
@@ -50,7 +60,7 @@ def stream_daily_profile_upsert(spark: SparkSession, base_dir: str,
     """Stream events into the daily profile store, seeded from the folder's profile table."""
     root = _work(spark, work, "stream-profiles")
     store = stores.open_profile_store(spark, base_dir, f"{root}/store")
-    events = st.event_stream(spark, base_dir, EVENT_FILES)
+    events = _events(spark, base_dir)
     return st.daily_profile_stream(spark, events, tables.stop_words(spark, base_dir),
                                    cached_areas(spark, base_dir), store,
                                    f"{root}/sums", f"{root}/_checkpoint")
