@@ -22,6 +22,7 @@ from adlens.functions.text import parse_double
 from adlens.operators.joins import broadcast_if_small
 from adlens.operators.tags import cache_lists, event_lat, event_lon
 from adlens.sources.geocode import business_areas, status_code
+from adlens.sources.store import KeyedStore
 
 Resolver = Callable[[float, float], "str | None"]
 
@@ -131,6 +132,27 @@ def refresh_area_cache(cells: DataFrame, cache: DataFrame, resolver: Resolver, o
     return spark.read.parquet(cache_path)
 
 
+def refresh_area_store(cells: DataFrame, store: KeyedStore, resolver: Resolver,
+                       seed: DataFrame | None = None,
+                       partitions: int | None = None) -> DataFrame:
+    """Keep a versioned area-cache store complete for the visited cells.
+
+    The store is keyed by ``geohash`` (best partitioned by a geohash prefix).
+    A new store is first filled from ``seed``. Cells whose entry is absent or
+    NULL are resolved once each at their smallest point, and only the store
+    partitions holding those cells are rewritten. Returns the store content.
+    """
+    current = store.read()
+    if current is None:
+        empty = cells.sparkSession.createDataFrame([], "geohash string, areas array<string>")
+        current = store.commit(area_lists(seed) if seed is not None else empty, note="seed")
+    misses = area_cache_misses(cells, current)
+    answers = resolve_points(misses.select("geohash", "lon", "lat"), resolver,
+                             partitions=partitions)
+    resolved = answers.select("geohash", answered_areas(F.col("body")).alias("areas"))
+    return store.upsert(resolved, note="refresh")
+
+
 def geocode_points(df: DataFrame, resolver: Resolver, output: str,
                    partitions: int | None = None) -> DataFrame:
     """Resolve each distinct ``long,lat`` text of located events, without the cache.

@@ -37,23 +37,31 @@ class KeyedStore:
     """A versioned table keyed by ``keys``, optionally partitioned by ``partition_by``.
 
     ``partition_by`` must be one of the key columns, so that a key lives in
-    exactly one partition.
+    exactly one partition. With ``partition_prefix`` the partition is the
+    first that many characters of the column (a geohash prefix, say), which
+    keeps the number of partitions bounded for fine-grained keys.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str],
-                 partition_by: str | None = None):
+                 partition_by: str | None = None, partition_prefix: int | None = None):
         if partition_by is not None and partition_by not in keys:
             raise ValueError("the partition column must be part of the key")
+        if partition_prefix is not None and partition_by is None:
+            raise ValueError("a partition prefix needs a partition column")
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.partition_by = partition_by
+        self.partition_prefix = partition_prefix
 
     def _part_id(self) -> Column:
         # Hex digests are safe folder names whatever the partition value holds.
         if self.partition_by is None:
             return F.lit("all")
-        return F.coalesce(F.sha2(F.col(self.partition_by).cast("string"), 256), F.lit("null"))
+        value = F.col(self.partition_by).cast("string")
+        if self.partition_prefix is not None:
+            value = F.substring(value, 1, self.partition_prefix)
+        return F.coalesce(F.sha2(value, 256), F.lit("null"))
 
     def _log(self) -> DataFrame | None:
         try:

@@ -339,3 +339,27 @@ def test_resolver_errors_are_retried_then_recorded_as_failures(spark):
             geo.resolve_points(points.coalesce(1), flaky_factory(), backoff_seconds=0.0).collect()}
     assert rows[120.0] is not None and rows[90.0] is None
     assert seen.value == 2 + 3
+
+
+def test_area_store_refresh_rewrites_only_touched_prefixes(spark, workdir):
+    from adlens.sources.store import KeyedStore
+
+    resolver, cell = standin_resolver()
+    # Made-up coordinates in two far-apart regions.
+    points = [(116.310003, 39.991957), (100.5, 30.25), (120.0, 50.0)]
+    df = event_rows(spark, [{"long": str(lon), "lat": str(lat)} for lon, lat in points])
+    cells = geo.event_geo_cells(df)
+    seed = spark.createDataFrame([(cell(116.310003, 39.991957), "x"), ("s0000000", "")],
+                                 "geohash string, areas string")
+    store = KeyedStore(spark, f"{workdir}/areas", ["geohash"], partition_by="geohash",
+                       partition_prefix=2)
+    got = {r["geohash"]: r["areas"] for r in
+           geo.refresh_area_store(cells, store, resolver, seed=seed).collect()}
+    expected = {r["geohash"]: r["areas"] for r in
+                geo.refresh_area_cache(cells, seed, resolver, f"{workdir}/plain").collect()}
+    assert got == expected
+    before = store.partitions()
+    geo.refresh_area_store(cells, store, resolver)
+    after = store.partitions()
+    untouched_prefix = [p for p in before if before[p] == after.get(p)]
+    assert untouched_prefix, "partitions without missing cells are kept as they are"
