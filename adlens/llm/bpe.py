@@ -105,16 +105,16 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
     """Replace ``ids`` by ``decoded``, the text that they stand for."""
-    kept = encoded.drop("ids", "decoded")
-    schema = StructType([*kept.schema, StructField("decoded", StringType())])
+    kept = [c for c in encoded.columns if c not in ("ids", "decoded")]
+    schema = StructType([*(encoded.schema[c] for c in kept), StructField("decoded", StringType())])
 
     def run(batches):
         for batch in batches:
             decoded = decode_ids(batch.column("ids"), definition)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept.columns), decoded],
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), decoded],
                                              names=schema.names)
 
-    return encoded.select(*kept.columns, "ids").mapInArrow(run, schema)
+    return encoded.select(*kept, "ids").mapInArrow(run, schema)
 
 
 def _sha256(data: memoryview, offsets: np.ndarray) -> pa.Array:
