@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adlens.llm import bpe, pii
+from adlens.llm import bpe, mixing, pii, quality
 from adlens.session import table_path
 
 
@@ -19,6 +20,13 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality measures of every document and whether it is worth keeping."""
+    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    return quality.assess(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                                       "n_repeat_words", "base_failed", "kept")
+
+
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in every document: counts, spans and a digest of the basic kinds."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
@@ -29,3 +37,11 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document: token counts and digests of ids and decoded text."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     return bpe.round_trip_digests(docs, bpe.read_tokenizer(vocabulary_path()), ["doc_id"])
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mix all documents to target sizes per source: the words taken from each."""
+    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    return (mixing.mix(docs.select("doc_id", "text", "source"))
+            .select("doc_id", "size", "source_size", "target",
+                    (F.col("copies") * F.col("size")).alias("taken")))
