@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import bpe, mixing, pii, quality
+from adlens.llm import bpe, language, mixing, pii, quality
 from adlens.session import table_path
 
 
@@ -20,6 +20,24 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def piece_vocabulary_path() -> str:
+    """The piece vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def held_out() -> Column:
+    """Whether a document is kept out of every fit, for measuring accuracy."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_language(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predict the language of every document with a model fitted to the documents not held out."""
+    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    model = language.fit(docs.where(~held_out()), language.read_pieces(piece_vocabulary_path()))
+    return (language.identify(docs, model, ["doc_id"])
+            .select("doc_id", held_out().alias("held_out"), "lang_pred", "score"))
+
+
 def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality measures of every document and whether it is worth keeping."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
