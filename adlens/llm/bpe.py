@@ -34,50 +34,46 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-@functools.cache
-def _tokenizer(definition: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-@functools.cache
-def _pieces(definition: str) -> pa.Array:
-    vocabulary = _tokenizer(definition).get_vocab(with_added_tokens=True)
-    pieces = [""] * (max(vocabulary.values()) + 1)
-    for piece, token in vocabulary.items():
-        pieces[token] = piece
-    return pa.array(pieces, pa.string())
-
-
-@functools.lru_cache(1 << 18)
-def _encode_piece(piece: str, definition: str) -> tuple[int, ...]:
-    """The ids of a piece of text; recent pieces are remembered from slice to slice."""
-    tokenizer = _tokenizer(definition)
-    if piece.isascii() and piece.isalpha() and piece.islower():
-        return tuple(token.id for token in tokenizer.model.tokenize(piece))
-    return tuple(tokenizer.encode(piece, add_special_tokens=False).ids)
-
-
-def encode_words(words: list[str], definition: str) -> list[list[int]]:
-    """The token ids of each word.
-
-    Words of ASCII characters are first split as the vocabulary splits them,
-    so that a word with a comma or a capital shares the work of the plain word.
-    Words that may hold a special token go to the tokenizer whole.
-    """
-    return [[i for piece in ASCII_PIECES.findall(word.lower())
-             for i in _encode_piece(piece, definition)]
-            if word.isascii() and "<|" not in word else _encode_piece(word, definition)
-            for word in words]
+class Codec:
+    """A tokenizer in a task, with the pieces it met last."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.encode_piece = functools.lru_cache(1 << 18)(self._encode_piece)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        pieces = [""] * (max(vocabulary.values()) + 1)
+        for piece, token in vocabulary.items():
+            pieces[token] = piece
+        self.pieces = pa.array(pieces, pa.string())
+
+    def _encode_piece(self, piece: str) -> tuple[int, ...]:
+        if piece.isascii() and piece.isalpha() and piece.islower():
+            return tuple(token.id for token in self.tokenizer.model.tokenize(piece))
+        return tuple(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+
+    def encode_word(self, word: str) -> list[int] | tuple[int, ...]:
+        """The token ids of a word.
+
+        A word of ASCII characters is first split as the vocabulary splits it,
+        so that a word with a comma or a capital shares the work of the plain
+        word. A word that may hold a special token is encoded whole.
+        """
+        if not word.isascii() or "<|" in word:
+            return self.encode_piece(word)
+        return [i for piece in ASCII_PIECES.findall(word.lower()) for i in self.encode_piece(piece)]
+
+
+# One codec per worker process; looked up once per slice of texts.
+_codec = functools.cache(Codec)
 
 
 def encode_texts(texts: pa.Array, definition: str) -> pa.LargeListArray:
     """The token ids of each text."""
     words = split_words(texts)
-    ids = encode_words(words.values.to_pylist(), definition)
+    ids = list(map(_codec(definition).encode_word, words.values.to_pylist()))
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
     table = np.fromiter((i for word in ids for i in word), np.int32, int(sizes.sum()))
     begins = np.cumsum(sizes) - sizes
@@ -90,7 +86,7 @@ def encode_texts(texts: pa.Array, definition: str) -> pa.LargeListArray:
 
 def decode_ids(ids: pa.Array, definition: str) -> pa.Array:
     """The text of each list of ids: its pieces, joined by one space."""
-    pieces = _pieces(definition).take(ids.flatten())
+    pieces = _codec(definition).pieces.take(ids.flatten())
     sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
     offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), pieces), " ")
