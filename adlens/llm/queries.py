@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import bpe, language, mixing, pii, quality
+from adlens.llm import bpe, language, mixing, pii, quality, toxicity
 from adlens.session import table_path
 
 
@@ -63,3 +63,12 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (mixing.mix(docs.select("doc_id", "text", "source"))
             .select("doc_id", "size", "source_size", "target",
                     (F.col("copies") * F.col("size")).alias("taken")))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity with a model fitted to the labels not held out."""
+    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    labels = spark.read.parquet(table_path(sf_dir, "labels"))
+    model = toxicity.fit(docs, labels.where(~held_out()))
+    return (toxicity.score(docs, model, ["doc_id"])
+            .select("doc_id", held_out().alias("held_out"), "score", "predicted"))
