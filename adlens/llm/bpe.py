@@ -113,6 +113,16 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
     return encoded.select(*kept, "ids").mapInArrow(run, schema)
 
 
+def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
+    """Replace ``text`` by its ``ids`` and ``decoded``, the text they stand for, in one pass."""
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        ids = encode_texts(texts, definition)
+        return [ids.cast(pa.list_(pa.int32())), decode_ids(ids, definition)]
+
+    return map_texts(docs, "ids array<int>, decoded string", compute,
+                     keep=[c for c in docs.columns if c != "text"])
+
+
 def _sha256(data: memoryview, offsets: np.ndarray) -> pa.Array:
     return pa.array([hashlib.sha256(data[a:b]).hexdigest()
                      for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)],

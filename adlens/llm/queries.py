@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import bpe, language, mixing, pii, quality, toxicity
+from adlens.llm import bpe, jaccard, language, mixing, pii, quality, toxicity
 from adlens.session import table_path
 
 
@@ -51,6 +51,11 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pii.span_report(docs, ["doc_id"])
 
 
+def near_duplicate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group documents that share most of their five-word shingles."""
+    return jaccard.near_duplicates(spark.read.parquet(table_path(sf_dir, "documents")))
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document: token counts and digests of ids and decoded text."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
