@@ -13,12 +13,15 @@ Edges are kept oriented from the larger to the smaller endpoint. The graph is
 finished when it is a forest of stars whose centres are their smallest
 members: every node then points at its component label. A node shared by
 very many others (a placeholder identifier, say) only ever appears as a join
-key with one aggregated row on the other side, which adaptive execution
-splits when skewed; no step collects a neighbourhood into one task.
+key with one row on the other side. That side is a written table, so adaptive
+execution splits the join when it is skewed; no step collects a neighbourhood
+into one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,16 +40,16 @@ def _oriented(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     # Each node u links itself and its smaller neighbours to the smallest of them.
-    low = e.groupBy("src").agg(F.min("dst").alias("m"))
+    low = write(e.groupBy("src").agg(F.min("dst").alias("m")), "smallest")
     spokes = (e.join(low, "src")
               .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
               .where(F.col("src") != F.col("dst")))
     return spokes.unionByName(low.select("src", F.col("m").alias("dst"))).distinct()
 
 
-def _round(e: DataFrame) -> DataFrame:
+def _round(e: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """One large-star and small-star round, with a count of what was still unfinished.
 
     Large-star links every larger neighbour of a node to the smallest of the
@@ -56,16 +59,21 @@ def _round(e: DataFrame) -> DataFrame:
     smaller one may itself be pointed at. The output holds the new edges plus
     one marker row whose ``_pending`` counts those violations, so the check
     costs no shuffle of its own.
+
+    ``write`` stores a table. The smallest neighbours are stored before they
+    are joined: a join of two plain tables is split where a key is hot, a join
+    with an aggregate on the same key is not.
     """
-    low = e.groupBy("src").agg(F.min("dst").alias("m"), F.count(F.lit(1)).alias("n_out"))
+    low = write(e.groupBy("src").agg(F.min("dst").alias("m"), F.count(F.lit(1)).alias("n_out")), "low")
     joined = e.join(low.select(F.col("src").alias("dst"), "m"), "dst", "left")
+    joined = write(joined.select("src", "dst", "m"), "large")
     large = joined.select("src", F.coalesce("m", "dst").alias("dst"))
     violations = (joined.where(F.col("m").isNotNull()).select(F.lit(1).alias("v"))
                   .unionByName(low.where(F.col("n_out") > 1).select(F.lit(1).alias("v"))))
     marker = violations.agg(F.count(F.lit(1)).alias("_pending")).select(
         F.lit(None).cast(e.schema["src"].dataType).alias("src"),
         F.lit(None).cast(e.schema["dst"].dataType).alias("dst"), "_pending")
-    edges = _small_star(large).withColumn("_pending", F.lit(None).cast("bigint"))
+    edges = _small_star(large, write).withColumn("_pending", F.lit(None).cast("bigint"))
     return edges.unionByName(marker)
 
 
@@ -96,7 +104,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     every_id = materialize(ids.distinct(), "vertices")
     current = materialize(_oriented(links), "round-000")
     for step in range(1, max_rounds + 1):
-        out = materialize(_round(current), f"round-{step:03d}")
+        out = materialize(_round(current, lambda df, name, step=step: materialize(df, f"{name}-{step:03d}")),
+                          f"round-{step:03d}")
         pending = out.where(F.col("_pending").isNotNull()).select("_pending").first()[0]
         if pending == 0:
             # The input of this round was already finished.
