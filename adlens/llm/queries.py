@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import bpe, jaccard, language, mixing, pii, quality, toxicity
+from adlens.llm import bpe, html, jaccard, language, mixing, pii, quality, toxicity
 from adlens.session import table_path
 
 
@@ -77,3 +77,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = toxicity.fit(docs, labels.where(~held_out()))
     return (toxicity.score(docs, model, ["doc_id"])
             .select("doc_id", held_out().alias("held_out"), "score", "predicted"))
+
+
+def page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and other boilerplate."""
+    return html.extract(spark.read.parquet(table_path(sf_dir, "pages")), ["page_id", "url"])
