@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import bpe, html, jaccard, language, mixing, pii, quality, toxicity
+from adlens.llm import bpe, html, jaccard, language, mixing, pii, quality, toxicity, vectors
 from adlens.session import table_path
 
 
@@ -30,6 +30,11 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Link all embeddings with a cosine similarity of 0.9 or more and group them."""
+    return vectors.near_duplicates(spark.read.parquet(table_path(sf_dir, "embeddings")))
+
+
 def document_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict the language of every document with a model fitted to the documents not held out."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
