@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import bpe, html, jaccard, language, mixing, pii, quality, toxicity, vectors
+from adlens.llm import bpe, html, jaccard, language, mixing, passages, pii, quality, toxicity, vectors
 from adlens.session import table_path
 
 
@@ -67,6 +67,12 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bpe.round_trip_digests(docs, bpe.read_tokenizer(vocabulary_path()), ["doc_id"])
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove passages of 50 words or more that a document with a smaller id has as well."""
+    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    return passages.remove_repeats(docs, digest=True).withColumnRenamed("kept", "kept_sha256")
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mix all documents to target sizes per source: the words taken from each."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
