@@ -19,7 +19,7 @@ WITH docs AS (
                 WHEN 'VARCHAR' THEN json_extract_string(item, '$.businessarea')
                 WHEN 'NULL' THEN NULL
                 ELSE CAST(json_extract(item, '$.businessarea') AS VARCHAR) END AS area,
-           json_extract_string(item, '$.type') AS type
+           CASE WHEN json_type(item, '$.type') = 'VARCHAR' THEN json_extract_string(item, '$.type') END AS type
     FROM poi_items WHERE json_type(item) = 'OBJECT'
 ), items AS (
     SELECT unnest(string_split(type, ';')) AS item FROM objects WHERE status = 1 AND type IS NOT NULL

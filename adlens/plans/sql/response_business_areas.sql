@@ -18,8 +18,7 @@ WITH docs AS (
            CASE WHEN status = 0 OR items IS NULL THEN []
                 ELSE list_transform(
                         list_filter(items, lambda e: json_type(e) = 'OBJECT'
-                                                     AND json_type(e, '$.name') NOT IN ('NULL')
-                                                     AND json_extract(e, '$.name') IS NOT NULL),
+                                                     AND coalesce(json_type(e, '$.name') = 'VARCHAR', false)),
                         lambda e: json_extract_string(e, '$.name')) END AS areas
     FROM comps
 )
