@@ -35,6 +35,16 @@ MONEY_MEASURES = ["spend", "cost"]
 MEASURES = COUNT_MEASURES + MONEY_MEASURES
 
 
+def is_impression() -> Column:
+    """Whether an event showed an ad."""
+    return (F.col("requestmode") == 2) & (F.col("iseffective") == 1)
+
+
+def is_click() -> Column:
+    """Whether an event is a click on an ad."""
+    return (F.col("requestmode") == 3) & (F.col("iseffective") == 1)
+
+
 def _conditions(rules: str) -> dict[str, Column]:
     if rules not in RULES:
         raise ValueError(f"unknown funnel rules {rules!r}; expected one of {RULES}")
@@ -55,8 +65,8 @@ def _conditions(rules: str) -> dict[str, Column]:
         "ad_requests": request & (c("processnode") == 3),
         "bids": billed & (c("isbid") == 1),
         "wins": won & (c("adorderid") != 0),
-        "impressions": (c("requestmode") == 2) & (c("iseffective") == 1),
-        "clicks": (c("requestmode") == 3) & (c("iseffective") == 1),
+        "impressions": is_impression(),
+        "clicks": is_click(),
         "won": won,
     }
 

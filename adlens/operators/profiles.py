@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from adlens.functions.arrays import explode_rows
 from adlens.functions.text import non_blank
 from adlens.operators.identity import with_all_ids, with_primary_id
-from adlens.operators.joins import broadcast_if_small
 from adlens.operators.tags import (
     DAILY_TAGGERS, ID_SET_TAGGERS, PROFILE_TAGGERS, explode_tags, resolve_tags,
 )
@@ -86,17 +85,17 @@ def events_with_app_name(df: DataFrame, apps: DataFrame) -> DataFrame:
     """``(sessionid, appid, app)``: logged name if non-blank, else the dictionary
     name of a non-blank app ID, else the app ID itself; NULL when both are blank.
 
-    Only events that need the dictionary are joined, and the dictionary is
-    broadcast after a size check.
+    Only events that need the dictionary are joined with it, by their app ID;
+    the others have no key that a join could bring together in one task.
     """
-    names = broadcast_if_small(apps.select(F.col("appid").alias("_lookup"),
-                                           F.col("appname").alias("_dict_name")))
-    lookup = F.when(~non_blank(F.col("appname")) & non_blank(F.col("appid")), F.col("appid"))
-    joined = df.select("sessionid", "appid", "appname", lookup.alias("_lookup")).join(
-        names, "_lookup", "left")
-    app = (F.when(non_blank(F.col("appname")), F.col("appname"))
-           .when(F.col("_lookup").isNotNull(), F.coalesce("_dict_name", "_lookup")))
-    return joined.select("sessionid", "appid", app.alias("app"))
+    logged = non_blank(F.col("appname"))
+    events = df.select("sessionid", "appid", "appname")
+    names = apps.select(F.col("appid").alias("_lookup"), F.col("appname").alias("_dict_name"))
+    needs_name = ~F.coalesce(logged, F.lit(False)) & F.coalesce(non_blank(F.col("appid")), F.lit(False))
+    looked_up = (events.where(needs_name).join(names, F.col("appid") == F.col("_lookup"), "left")
+                 .select("sessionid", "appid", F.coalesce("_dict_name", "appid").alias("app")))
+    return (events.where(~needs_name).select("sessionid", "appid", F.when(logged, F.col("appname")).alias("app"))
+            .unionByName(looked_up))
 
 
 def unified_profiles(df: DataFrame, components: DataFrame, stop: DataFrame,

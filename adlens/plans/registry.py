@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.plans import graphs, lookups, playlists, profiles, reports, stores, streams
+from adlens.plans import audience, graphs, lookups, playlists, profiles, reports, stores, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -65,6 +65,10 @@ QUERIES: dict[str, Query] = {
     "daily_profiles": profiles.daily_profiles,
     "id_set_profiles": profiles.id_set_profiles,
     "id_set_area_profiles": profiles.id_set_area_profiles,
+    # advertisers' audiences
+    "click_attribution": audience.click_attribution,
+    "impression_frequency": audience.impression_frequency,
+    "lasting_profiles": audience.lasting_profiles,
     # location cells
     "event_geo_cells": profiles.event_geo_cells,
     "cells_with_areas": profiles.cells_with_areas,

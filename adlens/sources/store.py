@@ -23,9 +23,20 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 _LOG = "_versions"
+_LOG_SCHEMA = "version bigint, manifest string, note string, schema string"
 _PART = "_part"
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None without one; any other trouble is an error."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class _Snapshot(NamedTuple):
     version: int
     manifest: dict
@@ -64,10 +75,7 @@ class KeyedStore:
         return F.coalesce(F.sha2(value, 256), F.lit("null"))
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{_LOG}")
-        except AnalysisException:
-            return None
+        return read_if_present(self.spark, f"{self.root}/{_LOG}", _LOG_SCHEMA)
 
     def _snapshot(self) -> _Snapshot | None:
         """The current version, its manifest and schema, read once."""
@@ -75,6 +83,8 @@ class KeyedStore:
         if log is None:
             return None
         latest = log.orderBy(F.desc("version")).first()
+        if latest is None:  # a first run died before it logged its version
+            return None
         rows = self.spark.read.parquet(latest["manifest"]).collect()
         return _Snapshot(int(latest["version"]), {r["part"]: r["path"] for r in rows},
                          T.StructType.fromJson(json.loads(latest["schema"])), latest["note"])
@@ -138,7 +148,7 @@ class KeyedStore:
             .coalesce(1).write.parquet(manifest_path)
         entry = self.spark.createDataFrame(
             [(version, manifest_path, note, schema.json())],
-            "version bigint, manifest string, note string, schema string")
+            _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/{_LOG}")
         return self._scan(manifest, schema)
 

@@ -2,18 +2,21 @@
 
 Each job reads new event files as they land in a folder and keeps its
 progress in a checkpoint folder. Running aggregates live in Spark's state
-store (the funnel jobs) or in a versioned running-sums table (the profile
-job); every micro-batch is merged into a versioned table with
-``foreachBatch``. Merges are idempotent, either because they replace rows by
-key or because the batch id is recorded with the table version it produced,
-so a restart from the checkpoint never counts a batch twice.
+store (the funnel jobs) or in a table that every batch appends its sums to
+(the profile job); every micro-batch is merged into a versioned table with
+``foreachBatch``. Merges are idempotent, because they replace rows by key and
+because sums are filed under their stream and batch, so a restart from the
+checkpoint never counts a batch twice.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.functions.events import event_time
 from adlens.functions.funnel import MEASURES, measure_sums
 from adlens.operators.funnel import event_day
 from adlens.operators.identity import with_primary_id
@@ -21,9 +24,9 @@ from adlens.operators.profiles import keyed_tag_weights
 from adlens.operators.stores import serialize_profiles
 from adlens.operators.tags import DAILY_TAGGERS
 from adlens.sources.events import restore_sentinels
-from adlens.sources.store import KeyedStore
+from adlens.sources.store import KeyedStore, read_if_present
 
-EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+SUMS_SCHEMA = "user_id string, day string, tag string, weight bigint, batch string"
 
 
 def event_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -43,15 +46,6 @@ def event_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
     return restore_sentinels(stream.schema(schema).parquet(folder))
 
 
-def event_time() -> Column:
-    """requestdate as a UTC timestamp when it is exactly ``yyyy-MM-dd HH:mm:ss``, else NULL."""
-    text = F.col("requestdate")
-    strict = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
-    parsed = F.try_to_timestamp(F.concat(text, F.lit(" UTC")),
-                                F.lit(EVENT_TIME_FORMAT + " z"))
-    return F.when(strict, parsed)
-
-
 def _run(query_builder, checkpoint: str, trigger_once: bool,
          interval: str = "1 minute") -> None:
     writer = query_builder.option("checkpointLocation", checkpoint)
@@ -132,33 +126,31 @@ def daily_profile_stream(spark: SparkSession, events: DataFrame, stop: DataFrame
     Every touched (user_id, day) cell is rewritten to that day's full profile
     over all events streamed so far. Each micro-batch is summed per
     (user_id, day, tag) with a partial aggregation, so a heavy user or a
-    shared placeholder identifier is spread over many tasks; the sums are
-    added to a running-sums table partitioned by day, and only the cells the
-    batch touched are rebuilt. Both tables rewrite only the days the batch
-    touches. Both record the batch id, so replaying a batch after a restart
-    neither double-counts nor skips.
+    shared placeholder identifier is spread over many tasks. The sums are
+    appended at ``sums_path`` in a folder that names the stream and the batch,
+    and the cells that the batch touched are rebuilt from all such sums. Replaying
+    a batch after a restart finds its folder and adds nothing, and streams with
+    checkpoints of their own can feed one store.
     """
-    sums = KeyedStore(spark, sums_path, ["user_id", "day", "tag"], partition_by="day")
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
     keys = ["user_id", "day", "tag"]
     dated = with_primary_id(events.withColumn("day", event_day()).where(F.col("day").isNotNull()))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        note = f"batch {batch_id}"
-        if profile_store.last_note() == note:
+        name = f"{stream}-{batch_id}"
+        known = read_if_present(spark, sums_path, SUMS_SCHEMA)
+        if known is None or known.where(F.col("batch") == name).isEmpty():
+            (keyed_tag_weights(batch, ["user_id", "day"], DAILY_TAGGERS, stop=stop, areas=areas)
+             .select(*keys, "weight", F.lit(name).alias("batch"))
+             .write.mode("append").partitionBy("batch").parquet(sums_path))
+        sums = read_if_present(spark, sums_path, SUMS_SCHEMA)
+        if sums is None:  # no event so far has a user and a day
             return
-        batch.persist()
-        added = keyed_tag_weights(batch, ["user_id", "day"], DAILY_TAGGERS, stop=stop, areas=areas)
-        if sums.last_note() != note:
-            old = sums.read_touched(added)
-            merged = added if old is None else (
-                old.join(added.select(*keys), keys, "left_semi").unionByName(added)
-                .groupBy(*keys).agg(F.sum("weight").cast("bigint").alias("weight")))
-            sums.upsert(merged, note=note)
-        touched = added.select("user_id", "day").distinct()
-        current = sums.read_touched(added).join(touched, ["user_id", "day"], "left_semi")
+        touched = sums.where(F.col("batch") == name).select("user_id", "day").distinct()
+        current = (sums.join(touched, ["user_id", "day"], "left_semi")
+                   .groupBy(*keys).agg(F.sum("weight").alias("weight")))
         cells = serialize_profiles(current, ["user_id", "day"]).select("user_id", "day", "tags")
-        profile_store.upsert(cells, note=note)
-        batch.unpersist()
+        profile_store.upsert(cells, note=name)
 
     builder = dated.writeStream.foreachBatch(merge)
     _run(builder, checkpoint, trigger_once, interval)

@@ -125,3 +125,20 @@ def test_watermarked_hours_drop_rows_later_than_the_bound(spark, workdir):
     # third file's 11:00 and 10:40 rows are dropped; hours up to 15:00 are final once
     # 18:00 arrives, and the 18:00 hour is not.
     assert got == {10: 3, 13: 1, 14: 1}
+
+
+def test_two_profile_streams_feed_one_store(spark, sf0001, workdir):
+    events = read_events(spark, f"{sf0001}/ad_events.parquet")
+    halves = [events.where("crc32(sessionid) % 2 = 0"), events.where("crc32(sessionid) % 2 = 1")]
+    stop = spark.createDataFrame([], "word string")
+    areas = spark.createDataFrame([], "geohash string, areas array<string>")
+    store = KeyedStore(spark, f"{workdir}/profiles", ["user_id", "day"], partition_by="day")
+    for i, half in enumerate(halves):
+        half.write.parquet(f"{workdir}/in{i}")
+        for _ in range(2):  # the second run finds nothing new
+            st.daily_profile_stream(spark, st.event_stream(spark, f"{workdir}/in{i}"), stop, areas, store,
+                                 f"{workdir}/sums", f"{workdir}/ckpt{i}")
+    dated = with_primary_id(events.withColumn("day", funnel.event_day()).where("day is not null"))
+    expected = serialize_profiles(keyed_tag_weights(dated, ["user_id", "day"], DAILY_TAGGERS, stop=stop, areas=areas),
+                                  ["user_id", "day"]).select("user_id", "day", "tags")
+    assert sorted(map(tuple, store.read().collect())) == sorted(map(tuple, expected.collect()))
