@@ -13,7 +13,10 @@ Jobs:
   carrier, os, media) printed as lines; optionally written or appended to a database.
 * ``all-reports EVENTS OUT``: all seven reports in one pass, one folder per report.
 * ``daily-location EVENTS OUT``: funnel by day, province and city, replacing the days it holds.
-* ``user-report RAW``: per-identifier funnel from the raw log, shown.
+* ``user-report RAW``: per-identifier funnel from the raw log, written with ``--out``,
+  else its first rows shown.
+* ``area-cache EVENTS CACHE STORE --resolver MODULE:FUNCTION``: keep the stored business-area
+  cache current, one run per event day.
 * ``profiles EVENTS OUT``: user profiles from events, app dictionary and stop words.
 * ``daily-profiles EVENTS STORE``: upsert one day's profiles into the profile store,
   keyed by primary ID or (``--by-id-list``) by the full identifier list.
@@ -35,11 +38,12 @@ Stream jobs run until stopped, or with ``--once`` until the files present are pr
 from __future__ import annotations
 
 import argparse
+import importlib
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import funnel, graph, playlists, profiles, stores
+from adlens.operators import funnel, geo, graph, playlists, profiles, stores
 from adlens.operators.geo import area_lists
 from adlens.plans.profiles import run_day
 from adlens.plans.registry import QUERIES
@@ -136,7 +140,15 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
 
     p = sub.add_parser("user-report")
     p.add_argument("raw")
-    p.add_argument("--rows", type=int, default=20)
+    p.add_argument("--rows", type=int, default=20, help="rows to show without --out")
+    p.add_argument("--out", help="write the full report here as Parquet")
+
+    p = sub.add_parser("area-cache")
+    p.add_argument("events")
+    p.add_argument("cache")
+    p.add_argument("store")
+    p.add_argument("--resolver", required=True,
+                   help="module:function that returns a resolver (lon, lat) -> JSON text")
 
     p = sub.add_parser("profiles")
     p.add_argument("events")
@@ -235,7 +247,15 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
         daily = funnel.daily_location_report(read_events(spark, args.events))
         sinks.replace_partitions(daily, args.out, ["day"])
     elif args.job == "user-report":
-        funnel.user_report(read_ad_log(spark, args.raw)).show(args.rows, truncate=False)
+        report = funnel.user_report(read_ad_log(spark, args.raw))
+        if args.out:
+            report.write.parquet(args.out)
+        else:
+            report.show(args.rows, truncate=False)
+    elif args.job == "area-cache":
+        module, function = args.resolver.split(":")
+        geo.area_cache_upkeep(read_events(spark, args.events), spark.read.parquet(args.cache),
+                              getattr(importlib.import_module(module), function)(), args.store)
     elif args.job == "profiles":
         prof = profiles.user_profiles(read_events(spark, args.events),
                                       read_app_dict(spark, args.app_dict),

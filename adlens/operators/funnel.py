@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from adlens.functions.funnel import MEASURES, measure_columns, measure_sums, resum
 from adlens.functions.ids import raw_id
 from adlens.functions.labels import OTHER, device_label, os_label
-from adlens.operators.joins import broadcast_if_small
 from adlens.schema import FUNNEL_INPUTS
 
 
@@ -64,8 +63,7 @@ def _app_lookup_key() -> F.Column:
 
 def _resolve_media(partial: DataFrame, apps: DataFrame) -> DataFrame:
     """Name pre-aggregated ``(appname, lookup)`` groups and re-add them per app."""
-    names = broadcast_if_small(apps.select(F.col("appid").alias("lookup"),
-                                           F.col("appname").alias("dict_name")))
+    names = apps.select(F.col("appid").alias("lookup"), F.col("appname").alias("dict_name"))
     named = partial.join(names, "lookup", "left").select(
         F.when(F.col("appname") != "", F.col("appname"))
         .otherwise(F.coalesce(F.col("dict_name"), F.lit(OTHER))).alias("app"),
@@ -210,8 +208,7 @@ def all_dimension_reports(df: DataFrame, apps_trimmed: DataFrame) -> DataFrame:
         report = F.when(hit, F.lit(name)) if report is None else report.when(hit, F.lit(name))
         dim1 = F.when(hit, d1) if dim1 is None else dim1.when(hit, d1)
         dim2 = F.when(hit, d2) if dim2 is None else dim2.when(hit, d2)
-    names = broadcast_if_small(apps_trimmed.select(F.col("appid").alias("lookup"),
-                                                   F.col("appname").alias("_dict_name")))
+    names = apps_trimmed.select(F.col("appid").alias("lookup"), F.col("appname").alias("_dict_name"))
     named = agg.join(names, "lookup", "left").select(
         report.alias("report"), dim1.alias("dim1"), dim2.alias("dim2"), *MEASURES)
     return named.groupBy("report", "dim1", "dim2").agg(*resum())

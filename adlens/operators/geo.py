@@ -13,19 +13,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlens.functions.geo import in_box, with_geohash
 from adlens.functions.text import parse_double
-from adlens.operators.joins import broadcast_if_small
+from adlens.operators.funnel import event_day
 from adlens.operators.tags import cache_lists, event_lat, event_lon
 from adlens.sources.geocode import business_areas, status_code
 from adlens.sources.store import KeyedStore
 
 Resolver = Callable[[float, float], "str | None"]
 
+# Tasks that call the geocoder, unless the caller sets another number.
+CALLING_TASKS = 16
+
 
 def event_geo_cells(df: DataFrame) -> DataFrame:
     """``(sessionid, lon, lat, geohash)`` for each event inside the coordinate box."""
@@ -50,7 +53,7 @@ def visited_cells(cells: DataFrame) -> DataFrame:
 
 def cells_with_areas(cells: DataFrame, cache: DataFrame) -> DataFrame:
     """Each visited cell with whether it is cached, its cached areas and its event rows."""
-    lists = broadcast_if_small(area_lists(cache).withColumn("_cached", F.lit(True)))
+    lists = area_lists(cache).withColumn("_cached", F.lit(True))
     visited = cells.groupBy("geohash").agg(F.count(F.lit(1)).alias("events"))
     return (visited.join(lists, "geohash", "left")
             .select("geohash", F.coalesce("_cached", F.lit(False)).alias("cached"), "areas", "events"))
@@ -59,41 +62,33 @@ def cells_with_areas(cells: DataFrame, cache: DataFrame) -> DataFrame:
 def area_cache_misses(cells: DataFrame, cache: DataFrame) -> DataFrame:
     """Visited cells the cache lacks or holds as NULL, with their lookup point."""
     answered = area_lists(cache).where(F.col("areas").isNotNull()).select("geohash")
-    return visited_cells(cells).join(broadcast_if_small(answered), "geohash", "left_anti")
+    return visited_cells(cells).join(answered, "geohash", "left_anti")
 
 
 def area_tags(cells: DataFrame, cache: DataFrame) -> DataFrame:
     """One unprefixed tag per cached area of each located event's cell, in order."""
-    lists = broadcast_if_small(area_lists(cache).where(F.size("areas") > 0))
+    lists = area_lists(cache).where(F.size("areas") > 0)
     return (cells.join(lists, "geohash")
             .select("sessionid", F.explode("areas").alias("tag"), F.lit(1).alias("weight")))
 
 
 def resolve_points(points: DataFrame, resolver: Resolver, lon_col: str = "lon",
-                   lat_col: str = "lat", partitions: int | None = None,
-                   attempts: int = 3, backoff_seconds: float = 0.5) -> DataFrame:
+                   lat_col: str = "lat", partitions: int = CALLING_TASKS) -> DataFrame:
     """Add ``body``: the resolver's JSON answer for each row's point, from Spark tasks.
 
-    ``partitions`` bounds how many tasks call the geocoder at once. A call
-    that raises is retried up to ``attempts`` times with a growing pause; if
-    it still fails the body is NULL, which counts as a failed lookup and is
-    retried by the next refresh.
+    ``partitions`` is the number of tasks that call the geocoder, and so bounds
+    how many calls run at once. Each point is asked for once. A call that raises
+    gives a NULL body, which counts as a failed lookup; the next refresh asks again.
     """
-    if partitions:
-        points = points.repartition(partitions)
+    points = points.repartition(partitions)
     schema = T.StructType(points.schema.fields + [T.StructField("body", T.StringType(), True)])
 
     def call_resolver(batches):
-        import time
-
         def ask(lon, lat):
-            for attempt in range(attempts):
-                try:
-                    return resolver(lon, lat)
-                except Exception:
-                    if attempt + 1 < attempts:
-                        time.sleep(backoff_seconds * (2 ** attempt))
-            return None
+            try:
+                return resolver(lon, lat)
+            except Exception:
+                return None
 
         for pdf in batches:
             bodies = [ask(float(lon), float(lat)) for lon, lat in zip(pdf[lon_col], pdf[lat_col])]
@@ -107,54 +102,64 @@ def answered_areas(body: F.Column) -> F.Column:
     return F.when(body.isNotNull() & (status_code(body) != 0), business_areas(body))
 
 
-def refresh_area_cache(cells: DataFrame, cache: DataFrame, resolver: Resolver, output: str,
-                       partitions: int | None = None) -> DataFrame:
-    """Complete the cache for every visited cell and write it as a new version at ``output``.
-
-    Only cells that are absent or NULL are resolved, once each, at their
-    smallest point; ``''`` entries (looked up, nothing found) are kept.
-    Failed lookups are stored as NULL, so a later run retries only those.
-    The resolver's answers are written to ``output/_resolved`` first, and the
-    new cache is built from that stored copy.
-    """
-    spark = cells.sparkSession
-    old = area_lists(cache)
-    misses = area_cache_misses(cells, old)
-    answers = resolve_points(misses.select("geohash", "lon", "lat"), resolver,
-                             partitions=partitions)
-    resolved_path = output.rstrip("/") + "/_resolved"
-    (answers.select("geohash", answered_areas(F.col("body")).alias("areas"))
-     .write.mode("errorifexists").parquet(resolved_path))
-    resolved = spark.read.parquet(resolved_path)
-    kept = old.join(resolved.select("geohash"), "geohash", "left_anti")
-    cache_path = output.rstrip("/") + "/cache"
-    kept.unionByName(resolved).write.mode("errorifexists").parquet(cache_path)
-    return spark.read.parquet(cache_path)
+def area_store(spark: SparkSession, path: str) -> KeyedStore:
+    """The stored business-area cache at ``path``, split by the first letters of the geohash."""
+    return KeyedStore(spark, path, ["geohash"], partition_by="geohash", partition_prefix=2)
 
 
 def refresh_area_store(cells: DataFrame, store: KeyedStore, resolver: Resolver,
                        seed: DataFrame | None = None,
-                       partitions: int | None = None) -> DataFrame:
-    """Keep a versioned area-cache store complete for the visited cells.
+                       partitions: int = CALLING_TASKS) -> DataFrame:
+    """Complete a stored area cache for the visited cells, and return its content.
 
-    The store is keyed by ``geohash`` (best partitioned by a geohash prefix).
     A new store is first filled from ``seed``. Cells whose entry is absent or
-    NULL are resolved once each at their smallest point, and only the store
-    partitions holding those cells are rewritten. Returns the store content.
+    NULL are asked for once each, at their smallest point, and only the store
+    partitions that hold them are rewritten. Empty answers are stored as well;
+    a failed lookup is stored as NULL, so only a later run asks again.
+    ``lookups`` counts the runs that asked for a cell.
     """
     current = store.read()
     if current is None:
-        empty = cells.sparkSession.createDataFrame([], "geohash string, areas array<string>")
-        current = store.commit(area_lists(seed) if seed is not None else empty, note="seed")
-    misses = area_cache_misses(cells, current)
-    answers = resolve_points(misses.select("geohash", "lon", "lat"), resolver,
-                             partitions=partitions)
-    resolved = answers.select("geohash", answered_areas(F.col("body")).alias("areas"))
+        none = cells.sparkSession.createDataFrame([], "geohash string, areas array<string>")
+        current = store.commit((area_lists(seed) if seed is not None else none)
+                               .withColumn("lookups", F.lit(0).cast("bigint")), note="seed")
+    misses = (area_cache_misses(cells, current).select("geohash", "lon", "lat")
+              .join(current.select("geohash", "lookups"), "geohash", "left"))
+    resolved = resolve_points(misses, resolver, partitions=partitions).select(
+        "geohash", answered_areas(F.col("body")).alias("areas"),
+        (F.coalesce("lookups", F.lit(0)) + 1).cast("bigint").alias("lookups"))
     return store.upsert(resolved, note="refresh")
 
 
+def refresh_area_cache(cells: DataFrame, cache: DataFrame, resolver: Resolver, output: str,
+                       partitions: int = CALLING_TASKS) -> DataFrame:
+    """Complete the area cache stored at ``output``, which starts as ``cache``, for every visited cell.
+
+    A run that finds the store of an earlier one goes on from there.
+    """
+    store = area_store(cells.sparkSession, output)
+    return (refresh_area_store(cells, store, resolver, seed=cache, partitions=partitions)
+            .select("geohash", "areas"))
+
+
+def area_cache_upkeep(df: DataFrame, cache: DataFrame, resolver: Resolver, output: str,
+                      partitions: int = CALLING_TASKS) -> DataFrame:
+    """Refresh the area cache stored at ``output`` once per event day, in order of the days.
+
+    Events without a day form the last run. Returns ``(geohash, areas, lookups)``.
+    """
+    store = area_store(df.sparkSession, output)
+    dated = df.withColumn("_day", event_day())
+    days = [row[0] for row in dated.select("_day").distinct().orderBy(F.col("_day").asc_nulls_last()).collect()]
+    for day in days:
+        refresh_area_store(event_geo_cells(dated.where(F.col("_day").eqNullSafe(day))), store, resolver,
+                           seed=cache, partitions=partitions)
+    content = store.read()
+    return content if content is not None else refresh_area_store(event_geo_cells(df), store, resolver, seed=cache)
+
+
 def geocode_points(df: DataFrame, resolver: Resolver, output: str,
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int = CALLING_TASKS) -> DataFrame:
     """Resolve each distinct ``long,lat`` text of located events, without the cache.
 
     The text is split at its first comma and both halves parsed as doubles.
@@ -177,7 +182,7 @@ def geocode_points(df: DataFrame, resolver: Resolver, output: str,
 
 
 def business_area_tags(cells: DataFrame, cache: DataFrame, resolver: Resolver, output: str,
-                       partitions: int | None = None) -> DataFrame:
+                       partitions: int = CALLING_TASKS) -> DataFrame:
     """Refresh the cache for the visited cells, then tag each located event with its areas."""
     refreshed = refresh_area_cache(cells, cache, resolver, output, partitions=partitions)
     return area_tags(cells, refreshed)

@@ -16,6 +16,8 @@ Taggers available: ``slot``, ``app``, ``channel``, ``device``, ``keyword``,
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,6 @@ from adlens.functions.labels import (
     CARRIER_CODES, CARRIER_TAG_STEM, NETWORK_CODES, NETWORK_TAG_STEM, OS_TAG_STEM,
 )
 from adlens.functions.text import non_blank, parse_double
-from adlens.operators.joins import broadcast_if_small
 
 TAG_TYPE = "array<struct<kind:string,tag:string>>"
 
@@ -177,34 +178,30 @@ def resolve_tags(rows: DataFrame, keys: list[str], apps: DataFrame | None = None
                  stop: DataFrame | None = None, areas: DataFrame | None = None) -> DataFrame:
     """Finish candidate rows ``(keys..., kind, tag, weight)`` into ``(keys..., tag, weight)``.
 
-    Each lookup is one join keyed on ``(kind, tag)``: the dimension side
-    carries only its own kind, so rows of other kinds pass through untouched
-    and ``rows`` is read once. Small dimensions are broadcast after a size
-    check. Without ``stop`` keywords pass unfiltered, without ``apps`` an app
-    tag falls back to its ID, and without ``areas`` cells give no tags.
+    All lookups form one table keyed by ``(kind, tag)`` that says which tags a
+    candidate turns into, so there is one join, broadcast or split as Spark sees
+    fit. Stop words turn into no tag. Without ``stop`` keywords pass unfiltered,
+    without ``apps`` an app tag falls back to its ID, and without ``areas`` cells
+    give no tags.
     """
-    out = rows.select(*keys, "kind", "tag", "weight")
+    def lookup(table: DataFrame, kind: str, tag: Column, found: Column) -> DataFrame:
+        return table.select(F.lit(kind).alias("kind"), tag.alias("tag"),
+                            found.cast("array<string>").alias("_found"), F.lit(True).alias("_known"))
+
+    lookups = []
     if stop is not None:
-        stop_tags = broadcast_if_small(stop.select(
-            F.lit("keyword").alias("kind"), F.concat(F.lit("K"), F.col("word")).alias("tag")))
-        out = out.join(stop_tags, ["kind", "tag"], "left_anti")
+        lookups.append(lookup(stop.select("word").distinct(), "keyword",
+                              F.concat(F.lit("K"), F.col("word")), F.array()))
     if apps is not None:
-        names = broadcast_if_small(apps.select(
-            F.lit("app").alias("kind"), F.col("appid").alias("tag"),
-            F.col("appname").alias("_name")))
-        out = out.join(names, ["kind", "tag"], "left")
-    else:
-        out = out.withColumn("_name", F.lit(None).cast("string"))
+        lookups.append(lookup(apps, "app", F.col("appid"),
+                              F.array(F.concat(F.lit("APP"), F.coalesce("appname", "appid")))))
     if areas is not None:
-        lists = broadcast_if_small(areas.select(
-            F.lit("cell").alias("kind"), F.col("geohash").alias("tag"),
-            F.col("areas").alias("_areas")))
-        out = out.join(lists, ["kind", "tag"], "left")
-    else:
-        out = out.withColumn("_areas", F.lit(None).cast("array<string>"))
-    finished = (F.when(F.col("kind") == "cell", F.col("_areas"))
-                .when(F.col("kind") == "app",
-                      F.array(F.concat(F.lit("APP"), F.coalesce("_name", "tag"))))
-                .otherwise(F.array(F.col("tag"))))
+        lookups.append(lookup(areas, "cell", F.col("geohash"), F.col("areas")))
+    out = rows.select(*keys, "kind", "tag", "weight")
+    finished = (F.when(F.col("kind") == "app", F.array(F.concat(F.lit("APP"), F.col("tag"))))
+                .when(F.col("kind") != "cell", F.array(F.col("tag"))))
+    if lookups:
+        out = out.join(reduce(DataFrame.unionByName, lookups), ["kind", "tag"], "left")
+        finished = F.when(F.col("_known"), F.col("_found")).otherwise(finished)
     return explode_rows(out.select(*keys, "weight", finished.alias("_tags")),
                         [*keys, "weight"], F.col("_tags"), "tag").select(*keys, "tag", "weight")

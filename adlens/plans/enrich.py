@@ -35,3 +35,10 @@ def business_area_tags(spark: SparkSession, base_dir: str, resolver: geo.Resolve
     return geo.business_area_tags(geo.event_geo_cells(tables.events(spark, base_dir)),
                                   tables.table(spark, base_dir, "area_cache"), resolver,
                                   output or scratch_path(spark, "area-tags"))
+
+
+def area_cache_upkeep(spark: SparkSession, base_dir: str, resolver: geo.Resolver,
+                      output: str | None = None) -> DataFrame:
+    """Keep the business-area cache current from day to day, asking only for unsolved cells."""
+    return geo.area_cache_upkeep(tables.events(spark, base_dir), tables.table(spark, base_dir, "area_cache"),
+                                 resolver, output or scratch_path(spark, "area-upkeep"))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adlens.functions.funnel import MEASURES
 
@@ -20,6 +21,15 @@ def write_partitioned(report: DataFrame, path: str, keys: list[str], mode: str =
     report.write.mode(mode).partitionBy(*keys).parquet(path)
 
 
+def read_partitioned(spark: SparkSession, path: str, schema: StructType | str, keys: list[str]) -> DataFrame:
+    """Read back a report partitioned by text ``keys``, exactly as it was written.
+
+    Without the schema, a key of digits would come back as a number. An empty key
+    is stored like a missing one; report keys are never NULL, so it is restored.
+    """
+    return spark.read.schema(schema).parquet(path).fillna("", keys)
+
+
 def replace_partitions(report: DataFrame, path: str, keys: list[str]) -> None:
     """Write a report partitioned by ``keys``, replacing only the partitions it holds.
 

@@ -6,14 +6,19 @@ import contextlib
 import glob
 import io
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
 from adlens.jobs.cli import run
+from adlens.operators import geo
 from adlens.operators.funnel import funnel_totals
+from adlens.plans.registry import QUERIES
+from adlens.sources import sinks
 from adlens.sources.events import read_events
 from adlens.sources.store import KeyedStore
 from tests.conftest import data_dir
+from tests.helpers import standin_resolver
 
 
 def _text(spark, table: str, column: str, folder: str) -> str:
@@ -126,7 +131,7 @@ def test_stream_location_job_once(spark, workdir):
     events = os.path.join(data_dir("sf0.001"), "ad_events.parquet")
     landing = f"{workdir}/landing"
     os.makedirs(landing)
-    os.link(events, f"{landing}/part-0.parquet")
+    shutil.copyfile(events, f"{landing}/part-0.parquet")
     run(["stream-location", landing, f"{workdir}/table", f"{workdir}/ckpt", "--once"], spark)
     totals = KeyedStore(spark, f"{workdir}/table", []).read()
     expected = funnel_totals(read_events(spark, events)).where("rules = 'report'").first()
@@ -159,3 +164,37 @@ def test_query_and_plan_jobs(spark, workdir):
     with contextlib.redirect_stdout(out):
         run(["plan", "region_counts", folder], spark)
     assert "HashAggregate" in out.getvalue()
+
+
+def test_user_report_job_writes_every_row(spark, workdir):
+    folder = data_dir("sf0.001")
+    lines = spark.read.parquet(f"{folder}/bid_log_lines.parquet").orderBy("line_no").select("line")
+    lines.write.text(f"{workdir}/raw")
+    run(["user-report", f"{workdir}/raw", "--out", f"{workdir}/users"], spark)
+    written = spark.read.parquet(f"{workdir}/users")
+    assert sorted(map(str, written.collect())) == sorted(map(str, QUERIES["user_report"](spark, folder).collect()))
+
+
+def test_partitioned_counts_read_back_as_written(spark, workdir):
+    report = spark.createDataFrame([("", "007", 2), ("x", "", 1), ("5", "12", 3)],
+                                   "provincename string, cityname string, ct bigint")
+    keys = ["provincename", "cityname"]
+    sinks.write_partitioned(report, f"{workdir}/counts", keys)
+    back = sinks.read_partitioned(spark, f"{workdir}/counts", report.schema, keys)
+    assert sorted(map(tuple, back.select(report.columns).collect())) == sorted(map(tuple, report.collect()))
+
+
+def resolver_for_jobs():
+    return standin_resolver()[0]
+
+
+def test_area_cache_job_goes_on_from_the_stored_cache(spark, workdir):
+    folder = data_dir("sf0.001")
+    job = ["area-cache", f"{folder}/ad_events.parquet", f"{folder}/area_cache.parquet", f"{workdir}/areas",
+           "--resolver", "tests.test_jobs:resolver_for_jobs"]
+    run(job, spark)
+    first = {r.geohash: r for r in geo.area_store(spark, f"{workdir}/areas").read().collect()}
+    assert any(r.lookups for r in first.values())
+    run(job, spark)
+    second = {r.geohash: r for r in geo.area_store(spark, f"{workdir}/areas").read().collect()}
+    assert all(second[g].lookups == r.lookups for g, r in first.items() if r.areas is not None)

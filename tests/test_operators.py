@@ -146,8 +146,8 @@ def test_app_dictionary_last_line_wins_and_trim(spark):
 
 
 def test_geohash_known_point(spark):
-    df = spark.createDataFrame([(116.310003, 39.991957)], "lon double, lat double")
-    assert df.select(geohash(F.col("lon"), F.col("lat"))).first()[0] == "wx4ew8q6"
+    df = spark.createDataFrame([(113.264385, 23.129112)], "lon double, lat double")
+    assert df.select(geohash(F.col("lon"), F.col("lat"))).first()[0] == "ws0e96s8"
 
 
 def test_geohash_matches_bisection(spark):
@@ -163,11 +163,10 @@ def test_geohash_matches_bisection(spark):
 def test_geocoder_answers(spark):
     # Geocoder answers made up for this test, including malformed elements.
     sample = json.dumps({"status": "1", "regeocode": {"addressComponent": {"businessAreas": [
-        {"location": "116.3,39.9", "name": "万泉河", "id": "1"},
-        {"location": "116.3,39.9", "name": "中关村", "id": "2"},
-        {"location": "116.3,39.9", "name": "西苑", "id": "3"},
-        {"id": "4"}, {"name": None}, [], "text"]},
-        "pois": [{"businessarea": "a", "type": "x;y;"}, "poi", {"businessarea": [], "type": ""}, {}]}})
+        {"name": "Harbour, east"}, {"id": "4"}, {"name": None}, {"name": []}, {"name": 5}, {"name": {"a": 1}},
+        [], "text", {"name": "Mill Lane", "id": 7}, {"name": "5"}]},
+        "pois": [{"businessarea": "a", "type": "x;y;"}, "poi", {"businessarea": [], "type": ""}, {},
+                 {"type": []}, {"type": 3}]}})
     docs = spark.createDataFrame([
         (1, sample),
         (2, '{"status": 0, "regeocode": {"addressComponent": {"businessAreas": [{"name": "n"}]}}}'),
@@ -176,8 +175,8 @@ def test_geocoder_answers(spark):
         (5, '{"status": 1, "regeocode": {"addressComponent": {"businessAreas": [[]]}}}'),
     ], "line_no bigint, body string")
     parsed = {r["doc_id"]: r for r in geocode.parse_geocode_responses(docs).collect()}
-    assert parsed[1]["status"] == 1 and parsed[1]["areas"] == ["万泉河", "中关村", "西苑"]
-    assert [tuple(p) for p in parsed[1]["pois"]] == [("a", "x;y;"), ("[]", ""), (None, None)]
+    assert parsed[1]["status"] == 1 and parsed[1]["areas"] == ["Harbour, east", "Mill Lane", "5"]
+    assert [tuple(p) for p in parsed[1]["pois"]] == [("a", "x;y;"), ("[]", "")] + [(None, None)] * 3
     assert parsed[2]["status"] == 0 and parsed[2]["areas"] == []
     assert parsed[3]["areas"] == [] and parsed[3]["pois"] == []
     assert parsed[4]["status"] == 0
@@ -187,18 +186,17 @@ def test_geocoder_answers(spark):
 
 
 def test_components_hand_worked(spark):
-    pairs = [(1, 133), (2, 133), (6, 133), (9, 133), (6, 138), (16, 138), (44, 138), (21, 138),
-             (5, 158), (7, 158)]
+    # A ring, a path that joins it by its largest node, a pair, and a lone vertex.
+    pairs = [(70, 71), (71, 72), (72, 73), (73, 70), (73, 30), (30, 45), (8, 900), (8, 8)]
     edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
-    nodes = spark.createDataFrame([(i, f"n{i}", i) for i in (1, 2, 5, 6, 7, 9, 16, 44, 133, 138, 158)],
+    nodes = spark.createDataFrame([(i, f"n{i}", i) for i in (45, 70, 71, 73, 500, 900)],
                                   "id bigint, name string, age int")
     labels = graph.connected_components(edges, nodes.select("id"))
     got = {r["id"]: r["component"] for r in labels.collect()}
-    assert {k for k, v in got.items() if v == 1} == {1, 2, 6, 9, 16, 21, 44, 133, 138}
-    assert {k for k, v in got.items() if v == 5} == {5, 7, 158}
+    assert got == {**dict.fromkeys((30, 45, 70, 71, 72, 73), 30), 8: 8, 900: 8, 500: 500}
     members = {r["component"]: [m["id"] for m in r["members"]]
                for r in graph.component_members(nodes, labels).collect()}
-    assert members[1] == [1, 2, 6, 9, 16, 44, 133, 138]
+    assert members == {30: [45, 70, 71, 73], 8: [900], 500: [500]}
 
 
 def _union_find(n_nodes, pairs):
@@ -256,12 +254,12 @@ def test_area_cache_refresh(spark, workdir):
     resolver, cell = standin_resolver()
     calls = []
 
-    points = [(116.310003, 39.991957), (100.5, 30.25), (120.0, 50.0), (80.0, 10.0), (60.0, 10.0)]
+    points = [(113.264385, 23.129112), (100.5, 30.25), (120.0, 50.0), (80.0, 10.0), (60.0, 10.0)]
     df = event_rows(spark, [{"long": str(lon), "lat": str(lat)} for lon, lat in points]
-                    + [{"long": " 116.310003", "lat": "39.991957 "}, {"long": "null", "lat": "1"}])
+                    + [{"long": " 113.264385", "lat": "23.129112 "}, {"long": "null", "lat": "1"}])
     cells = geo.event_geo_cells(df)
     assert cells.count() == 5
-    known = cell(116.310003, 39.991957)
+    known = cell(113.264385, 23.129112)
     lost = cell(100.5, 30.25)
     cache = spark.createDataFrame([(known, "x,y,,z"), (lost, None), ("zzzzzzzz", "")],
                                   "geohash string, areas string")
@@ -301,11 +299,11 @@ def test_refresh_calls_the_geocoder_only_for_missing_or_failed_cells(spark, work
         return resolver(lon, lat)
 
     # Made-up event coordinates; the first two share a cell.
-    points = [(116.310003, 39.991957), (116.310004, 39.991958), (100.5, 30.25), (120.0, 50.0),
+    points = [(113.264385, 23.129112), (113.264386, 23.129113), (100.5, 30.25), (120.0, 50.0),
               (80.0, 10.0), (90.0, 45.0), (101.0, 21.0), (100.0195, 30.0105)]
     df = event_rows(spark, [{"long": str(lon), "lat": str(lat)} for lon, lat in points])
     cells = geo.event_geo_cells(df)
-    known = cell(116.310003, 39.991957)
+    known = cell(113.264385, 23.129112)
     assert cell(100.0195, 30.0105).endswith("z")  # a cell the stand-in fails to resolve
     cache = spark.createDataFrame([(known, "x")], "geohash string, areas string")
     first = geo.refresh_area_cache(cells, cache, counting, workdir + "/run1")
@@ -318,9 +316,8 @@ def test_refresh_calls_the_geocoder_only_for_missing_or_failed_cells(spark, work
     assert calls.value - before == failed
 
 
-def test_resolver_errors_are_retried_then_recorded_as_failures(spark):
-    # A made-up geocoder that fails on its first call for every point and
-    # always fails for points west of 100 degrees.
+def test_resolver_errors_are_recorded_as_failures_after_one_call(spark):
+    # A made-up geocoder that fails on its first call for every point.
     seen = spark.sparkContext.accumulator(0)
 
     def flaky_factory():
@@ -329,16 +326,16 @@ def test_resolver_errors_are_retried_then_recorded_as_failures(spark):
         def flaky(lon, lat):
             seen.add(1)
             state[(lon, lat)] = state.get((lon, lat), 0) + 1
-            if lon < 100 or state[(lon, lat)] == 1:
+            if state[(lon, lat)] == 1:
                 raise OSError("temporarily unavailable")
             return '{"status": "1", "regeocode": {"addressComponent": {"businessAreas": [{"name": "n"}]}}}'
         return flaky
 
     points = spark.createDataFrame([(120.0, 30.0), (90.0, 30.0)], "lon double, lat double")
     rows = {r["lon"]: r["body"] for r in
-            geo.resolve_points(points.coalesce(1), flaky_factory(), backoff_seconds=0.0).collect()}
-    assert rows[120.0] is not None and rows[90.0] is None
-    assert seen.value == 2 + 3
+            geo.resolve_points(points, flaky_factory()).collect()}
+    assert rows == {120.0: None, 90.0: None}
+    assert seen.value == 2
 
 
 def test_area_store_refresh_rewrites_only_touched_prefixes(spark, workdir):
@@ -346,10 +343,10 @@ def test_area_store_refresh_rewrites_only_touched_prefixes(spark, workdir):
 
     resolver, cell = standin_resolver()
     # Made-up coordinates in two far-apart regions.
-    points = [(116.310003, 39.991957), (100.5, 30.25), (120.0, 50.0)]
+    points = [(113.264385, 23.129112), (100.5, 30.25), (120.0, 50.0)]
     df = event_rows(spark, [{"long": str(lon), "lat": str(lat)} for lon, lat in points])
     cells = geo.event_geo_cells(df)
-    seed = spark.createDataFrame([(cell(116.310003, 39.991957), "x"), ("s0000000", "")],
+    seed = spark.createDataFrame([(cell(113.264385, 23.129112), "x"), ("s0000000", "")],
                                  "geohash string, areas string")
     store = KeyedStore(spark, f"{workdir}/areas", ["geohash"], partition_by="geohash",
                        partition_prefix=2)
