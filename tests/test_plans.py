@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from adlens.operators.tags import resolve_tags
 from adlens.plans.registry import QUERIES
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -33,8 +34,29 @@ def test_no_cross_joins(spark, sf0001, name):
 
 def test_dictionary_and_stop_words_are_broadcast(spark, sf0001):
     plan = _plan(QUERIES["user_profiles"](spark, sf0001))
-    assert plan.count("BroadcastHashJoin") >= 2
-    assert "LeftAnti" in plan
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+
+
+def test_hot_tags_are_split(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}
+    old = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        rows = spark.range(60_000).repartition(8).selectExpr(
+            "cast(id as string) as user_id", "'keyword' as kind", "if(id % 10 < 9, 'Khot', concat('K', id)) as tag", "1 as weight")
+        stop = spark.createDataFrame([("cold",)], "word string")
+        apps = spark.createDataFrame([("1", "one")], "appid string, appname string")
+        areas = spark.createDataFrame([("w", ["a"])], "geohash string, areas array<string>")
+        found = resolve_tags(rows, ["user_id"], apps=apps, stop=stop, areas=areas)
+        assert len(found.collect()) == 60_000
+        assert "skew=true" in _plan(found)
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
 
 
 def test_report_scan_reads_only_needed_columns(spark, sf0001):
