@@ -62,25 +62,26 @@ class FMIndex:
             bit = (transform >> level & 1).astype(bool)
             self.levels.append((Bits(bit), int(len(bit) - bit.sum())))
             transform = np.concatenate([transform[~bit], transform[bit]])
+        # Where each symbol's block starts after the last level.
+        self.blocks = np.zeros(int(symbols.max()) + 1, np.int64)
+        self.blocks = self._descend(np.arange(len(self.blocks)), self.blocks)
         # The smallest owner in any range of suffixes, from overlapping powers of two.
         self.least = [np.repeat(owners, self.sizes + 1)[order]]
         while 2 << len(self.least) - 1 <= len(symbols):
             half = 1 << len(self.least) - 1
             self.least.append(np.minimum(self.least[-1][:-half], self.least[-1][half:]))
 
-    def _count_before(self, symbol: np.ndarray, place: np.ndarray) -> np.ndarray:
-        start = np.zeros_like(place)
+    def _descend(self, symbol: np.ndarray, place: np.ndarray) -> np.ndarray:
         for level, (bits, zeros) in zip(reversed(range(self.depth)), self.levels, strict=True):
-            ones_start, ones_place = bits.ones(start), bits.ones(place)
-            one = (symbol >> level & 1).astype(bool)
-            start = np.where(one, zeros + ones_start, start - ones_start)
-            place = np.where(one, zeros + ones_place, place - ones_place)
-        return place - start
+            ones = bits.ones(place)
+            place = np.where(symbol >> level & 1, zeros + ones, place - ones)
+        return place
 
     def prepend(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The suffixes that start with ``symbol`` and go on with one of ``low`` to ``high``."""
-        return (self.first[symbol] + self._count_before(symbol, low),
-                self.first[symbol] + self._count_before(symbol, high))
+        found = self._descend(np.concatenate([symbol, symbol]), np.concatenate([low, high]))
+        found = found.reshape(2, -1) + self.first[symbol] - self.blocks[symbol]
+        return found[0], found[1]
 
     def smallest_owner(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         power = np.frexp((high - low).astype(np.float64))[1] - 1

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm.fm_index import FMIndex
 from adlens.llm.jaccard import saved
-from adlens.llm.shingles import mix, run_hashes, word_hashes
+from adlens.llm.shingles import mix, word_hashes
 from adlens.llm.texts import slices, split_words
 
 WINDOW = 50
@@ -43,47 +43,53 @@ SHARD_PIECES = 8000
 COMMON = 5000
 
 
-def anchors(hashes: np.ndarray) -> np.ndarray:
-    """The anchor of each window: the least of the hashes of its word groups."""
-    least = run_hashes(hashes, GROUP)
-    size, groups = 1, WINDOW - GROUP + 1
-    while 2 * size <= groups:
-        least = np.minimum(least[:-size], least[size:])
-        size *= 2
-    rest = groups - size
-    return (np.minimum(least[:-rest], least[rest:]) if rest else least).view(np.int64)
+def _join_runs(hashes: np.ndarray, size: int, to: int) -> np.ndarray:
+    """Hashes of runs of ``to`` words from those of ``size``, by joining overlapping pairs."""
+    while size < to:
+        step = min(size, to - size)
+        hashes = mix(hashes[:-step] * np.uint64(3) + hashes[step:]) if len(hashes) > step else hashes[:0]
+        size += step
+    return hashes
 
 
-def _runs(values: np.ndarray, longest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Begins and ends of runs of equal values, cut to at most ``longest`` of each."""
-    begins = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
-    within = np.arange(len(values)) - np.repeat(begins, np.diff(np.append(begins, len(values))))
-    begins = np.flatnonzero(within % longest == 0)
-    return begins, np.append(begins[1:], len(values))
+class Windows:
+    """All windows of some texts, in order.
 
+    ``text`` and ``start`` tell where each begins, ``anchor`` is the least of
+    the hashes of its word groups and ``whole`` the hash of all its words.
+    """
 
-def _documents(batch: pa.RecordBatch, columns: list[str]) -> Iterator[tuple]:
-    """The word hashes of each text that has a window, with the given columns."""
-    for part in slices(batch, "text"):
-        words = split_words(part.column("text"))
-        hashes = word_hashes(words)
-        rows = zip(*(part.column(c).to_pylist() for c in columns), strict=True)
-        for row, start, end in zip(rows, words.starts[:-1].tolist(), words.starts[1:].tolist(), strict=True):
-            if end - start >= WINDOW:
-                yield *row, hashes[start:end]
+    def __init__(self, texts: pa.Array):
+        words = split_words(texts)
+        self.hashes = word_hashes(words)
+        self.starts = words.starts
+        groups = _join_runs(self.hashes, 1, GROUP)
+        wholes = _join_runs(groups, GROUP, WINDOW)
+        least, size, count = groups, 1, WINDOW - GROUP + 1
+        while size < count and len(least):
+            step = min(size, count - size)
+            least = np.minimum(least[:-step], least[step:])
+            size += step
+        text = np.repeat(np.arange(len(texts)), np.diff(words.starts))[:len(wholes)]
+        inside = np.flatnonzero(np.arange(len(wholes)) + WINDOW <= words.starts[text + 1])
+        self.text, self.at = text[inside], inside
+        self.start = inside - words.starts[self.text]
+        self.anchor, self.whole = least[inside].view(np.int64), wholes[inside]
 
 
 def _shared_anchors(docs: DataFrame) -> DataFrame:
-    """Per row, the anchors that other documents have too; negative sizes mark common ones."""
+    """Per row, the anchors that other documents have too, and which of them very many have."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(row, doc, np.unique(anchors(hashes)))
-                     for row, doc, hashes in _documents(batch, ["row", "doc_id"])]
-            sizes = [len(a) for *_, a in found]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(np.array([f[i] for f in found], np.int64), sizes)) for i in (0, 1)]
-                + [pa.array(np.concatenate([a for *_, a in found] or [np.zeros(0, np.int64)]))],
-                names=["row", "doc_id", "anchor"])
+            for part in slices(batch, "text"):
+                windows = Windows(part.column("text"))
+                order = np.lexsort((windows.anchor, windows.text))
+                text, anchor = windows.text[order], windows.anchor[order]
+                new = np.append(True, (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1]))[:len(text)]
+                of = pa.array(text[new])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("row").take(of), part.column("doc_id").take(of), pa.array(anchor[new])],
+                    names=["row", "doc_id", "anchor"])
 
     seen = saved(docs.where("doc_id is not null").mapInArrow(run, "row long, doc_id long, anchor long"), "anchors")
     shared = saved(seen.groupBy("anchor")
@@ -96,43 +102,43 @@ def _shared_anchors(docs: DataFrame) -> DataFrame:
 
 def _pieces(suspects: DataFrame, with_words: bool) -> DataFrame:
     """The pieces of each text around shared anchors, with their words or with their places."""
+    def anchors_in(part: pa.RecordBatch, column: str) -> np.ndarray:
+        return np.unique(part.column(column).flatten().to_numpy(zero_copy_only=False).astype(np.int64))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list[np.ndarray]] = [[] for _ in range(6)]
-            packed: list[bytes | None] = []
-            for row, doc, shared, common, hashes in _documents(batch, ["row", "doc_id", "shared", "common"]):
-                of_window = anchors(hashes)
-                single = np.isin(of_window, np.array(common, np.int64))
-                begins, ends = _runs(of_window, np.where(single, 1, PIECE_WINDOWS))
-                chosen = np.isin(of_window[begins], np.array(shared, np.int64))
-                begins, sizes = begins[chosen], (ends - begins)[chosen] + WINDOW - 1
-                digest = np.zeros(len(begins), np.uint64)
-                for size in np.unique(sizes):
-                    at = sizes == size
-                    # The hash of a run depends on its length as well.
-                    runs = hashes[begins[at][:, None] + np.arange(size)]
-                    total = np.full(at.sum(), size, np.uint64)
-                    for k in range(size):
-                        total = mix(total + runs[:, k])
-                    digest[at] = total
-                values = (np.full(len(begins), row), np.full(len(begins), doc), of_window[begins],
-                          digest.view(np.int64), begins, sizes)
-                for column, value in zip(columns, values, strict=True):
-                    column.append(value)
+            for part in slices(batch, "text"):
+                windows = Windows(part.column("text"))
+                text, anchor = windows.text, windows.anchor
+                single = np.isin(anchor, anchors_in(part, "common"))
+                # A piece ends where the text or the anchor changes, or when it is long enough.
+                new = np.append(True, (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1]))[:len(text)]
+                begins = np.flatnonzero(new)
+                within = np.arange(len(text)) - np.repeat(begins, np.diff(np.append(begins, len(text))))
+                begins = np.flatnonzero(within % np.where(single, 1, PIECE_WINDOWS) == 0)
+                ends = np.append(begins[1:], len(text))
+                chosen = np.isin(anchor[begins], anchors_in(part, "shared"))
+                begins, last = begins[chosen], ends[chosen] - 1
+                size = last - begins + WINDOW
+                # Three windows reach over every word of the longest piece.
+                middle = np.minimum(begins + WINDOW, last)
+                digest = mix(mix(mix(windows.whole[begins] + size.astype(np.uint64)) + windows.whole[middle])
+                             + windows.whole[last])
+                of = pa.array(text[begins])
+                columns = {"row": part.column("row").take(of), "doc_id": part.column("doc_id").take(of),
+                           "anchor": pa.array(anchor[begins]), "digest": pa.array(digest.view(np.int64)),
+                           "start": pa.array(windows.start[begins]), "size": pa.array(size)}
                 if with_words:
-                    short = hashes.astype(np.uint32)
-                    packed += [None if alone else short[b:b + n].tobytes() for alone, b, n in
-                               zip(single[begins].tolist(), begins.tolist(), sizes.tolist(), strict=True)]
-            arrays = [pa.array(np.concatenate([*c, np.zeros(0, np.int64)]).astype(np.int64)) for c in columns]
-            if with_words:
-                yield pa.RecordBatch.from_arrays([*arrays[1:4], pa.array(packed, pa.binary())],
-                                                 names=["doc_id", "anchor", "digest", "words"])
-            else:
-                yield pa.RecordBatch.from_arrays(arrays, names=["row", "doc_id", "anchor", "digest", "start", "size"])
+                    short = windows.hashes.astype(np.uint32)
+                    columns["words"] = pa.array(
+                        [None if alone else short[at:at + n].tobytes() for alone, at, n in zip(
+                            single[begins].tolist(), windows.at[begins].tolist(), size.tolist(), strict=True)], pa.binary())
+                yield pa.RecordBatch.from_arrays([columns[c] for c in names], names=names)
 
-    return suspects.select("row", "doc_id", "text", "shared", "common").mapInArrow(
-        run, "doc_id long, anchor long, digest long, words binary" if with_words
-        else "row long, doc_id long, anchor long, digest long, start long, size long")
+    schema = ("doc_id long, anchor long, digest long, words binary" if with_words
+              else "row long, doc_id long, anchor long, digest long, start long, size long")
+    names = [field.split()[0] for field in schema.split(", ")]
+    return suspects.select("row", "doc_id", "text", "shared", "common").mapInArrow(run, schema)
 
 
 def _match(table: pa.Table) -> pa.Table:
@@ -188,8 +194,11 @@ def remove_repeats(docs: DataFrame, digest: bool = False) -> DataFrame:
 
     distinct = saved(_pieces(suspects, True).groupBy("anchor", "digest", "words")
                      .agg(F.min("doc_id").alias("first")), "distinct-pieces")
-    shards = 1 + distinct.where("words is not null").count() // SHARD_PIECES
-    matched = (distinct.where("words is not null")
+    # A piece that is alone with its anchor is equal in all documents that have the anchor.
+    several = saved(distinct.where("words is not null").groupBy("anchor").count().where("count > 1")
+                    .select("anchor", "count"), "anchors-with-several-pieces")
+    shards = 1 + (several.agg(F.sum("count")).first()[0] or 0) // SHARD_PIECES
+    matched = (distinct.where("words is not null").join(several, "anchor", "left_semi")
                .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
                .applyInArrow(_match, "anchor long, digest long, covered binary"))
     known = saved(distinct.drop("words").join(matched, ["anchor", "digest"], "left"), "matched-pieces")
