@@ -10,14 +10,14 @@ Two texts link when their shingle sets have a similarity of at least
 3. The first pivots are single shingles. A text belongs to the region of its
    lowest shingle, and the distance limit sets how far up the order its
    partners' lowest shared shingle can lie; the text is copied to those regions
-   as well, so that linked texts always meet. Regions with the same texts are
-   one, and large ones are split into pairs of blocks.
+   as well, so that linked texts always meet. Regions with the same smallest
+   text are one, and large ones are compared in blocks.
 4. Inside a region texts become pivots in turn. The triangle inequality on the
    distances to earlier pivots rules most other texts out, and so does being
    connected already. Each text found is reported with one link.
 5. Links and classes are closed into components.
 
-Shingles are compared by 64-bit hashes. A text without words, or a null text,
+Shingles are compared by hashes. A text without words, or a null text,
 links with nothing, and neither does a row without ``doc_id``.
 """
 
@@ -41,8 +41,10 @@ SIMILAR = 80  # per cent
 # part by which linked texts may differ; more lets fewer texts through.
 SEARCHED = 0.28
 # Regions with more texts than this are compared block by block.
-BLOCK = 512
+BLOCK = 4096
 PIVOTS_KEPT = 8
+# Bits of the filter that goes to every task (2 MB).
+FILTER_BITS = 1 << 24
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -68,6 +70,17 @@ def _pack(arrays: list[np.ndarray]) -> list[bytes]:
     return [a.tobytes() for a in arrays]
 
 
+def pack_set(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each shingle, which tell the shingles of two texts apart just as well."""
+    return np.ascontiguousarray(shingles.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpack_set(packed: bytes) -> np.ndarray:
+    shingles = np.zeros((len(packed) // 6, 8), np.uint8)
+    shingles[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return shingles.view("<u8").ravel()
+
+
 def _deal_shingles(docs: DataFrame, buckets: int) -> DataFrame:
     """Deal the searched shingles of all texts to buckets, packed into one row per task and bucket."""
     flush_at = 4_000_000
@@ -147,7 +160,7 @@ def _regions(sets: DataFrame) -> DataFrame:
             ids = batch.column("doc_id").to_pylist()
             near = []
             for packed in batch.column("shingles").to_pylist():
-                shingles = np.frombuffer(packed, np.uint64)
+                shingles = unpack_set(packed)
                 # Linked texts share this many, so they share one of the lowest of the others.
                 shared = -(-SIMILAR * len(shingles) // 100)
                 near.append(shingles[:len(shingles) - shared + 1])
@@ -158,26 +171,21 @@ def _regions(sets: DataFrame) -> DataFrame:
 
     near = saved(sets.select("doc_id", "shingles").mapInArrow(pivots, "doc_id long, pivot long"),
                  "shingle-pivots")
-    # Regions that hold the same texts would only repeat each other's work.
-    regions = (near.groupBy("pivot")
-               .agg(F.count("*").alias("texts"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who"))
-               .where("texts > 1").groupBy("texts", "who").agg(F.min("pivot").alias("pivot")))
-    blocks = F.ceil(F.col("texts") / BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    return (near.join(saved(regions.select("pivot", blocks.alias("blocks")), "regions"), "pivot")
-            .withColumn("block", block)
-            .select("doc_id", "pivot", "block", F.explode(others).alias("other"))
-            .select("doc_id", "pivot", F.least("block", "other").alias("a"),
-                    F.greatest("block", "other").alias("b")))
-
-
-def linked(sets: list[np.ndarray]) -> np.ndarray:
-    """For each set, a set it is connected with by links between these sets: the first such one."""
+    # Regions with the same smallest text overlap so much that they count as one.
+    first = saved(near.groupBy("pivot").agg(F.min("doc_id").alias("region"), F.count("*").alias("texts"))
+                  .where("texts > 1").select("pivot", "region"), "shingle-regions")
+    return saved(near.join(first, "pivot").select("region", "doc_id").distinct(), "regions")
+
+
+def linked(sets: list[np.ndarray], known: np.ndarray) -> np.ndarray:
+    """Number the sets so that those connected by links between them share a number.
+
+    Sets that share a number in ``known`` are connected already.
+    """
     sizes = np.array([len(s) for s in sets])
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.append(0, np.cumsum(sizes))
-    component = np.arange(len(sets))
+    component = np.unique(known, return_inverse=True)[1]
     distances: list[np.ndarray] = []
     limit = 1 - SIMILAR / 100
     marked = np.zeros(codes.max() + 1, bool)
@@ -190,10 +198,11 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
             continue
         own = codes[starts[i]:starts[i + 1]]
         marked[own] = True
-        if len(distances) < PIVOTS_KEPT:
+        if len(distances) < PIVOTS_KEPT or 4 * np.count_nonzero(window) > len(sets):
             others = np.arange(len(sets))
             shared = np.add.reduceat(marked[codes], starts[:-1], dtype=np.int64)
-            distances.append(1 - shared / (sizes + sizes[i] - shared))
+            if len(distances) < PIVOTS_KEPT:
+                distances.append(1 - shared / (sizes + sizes[i] - shared))
         else:
             others = np.flatnonzero(window)
             shared = np.array([np.count_nonzero(marked[codes[starts[j]:starts[j + 1]]]) for j in others])
@@ -204,17 +213,77 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
     return component
 
 
-def _links(regions: DataFrame, sets: DataFrame) -> DataFrame:
-    """Compare the texts of each region, or pair of blocks, and link each with one other."""
+def _compare(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Compare the texts of each (``region``, ``a``, ``b``) and link each to the smallest it connects with."""
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
         docs = table.column("doc_id").to_numpy()
-        found = linked([np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()])
-        other = found != np.arange(len(docs))
-        return pa.table([pa.array(docs[other]), pa.array(docs[found[other]])], names=["src", "dst"])
+        found = linked([unpack_set(s) for s in table.column("shingles").to_pylist()],
+                       table.column("known").to_numpy())
+        _, first, of = np.unique(found, return_index=True, return_inverse=True)
+        other = docs[first][of]
+        return pa.table([pa.array(docs[docs != other]), pa.array(other[docs != other])], names=["src", "dst"])
+
+    return saved(groups.join(sets, "doc_id").groupBy("region", "a", "b")
+                 .applyInArrow(compare, "src long, dst long").distinct(), "text-links")
+
+
+def _components(regions: DataFrame, sets: DataFrame) -> DataFrame:
+    """Compare the texts of each region and close the links into components.
+
+    A large region is first compared block by block, each together with the
+    region's smallest text. Usually that connects it; pairs of blocks are only
+    compared where a region is still in several parts.
+    """
+    sizes = regions.groupBy("region").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = saved(regions.join(saved(sizes, "region-sizes"), "region")
+                  .withColumn("a", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")), "blocks")
+    everywhere = F.when(F.col("doc_id") == F.col("region"), F.sequence(F.lit(0), F.col("blocks") - 1))
+    blocks = dealt.select("region", "doc_id", F.col("doc_id").alias("known"),
+                          F.explode(F.coalesce(everywhere, F.array("a"))).alias("a"))
+    links = _compare(blocks.withColumn("b", F.col("a")), sets)
+    labels = connected_components(links)
+    large = dealt.where("blocks > 1")
+    if large.isEmpty():
+        return labels
+    parts = saved(large.join(labels, large["doc_id"] == labels["id"], "left")
+                  .withColumn("known", F.coalesce("component", "doc_id")).drop("id", "component"), "region-parts")
+    open_regions = saved(parts.groupBy("region").agg(F.min("known").alias("low"), F.max("known").alias("high"))
+                         .where("low < high").select("region"), "open-regions")
+    if open_regions.isEmpty():
+        return labels
+    pairs = (parts.join(open_regions, "region")
+             .select("region", "doc_id", "known", "a", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select("region", "doc_id", "known", F.least("a", "other").alias("a"), F.greatest("a", "other").alias("b"))
+             .where("a < b"))
+    return connected_components(links.unionByName(_compare(pairs, sets)))
+
+
+def _sets_of(docs: DataFrame, near: DataFrame) -> DataFrame:
+    """The shingle sets of the texts in ``near``.
+
+    A bitmap of hashed ids, whose size is fixed, goes to every task and sorts
+    out most other texts where they lie. The join afterwards sorts out the rest.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bitmap = np.zeros(FILTER_BITS // 8, np.uint8)  # Spark's bitmap functions number places from 1
+    for row in (near.select((place + 1).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("bucket"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).collect()):
+        part = np.frombuffer(row.bits, np.uint8)
+        start = (row.bucket - 1) * len(part)
+        bitmap[start:start + len(part)] = part[:len(bitmap) - start]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("at").to_numpy()
+            batch = batch.filter(pa.array((bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
+            for part in slices(batch, "text"):
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(map(pack_set, _sets(part.column("text"))), pa.binary())],
+                    names=["doc_id", "shingles"])
 
-    return (regions.join(sets, "doc_id").groupBy("pivot", "a", "b")
-            .applyInArrow(compare, "src long, dst long").distinct())
+    return (docs.select("doc_id", "text", place.alias("at")).mapInArrow(run, "doc_id long, shingles binary")
+            .join(near, "doc_id", "left_semi"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -237,11 +306,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     near = saved(classes.join(alone, classes["first"] == alone["doc_id"], "left")
                  .where(100 * F.coalesce("alone", F.lit(0)) <= (100 - SIMILAR) * F.col("n_shingles"))
                  .select(F.col("first").alias("doc_id")), "near-texts")
-    sets = saved(map_texts(docs.join(near, "doc_id", "left_semi"), "shingles binary",
-                           lambda texts: [pa.array(_pack(_sets(texts)), pa.binary())], ["doc_id"])
-                 .dropDuplicates(["doc_id"]), "shingle-sets")
+    sets = saved(_sets_of(docs, near), "shingle-sets")
 
-    labels = connected_components(_links(_regions(sets), sets))
+    labels = _components(_regions(sets), sets)
     named = (classes.join(labels, classes["first"] == labels["id"], "left")
              .where("copies > 1 or component is not null")
              .select(*same_set, F.coalesce("component", "first").alias("component_id")))
