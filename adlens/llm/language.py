@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from string import punctuation
 from typing import NamedTuple
 
 import ahocorasick
@@ -136,8 +137,8 @@ def _expected_counts(lattice: Lattice, probability: np.ndarray, counts: np.ndarr
 
 
 def units_of(word: str) -> list[str]:
-    """The lower-cased word with its start marked, cut into runs that are not too long."""
-    marked = WORD_START + word.lower()
+    """The lower-cased word with its start marked and marks around it left out, in runs that are not too long."""
+    marked = WORD_START + word.lower().strip(punctuation)
     return [marked[i:i + LONGEST] for i in range(0, len(marked), LONGEST)]
 
 
@@ -152,14 +153,14 @@ class LanguageModel(NamedTuple):
         """The log probability of each word in each language, up to a shared constant."""
         units = [units_of(word) if any(map(str.isalpha, word)) else [] for word in words]
         owner = np.repeat(np.arange(len(words)), list(map(len, units)))
-        flat = [unit for own in units for unit in own]
-        scores = np.zeros((len(self.languages), len(words)))
-        for i in range(0, len(flat), UNITS_AT_ONCE):
-            lattice = self.pieces.lattice(flat[i:i + UNITS_AT_ONCE])
-            found = np.log(forward(lattice, self.probability)[:, lattice.ends])
-            for language, logs in enumerate(found):
-                scores[language] += np.bincount(owner[i:i + UNITS_AT_ONCE], logs, len(words))
-        return scores
+        places: dict[str, int] = {}  # many words have the same units
+        place = [places.setdefault(unit, len(places)) for own in units for unit in own]
+        distinct = list(places)
+        logs = [np.zeros((len(self.languages), 0))]
+        for i in range(0, len(distinct), UNITS_AT_ONCE):
+            lattice = self.pieces.lattice(distinct[i:i + UNITS_AT_ONCE])
+            logs.append(np.log(forward(lattice, self.probability)[:, lattice.ends]))
+        return np.array([np.bincount(owner, of_unit[place], len(words)) for of_unit in np.concatenate(logs, axis=1)])
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """The likeliest language of each text and its posterior probability."""
