@@ -35,7 +35,7 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|</?[a-z][^<>]*>", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"(?<![^\s\"'])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("""a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small
@@ -46,11 +46,25 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}
 SCOPES = set("html body div article main section table ul ol dl td th blockquote select".split())
 
 BOILERPLATE_TAGS = set("""nav footer aside form button select option iframe object dialog menu head
-figcaption input""".split())
+input""".split())
+# Whole class, id or role values. Their words alone say little: "has-sidebar" is
+# the class of a page, "related-work" the id of a heading.
 BOILERPLATE_NAMES = set("""ad ads advert adverts advertisement advertising banner sponsored sponsor promo
-nav navbar navigation menu breadcrumb breadcrumbs footer sidebar complementary contentinfo search
-cookie cookies consent notice notices alert popup modal newsletter subscribe signup login share sharing
-social related recommended comment comments disqus replies reply respond""".split())
+ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper adsbygoogle banner-ad sponsored-content
+nav navbar navigation menu breadcrumb breadcrumbs main-menu main-nav main-navigation nav-bar nav-menu
+navbar-nav page-navigation post-navigation primary-menu primary-nav site-nav site-navigation top-menu
+top-nav sub-menu menubar site-header footer page-footer site-footer footer-links
+footer-widgets sidebar left-sidebar right-sidebar sidebar-widget widget-area complementary contentinfo
+search search-bar search-box search-form searchform
+cookie cookies consent notice notices alert popup modal cookie-bar cookie-banner cookie-consent
+cookie-notice gdpr-banner consent-banner newsletter newsletter-form
+newsletter-signup subscribe subscribe-form signup signup-form login login-form share sharing share-bar
+share-buttons share-links social social-buttons social-icons social-links social-media social-share
+related related-articles related-content related-links related-posts related-stories recommended
+recommended-articles comment comments comment-form comment-list comment-respond comment-section
+comments-area comments-section commentlist disqus disqus-thread replies reply respond""".split())
+# Whatever these are named, they hold the article or belong to it.
+NEVER_BOILERPLATE = set("html body main article h1 h2 h3 h4 h5 h6".split())
 ARTICLES = {"article", "main"}
 # Markup nested deeper than this is read as if it stood at this depth.
 DEEPEST = 60
@@ -67,8 +81,10 @@ class Element(NamedTuple):
 
 
 def _label(tag: str, attributes: str, inside_article: bool) -> str:
-    names = {word for found in NAMES.findall(attributes)
-             for word in re.split(r"[^a-z]+", "".join(found).lower())}
+    if tag in NEVER_BOILERPLATE:
+        return tag
+    names = {name for found in NAMES.findall(attributes)
+             for name in "".join(found).lower().replace("_", "-").split()}
     if tag in BOILERPLATE_TAGS or names & BOILERPLATE_NAMES or tag == "header" and not inside_article:
         return f"{tag}!"
     return tag

@@ -28,6 +28,15 @@ def test_articles(spark):
     assert texts(spark, rows) == {1: "A & B\n\nOne bold word more\n\nTwo é <3\n\nx\n\ny"}
 
 
+def test_names_that_only_contain_a_boilerplate_word(spark):
+    page = ('<body class="single-post has-sidebar"><div class="site-footer">Imprint</div><article class="comment">'
+            '<h2 id="related-work">Related work</h2><p id="search-algorithms">Trees</p><h3 id="search">Search</h3>'
+            '<figure><img src="a.png"><figcaption>A tree</figcaption></figure><div class="x share">Share</div></article>')
+    plain = '<body class="single-post has-sidebar"><p>Text</p><div data-id="ad">More</div>'
+    assert texts(spark, [(1, "http://a.org/1", page, "h"), (2, "http://b.org/1", plain, "h")]) == {
+        1: "Related work\n\nTrees\n\nSearch\n\nA tree", 2: "Text\n\nMore"}
+
+
 def test_template_lines_without_an_article_element(spark):
     rows = [(i, f"http://b.org/{i}", f"<div><div>Call us today</div><div><p>Story {i}</p><p>End {i}</p></div></div>", "h")
             for i in range(5)]
