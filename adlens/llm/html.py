@@ -7,8 +7,8 @@ what only some pages have becomes optional, what recurs becomes repeated, and
 text that differs becomes a slot, while text that never differs is part of the
 template. Tasks infer wrappers of their own pages, which then merge per host.
 
-The wrapper tells where the host's pages keep their article and which lines are
-template. Menus, headers, footers, side columns, notices, adverts, forms and
+A page's main text is all its articles. Where a page marks none, it is the whole
+page without the lines that the wrapper knows as template. Menus, headers, footers, side columns, notices, adverts, forms and
 reader comments are recognised by element, role or class and left out.
 
 A null or broken page gives whatever text it has, at worst ''. Pages without a
@@ -150,7 +150,6 @@ def align(wrapper: dict, element: Element) -> None:
             text = " ".join(group.children)
             slot = members.setdefault(label, {"text": text})
             slot["pages"] = slot.get("pages", 0) + 1
-            slot["size"] = slot.get("size", 0) + len(text)
             if slot["text"] != text:
                 slot["text"] = None
         else:
@@ -159,7 +158,7 @@ def align(wrapper: dict, element: Element) -> None:
 
 def merge(one: dict, other: dict) -> dict:
     """The wrapper of all pages behind two wrappers."""
-    merged = {key: one.get(key, 0) + other.get(key, 0) for key in ("pages", "size")}
+    merged = {"pages": one.get("pages", 0) + other.get("pages", 0)}
     if one.get("repeated") or other.get("repeated"):
         merged["repeated"] = True
     if "text" in one or "text" in other:
@@ -171,29 +170,20 @@ def merge(one: dict, other: dict) -> dict:
     return merged
 
 
-def _varying(wrapper: dict) -> int:
-    own = 0 if wrapper.get("text") else wrapper.get("size", 0)
-    return own + sum(map(_varying, wrapper.get("members", {}).values()))
+def template_rule(wrapper: dict) -> str:
+    """The template lines of the host, as JSON. Inside an article every line counts, even if all pages share it."""
+    template = set()
 
-
-def article_rule(wrapper: dict) -> str:
-    """Where the article is, as a path of labels, and the template lines of the host."""
-    articles, template = [], []
-
-    def walk(node: dict, path: list[str]) -> None:
+    def walk(node: dict) -> None:
         for label, member in node.get("members", {}).items():
             if label == "#text":
                 if member["text"] and member["pages"] >= TEMPLATE_PAGES:
-                    template.append(member["text"])
-            else:
-                if label in ARTICLES:
-                    articles.append((_varying(member), member["pages"], [*path, label]))
-                walk(member, [*path, label])
+                    template.add(member["text"])
+            elif label not in ARTICLES:
+                walk(member)
 
-    walk(wrapper, [])
-    path = max(articles, default=(0, 0, []))[2]
-    # Inside an article every line counts, even if all pages happen to share it.
-    return json.dumps({"path": path, "template": [] if path else sorted(set(template))})
+    walk(wrapper)
+    return json.dumps(sorted(template))
 
 
 def _blocks(element: Element, lines: list[list[str]]) -> None:
@@ -211,26 +201,27 @@ def _blocks(element: Element, lines: list[list[str]]) -> None:
 
 
 @functools.lru_cache(4096)
-def _read_rule(rule: str) -> tuple[list[str], frozenset[str]]:
-    found = json.loads(rule)
-    return found["path"], frozenset(found["template"])
+def _read_rule(rule: str) -> frozenset[str]:
+    return frozenset(json.loads(rule))
+
+
+def _articles(element: Element) -> Iterator[Element]:
+    """The outermost articles in an element."""
+    for child in element.children:
+        if isinstance(child, Element) and not child.label.endswith("!"):
+            yield from [child] if child.tag in ARTICLES else _articles(child)
 
 
 def main_text(html: str | None, rule: str | None) -> str:
-    """The article of a page, its blocks in page order with an empty line between them."""
-    path, template = _read_rule(rule or '{"path": [], "template": []}')
+    """The articles of a page, their blocks in page order with an empty line between them.
+
+    A page that marks no article gives all its text but the template lines of its host.
+    """
     page = parse(html or "")
-    places = [page]
-    for label in path:
-        places = [c for e in places for c in e.children if isinstance(c, Element) and c.label == label]
-    if not places:  # this page has its article elsewhere, or no marked one
-        def articles(element: Element) -> Iterator[Element]:
-            for child in element.children:
-                if isinstance(child, Element) and not child.label.endswith("!"):
-                    yield from [child] if child.tag in ARTICLES else articles(child)
-        places = list(articles(page)) or [page]
+    articles = list(_articles(page))
+    template = frozenset() if articles else _read_rule(rule or "[]")
     lines: list[list[str]] = [[]]
-    for place in places:
+    for place in articles or [page]:
         _blocks(place, lines)
         lines.append([])
     texts = (_line("".join(parts)) for parts in lines)
@@ -272,7 +263,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         return pa.table([table.column("host")[:1], pa.array([merged(table)])], names=["host", "wrapper"])
 
     def merge_host(table: pa.Table) -> pa.Table:
-        return pa.table([table.column("host")[:1], pa.array([article_rule(json.loads(merged(table)))])],
+        return pa.table([table.column("host")[:1], pa.array([template_rule(json.loads(merged(table)))])],
                         names=["host", "rule"])
 
     # A host with very many pages merges in two steps.

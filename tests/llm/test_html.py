@@ -37,6 +37,14 @@ def test_names_that_only_contain_a_boilerplate_word(spark):
         1: "Related work\n\nTrees\n\nSearch\n\nA tree", 2: "Text\n\nMore"}
 
 
+def test_all_articles_of_a_page(spark):
+    usual = "<body><article>Story {}</article>"
+    rows = [(i, f"http://a.org/{i}", usual.format(i), "h") for i in range(4)]
+    rows.append((9, "http://a.org/9", "<body><article>Start</article><p>Between</p><section><article>Rest"
+                 "<article>Inner</article></article></section><aside><article>Teaser</article></aside>", "h"))
+    assert texts(spark, rows)[9] == "Start\n\nRest\n\nInner"
+
+
 def test_template_lines_without_an_article_element(spark):
     rows = [(i, f"http://b.org/{i}", f"<div><div>Call us today</div><div><p>Story {i}</p><p>End {i}</p></div></div>", "h")
             for i in range(5)]
