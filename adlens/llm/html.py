@@ -20,6 +20,7 @@ from __future__ import annotations
 import functools
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -80,6 +81,10 @@ class Element(NamedTuple):
     children: list
 
 
+# An empty block, which ends a line.
+BREAK = Element("div", "div", [])
+
+
 def _label(tag: str, attributes: str, inside_article: bool) -> str:
     if tag in NEVER_BOILERPLATE:
         return tag
@@ -94,10 +99,14 @@ def parse(html: str) -> Element:
     """Read a page into elements; tags that are missing or in the wrong order do no harm."""
     root = Element("", "", [])
     stack, at = [root], 0
+    opened: Counter[str] = Counter()
 
     def close(tags: set[str], stop: set[str]) -> None:
+        if not any(opened[tag] for tag in tags):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag in tags:
+                opened.subtract(e.tag for e in stack[depth:])
                 del stack[depth:]
                 return
             if stack[depth].tag in stop:
@@ -111,14 +120,25 @@ def parse(html: str) -> Element:
         if not tag:
             continue
         if token[2]:
+            deep = len(stack) > DEEPEST
             close({tag}, set())
+            if deep and tag not in INLINE:
+                stack[-1].children.append(BREAK)
             continue
         if tag in CLOSES:
             close(CLOSES[tag], SCOPES - CLOSES[tag])
-        element = Element(tag, _label(tag, token[4], any(e.tag in ARTICLES for e in stack)), [])
-        stack[-1].children.append(element)
-        if tag not in VOID and len(stack) < DEEPEST:
+        inside_article = any(opened[article] for article in ARTICLES)
+        element = Element(tag, _label(tag, token[4], inside_article), [])
+        if (len(stack) < DEEPEST or tag in VOID or element.label.endswith("!")
+                or tag in ARTICLES and not inside_article):
+            stack[-1].children.append(element)
+        else:  # what it holds goes to the element around it
+            element = Element(tag, tag, stack[-1].children)
+            if tag not in INLINE:
+                element.children.append(BREAK)
+        if tag not in VOID:
             stack.append(element)
+            opened[tag] += 1
     stack[-1].children.append(html[at:])
     return root
 

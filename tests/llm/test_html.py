@@ -6,7 +6,7 @@ import html as escapes
 import os
 import re
 
-from adlens.llm.html import extract
+from adlens.llm.html import extract, main_text
 from adlens.llm.queries import page_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body>
@@ -37,6 +37,15 @@ def test_names_that_only_contain_a_boilerplate_word(spark):
         1: "Related work\n\nTrees\n\nSearch\n\nA tree", 2: "Text\n\nMore"}
 
 
+def test_text_after_deep_markup():
+    for depth in (10, 56, 60, 300):
+        nest = "<div>" * depth + "deep" + "</div>" * depth
+        thread = "<div>" * depth + '<div class="comments"><div><p>First!</div><div>Second!</div></div>' + "</div>" * depth
+        page = f"<html><body><div><article><p>One</p>{nest}<p>Two</p>{thread}Three</article></div><p>Outside</p>"
+        assert main_text(page, None) == "One\n\ndeep\n\nTwo\n\nThree"
+        assert main_text("<div>" * depth + "<article>In</article>Out", None) == "In"
+
+
 def test_all_articles_of_a_page(spark):
     usual = "<body><article>Story {}</article>"
     rows = [(i, f"http://a.org/{i}", usual.format(i), "h") for i in range(4)]
