@@ -26,6 +26,7 @@ from html import unescape
 from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,7 +70,8 @@ NEVER_BOILERPLATE = set("html body main article h1 h2 h3 h4 h5 h6".split())
 ARTICLES = {"article", "main"}
 # Markup nested deeper than this is read as if it stood at this depth.
 DEEPEST = 60
-# A line is template when at least this many pages of the host have it and none differs.
+# A line is template when at least this many pages of the host with different
+# main texts have it and none differs. Copies of a page count once.
 TEMPLATE_PAGES = 3
 
 
@@ -147,13 +149,17 @@ def _line(text: str) -> str:
     return " ".join(unescape(text).split())
 
 
-def align(wrapper: dict, element: Element) -> None:
+def _some(one: list[int], other: list[int]) -> list[int]:
+    """As many distinct hashes as it takes to call a line template."""
+    return sorted({*one, *other})[:TEMPLATE_PAGES]
+
+
+def align(wrapper: dict, element: Element, text_hash: int) -> None:
     """Fit a page's element into the wrapper's, which changes where they mismatch.
 
-    Every group counts its ``pages``. A member with fewer pages than its parent
-    is optional, one marked ``repeated`` recurs in some page.
+    Slots keep the hashes of some main texts they were ``seen`` with. A member
+    marked ``repeated`` recurs in some page.
     """
-    wrapper["pages"] = wrapper.get("pages", 0) + 1
     members = wrapper.setdefault("members", {})
     groups: dict[str, Element] = {}
     for child in element.children:
@@ -168,21 +174,22 @@ def align(wrapper: dict, element: Element) -> None:
     for label, group in groups.items():
         if label == "#text":
             text = " ".join(group.children)
-            slot = members.setdefault(label, {"text": text})
-            slot["pages"] = slot.get("pages", 0) + 1
+            slot = members.setdefault(label, {"text": text, "seen": []})
+            slot["seen"] = _some(slot["seen"], [text_hash])
             if slot["text"] != text:
                 slot["text"] = None
         else:
-            align(members.setdefault(label, {}), group)
+            align(members.setdefault(label, {}), group, text_hash)
 
 
 def merge(one: dict, other: dict) -> dict:
     """The wrapper of all pages behind two wrappers."""
-    merged = {"pages": one.get("pages", 0) + other.get("pages", 0)}
+    merged = {}
     if one.get("repeated") or other.get("repeated"):
         merged["repeated"] = True
     if "text" in one or "text" in other:
         merged["text"] = one["text"] if one.get("text") == other.get("text") else None
+        merged["seen"] = _some(one["seen"], other["seen"])
     else:
         a, b = one.get("members", {}), other.get("members", {})
         merged["members"] = {label: merge(a[label], b[label]) if label in a and label in b
@@ -197,7 +204,7 @@ def template_rule(wrapper: dict) -> str:
     def walk(node: dict) -> None:
         for label, member in node.get("members", {}).items():
             if label == "#text":
-                if member["text"] and member["pages"] >= TEMPLATE_PAGES:
+                if member["text"] and len(member["seen"]) == TEMPLATE_PAGES:
                     template.add(member["text"])
             elif label not in ARTICLES:
                 walk(member)
@@ -232,20 +239,22 @@ def _articles(element: Element) -> Iterator[Element]:
             yield from [child] if child.tag in ARTICLES else _articles(child)
 
 
-def main_text(html: str | None, rule: str | None) -> str:
-    """The articles of a page, their blocks in page order with an empty line between them.
-
-    A page that marks no article gives all its text but the template lines of its host.
-    """
-    page = parse(html or "")
+def _text(page: Element, template: frozenset[str]) -> str:
     articles = list(_articles(page))
-    template = frozenset() if articles else _read_rule(rule or "[]")
     lines: list[list[str]] = [[]]
     for place in articles or [page]:
         _blocks(place, lines)
         lines.append([])
     texts = (_line("".join(parts)) for parts in lines)
-    return "\n\n".join(text for text in texts if text and text not in template)
+    return "\n\n".join(text for text in texts if text and (articles or text not in template))
+
+
+def main_text(html: str | None, rule: str | None) -> str:
+    """The articles of a page, their blocks in page order with an empty line between them.
+
+    A page that marks no article gives all its text but the template lines of its host.
+    """
+    return _text(parse(html or ""), _read_rule(rule or "[]"))
 
 
 def host_of(url: Column) -> Column:
@@ -271,7 +280,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "html"):
                 for host, html in zip(*(part.column(c).to_pylist() for c in ("host", "html")), strict=True):
-                    align(wrappers.setdefault(host, {}), parse(html or ""))
+                    page = parse(html or "")
+                    text_hash = xxhash.xxh3_64_intdigest(_text(page, frozenset()).encode("utf-8", "replace"))
+                    align(wrappers.setdefault(host, {}), page, text_hash)
                 if len(wrappers) > most_hosts:
                     yield found()
         yield found()

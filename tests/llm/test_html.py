@@ -60,6 +60,17 @@ def test_template_lines_without_an_article_element(spark):
     assert texts(spark, rows)[3] == "Story 3\n\nEnd 3"
 
 
+def test_copies_are_no_template(spark):
+    page = "<body><h1>Title</h1><div><p>Only paragraph</p></div><div class='ad'>{}</div>"
+    rows = [(i, f"http://a.org/{i}", page.format(i), "h") for i in range(5)]
+    # A large host where only the copies have text at some place.
+    rows += [(10 + i, f"http://b.org/{i}", f"<body><p>Story {i}</p>", "h") for i in range(9)]
+    rows += [(20 + i, f"http://b.org/copy{i}", "<body><p>Story</p><table><tr><td>Cell</table>", "h") for i in range(4)]
+    found = texts(spark, rows)
+    assert {found[i] for i in range(5)} == {"Title\n\nOnly paragraph"}
+    assert {found[20 + i] for i in range(4)} == {"Story\n\nCell"}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, None), (2, "", "", ""), (3, "x", "plain", "h"), (3, "x", "plain", "h"),
             (4, "http://c.org", "<div>" * 5000 + "deep" + "</div>" * 5000, "h"), (5, "http://c.org", "<article><p>cut &am", "h"),
