@@ -1,11 +1,11 @@
 """Main text of web pages, found with a wrapper inferred from each host's pages.
 
-A wrapper is a union-free regular expression over tags: every element holds a
-group of optional members, repeated where a member occurs more than once, with
-slots for text. It is inferred by aligning the host's pages one after another;
-what only some pages have becomes optional, what recurs becomes repeated, and
-text that differs becomes a slot, while text that never differs is part of the
-template. Tasks infer wrappers of their own pages, which then merge per host.
+A wrapper is a union-free regular expression over the lines of a page, each with
+the tags around it. It is inferred by aligning the host's pages in order, one
+after another: what only some pages have becomes optional, neighbours that recur
+in varying number become a repeated group, and text that differs becomes a slot,
+while text that never differs is part of the template. Tasks infer wrappers of
+their own pages, which then merge per host.
 
 A page's main text is all its articles. Where a page marks none, it is the whole
 page without the lines that the wrapper knows as template. Menus, headers, footers, side columns, notices, adverts, forms and
@@ -17,11 +17,12 @@ host share one wrapper. Repeated rows are kept.
 
 from __future__ import annotations
 
+import bisect
 import functools
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -149,87 +150,52 @@ def _line(text: str) -> str:
     return " ".join(unescape(text).split())
 
 
-def _some(one: list[int], other: list[int]) -> list[int]:
-    """As many distinct hashes as it takes to call a line template."""
-    return sorted({*one, *other})[:TEMPLATE_PAGES]
+class Slot(NamedTuple):
+    """A place for a line among a host's pages.
 
-
-def align(wrapper: dict, element: Element, text_hash: int) -> None:
-    """Fit a page's element into the wrapper's, which changes where they mismatch.
-
-    Slots keep the hashes of some main texts they were ``seen`` with. A member
-    marked ``repeated`` recurs in some page.
+    ``path`` hashes the tags around it. ``line`` hashes these and the text, and
+    is None once pages differ. ``seen`` has hashes of main texts it came with, as
+    many as it takes to call the line template.
     """
-    members = wrapper.setdefault("members", {})
-    groups: dict[str, Element] = {}
-    for child in element.children:
-        if isinstance(child, str):
-            if text := _line(child):
-                groups.setdefault("#text", Element("", "", [])).children.append(text)
-        elif not child.label.endswith("!"):
-            known = groups.setdefault(child.label, Element(child.tag, child.label, []))
-            if known.children:
-                members.setdefault(child.label, {})["repeated"] = True
-            known.children.extend(child.children)
-    for label, group in groups.items():
-        if label == "#text":
-            text = " ".join(group.children)
-            slot = members.setdefault(label, {"text": text, "seen": []})
-            slot["seen"] = _some(slot["seen"], [text_hash])
-            if slot["text"] != text:
-                slot["text"] = None
-        else:
-            align(members.setdefault(label, {}), group, text_hash)
-
-
-def merge(one: dict, other: dict) -> dict:
-    """The wrapper of all pages behind two wrappers."""
-    merged = {}
-    if one.get("repeated") or other.get("repeated"):
-        merged["repeated"] = True
-    if "text" in one or "text" in other:
-        merged["text"] = one["text"] if one.get("text") == other.get("text") else None
-        merged["seen"] = _some(one["seen"], other["seen"])
-    else:
-        a, b = one.get("members", {}), other.get("members", {})
-        merged["members"] = {label: merge(a[label], b[label]) if label in a and label in b
-                             else a.get(label) or b[label] for label in dict.fromkeys([*a, *b])}
-    return merged
 
+    path: int
+    line: int | None
+    seen: list[int]
 
-def template_rule(wrapper: dict) -> str:
-    """The template lines of the host, as JSON. Inside an article every line counts, even if all pages share it."""
-    template = set()
 
-    def walk(node: dict) -> None:
-        for label, member in node.get("members", {}).items():
-            if label == "#text":
-                if member["text"] and len(member["seen"]) == TEMPLATE_PAGES:
-                    template.add(member["text"])
-            elif label not in ARTICLES:
-                walk(member)
+def _hash(text: str, seed: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace"), seed)
 
-    walk(wrapper)
-    return json.dumps(sorted(template))
 
+def _lines(element: Element, leave_out: Collection[str] = ()) -> Iterator[tuple[int, str]]:
+    """The lines of an element in page order, each with the hash of its path; some tags can be left out."""
+    parts: list[str] = []
 
-def _blocks(element: Element, lines: list[list[str]]) -> None:
-    for child in element.children:
-        if isinstance(child, str):
-            lines[-1].append(child)
-        elif child.tag == "br":
-            lines[-1].append(" ")
-        elif not child.label.endswith("!"):
-            if child.tag not in INLINE:
-                lines.append([])
-            _blocks(child, lines)
-            if child.tag not in INLINE:
-                lines.append([])
+    def read(element: Element, path: int) -> Iterator[tuple[int, str]]:
+        for child in element.children:
+            if isinstance(child, str):
+                parts.append(child)
+            elif child.tag == "br":
+                parts.append(" ")
+            elif child.label.endswith("!"):
+                continue
+            elif child.tag in INLINE:
+                yield from read(child, path)
+            else:
+                yield from end(path)
+                if child.tag not in leave_out:
+                    inner = _hash(child.tag, path)
+                    yield from read(child, inner)
+                    yield from end(inner)
 
+    def end(path: int) -> Iterator[tuple[int, str]]:
+        text = _line("".join(parts))
+        parts.clear()
+        if text:
+            yield path, text
 
-@functools.lru_cache(4096)
-def _read_rule(rule: str) -> frozenset[str]:
-    return frozenset(json.loads(rule))
+    yield from read(element, 0)
+    yield from end(0)
 
 
 def _articles(element: Element) -> Iterator[Element]:
@@ -239,22 +205,101 @@ def _articles(element: Element) -> Iterator[Element]:
             yield from [child] if child.tag in ARTICLES else _articles(child)
 
 
-def _text(page: Element, template: frozenset[str]) -> str:
-    articles = list(_articles(page))
-    lines: list[list[str]] = [[]]
-    for place in articles or [page]:
-        _blocks(place, lines)
-        lines.append([])
-    texts = (_line("".join(parts)) for parts in lines)
-    return "\n\n".join(text for text in texts if text and (articles or text not in template))
+def wrapper_of(page: Element) -> list[Slot]:
+    """The wrapper of a single page: a slot for each line outside its articles."""
+    seen = [_hash("\n".join(text for place in list(_articles(page)) or [page] for _, text in _lines(place)))]
+    return [Slot(path, _hash(text, path), seen) for path, text in _lines(page, ARTICLES)]
+
+
+def _same_lines(one: list[Slot], other: list[Slot]) -> list[tuple[int, int]]:
+    """Places of equal lines, in order in both wrappers: a longest such sequence."""
+    def numbered(slots: list[Slot]) -> dict[tuple[int, int], int]:
+        often: Counter[int] = Counter()
+        found = {}
+        for i, slot in enumerate(slots):
+            if slot.line is not None:
+                found[slot.line, often[slot.line]] = i
+                often[slot.line] += 1
+        return found
+
+    places = numbered(other)
+    ends: list[int] = []  # the lowest place in ``other`` where a sequence of each length ends
+    chains: list[tuple] = []
+    for key, i in numbered(one).items():
+        if (j := places.get(key)) is not None:
+            size = bisect.bisect_left(ends, j)
+            chain = (i, j, chains[size - 1] if size else None)
+            ends[size:size + 1], chains[size:size + 1] = [j], [chain]
+    found, chain = [], chains[-1] if chains else None
+    while chain:
+        found.append(chain[:2])
+        chain = chain[2]
+    return found[::-1]
+
+
+def _join(one: Slot, other: Slot) -> Slot:
+    if one.line is None or one.line != other.line:
+        return Slot(one.path, None, [])
+    return Slot(one.path, one.line, sorted({*one.seen, *other.seen})[:TEMPLATE_PAGES])
+
+
+def _fit(one: list[Slot], other: list[Slot]) -> list[Slot]:
+    """Join slots between two equal lines by their paths, in order.
+
+    Slots without a partner are optional. Where a path has more slots in
+    ``other``, those left over repeat its last one.
+    """
+    places: dict[int, list[int]] = {}
+    # Slots whose text differs anyway come first, so that an optional line keeps its own.
+    for i in sorted(range(len(one)), key=lambda i: one[i].line is not None):
+        places.setdefault(one[i].path, []).append(i)
+    joined, used, at = list(one), Counter(), 0
+    added: dict[int, list[Slot]] = {}
+    for slot in other:
+        if known := places.get(slot.path):
+            i = known[min(used[slot.path], len(known) - 1)]
+            used[slot.path] += 1
+            joined[i] = _join(joined[i], slot)
+            at = i + 1
+        else:
+            added.setdefault(at, []).append(slot)
+    return [slot for i in range(len(one) + 1) for slot in [*added.get(i, []), *joined[i:i + 1]]]
+
+
+def merge(one: list[Slot], other: list[Slot]) -> list[Slot]:
+    """The wrapper of all pages behind two wrappers."""
+    merged: list[Slot] = []
+    i = j = 0
+    for a, b in [*_same_lines(one, other), (len(one), len(other))]:
+        for slot in [*_fit(one[i:a], other[j:b]), *map(_join, one[a:a + 1], other[b:b + 1])]:
+            # Neighbours at one path whose texts differ are a repeated group.
+            if not (merged and slot.line is None and merged[-1] == slot):
+                merged.append(slot)
+        i, j = a + 1, b + 1
+    return merged
+
+
+def template_rule(wrapper: list[Slot]) -> str:
+    """The template lines of the host, as JSON."""
+    return json.dumps(sorted({slot.line for slot in wrapper
+                              if slot.line is not None and len(slot.seen) == TEMPLATE_PAGES}))
+
+
+@functools.lru_cache(4096)
+def _read_rule(rule: str) -> frozenset[int]:
+    return frozenset(json.loads(rule))
 
 
 def main_text(html: str | None, rule: str | None) -> str:
-    """The articles of a page, their blocks in page order with an empty line between them.
+    """The articles of a page, their lines in page order with an empty line between them.
 
     A page that marks no article gives all its text but the template lines of its host.
     """
-    return _text(parse(html or ""), _read_rule(rule or "[]"))
+    page = parse(html or "")
+    if articles := list(_articles(page)):
+        return "\n\n".join(text for article in articles for _, text in _lines(article))
+    template = _read_rule(rule or "[]")
+    return "\n\n".join(text for path, text in _lines(page) if not template or _hash(text, path) not in template)
 
 
 def host_of(url: Column) -> Column:
@@ -265,10 +310,10 @@ def host_of(url: Column) -> Column:
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row per ``host`` with the ``rule`` that its wrapper gives for its pages."""
-    most_hosts = 2000  # wrappers that a task holds before it passes them on
+    most_slots = 200_000  # that a task holds before it passes its wrappers on
 
     def align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wrappers: dict[str, dict] = {}
+        wrappers: dict[str, list[Slot]] = {}
 
         def found() -> pa.RecordBatch:
             rows = pa.RecordBatch.from_arrays(
@@ -280,22 +325,22 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "html"):
                 for host, html in zip(*(part.column(c).to_pylist() for c in ("host", "html")), strict=True):
-                    page = parse(html or "")
-                    text_hash = xxhash.xxh3_64_intdigest(_text(page, frozenset()).encode("utf-8", "replace"))
-                    align(wrappers.setdefault(host, {}), page, text_hash)
-                if len(wrappers) > most_hosts:
+                    wrapper = wrapper_of(parse(html or ""))
+                    wrappers[host] = merge(wrappers[host], wrapper) if host in wrappers else wrapper
+                if sum(map(len, wrappers.values())) > most_slots:
                     yield found()
         yield found()
 
-    def merged(table: pa.Table) -> str:
-        return json.dumps(functools.reduce(merge, map(json.loads, table.column("wrapper").to_pylist())))
+    def merged(table: pa.Table) -> list[Slot]:
+        # Sorted, as the order in which tasks deliver would change the result.
+        found = sorted(table.column("wrapper").to_pylist())
+        return functools.reduce(merge, ([Slot(*slot) for slot in json.loads(wrapper)] for wrapper in found))
 
     def merge_part(table: pa.Table) -> pa.Table:
-        return pa.table([table.column("host")[:1], pa.array([merged(table)])], names=["host", "wrapper"])
+        return pa.table([table.column("host")[:1], pa.array([json.dumps(merged(table))])], names=["host", "wrapper"])
 
     def merge_host(table: pa.Table) -> pa.Table:
-        return pa.table([table.column("host")[:1], pa.array([template_rule(json.loads(merged(table)))])],
-                        names=["host", "rule"])
+        return pa.table([table.column("host")[:1], pa.array([template_rule(merged(table))])], names=["host", "rule"])
 
     # A host with very many pages merges in two steps.
     return (pages.select(host_of(F.col("url")).alias("host"), "html")

@@ -6,7 +6,7 @@ import html as escapes
 import os
 import re
 
-from adlens.llm.html import extract, main_text
+from adlens.llm.html import extract, main_text, merge, parse, wrapper_of
 from adlens.llm.queries import page_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body>
@@ -60,6 +60,23 @@ def test_template_lines_without_an_article_element(spark):
     assert texts(spark, rows)[3] == "Story 3\n\nEnd 3"
 
 
+def test_template_lines_side_by_side(spark):
+    rows = [(i, f"http://b.org/{i}", "<body><div>Call us</div><div>Open 9 to 5</div>"
+             + "".join(f"<div>Story {i}.{k}</div>" for k in range(1 + i % 3)) + "<div>Write <b>to</b> us</div>", "h")
+            for i in range(12)]
+    assert texts(spark, rows) == {i: "\n\n".join(f"Story {i}.{k}" for k in range(1 + i % 3)) for i in range(12)}
+
+
+def test_alignment_keeps_order_and_folds_repetitions():
+    def wrapper(*lines: str) -> list:
+        return wrapper_of(parse("".join(f"<p>{line}</p>" for line in lines)))
+
+    both = merge(wrapper("Top", "a", "b", "c", "End"), wrapper("Top", "d", "End"))
+    both = merge(both, wrapper("Top", "e", "f", "g", "h", "End"))
+    assert [slot.line is None for slot in both] == [False, True, False]
+    assert [len(slot.seen) for slot in both] == [3, 0, 3]
+
+
 def test_copies_are_no_template(spark):
     page = "<body><h1>Title</h1><div><p>Only paragraph</p></div><div class='ad'>{}</div>"
     rows = [(i, f"http://a.org/{i}", page.format(i), "h") for i in range(5)]
