@@ -14,7 +14,6 @@ labelled documents to learn from, every text is ``und``. Repeated rows are kept.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
 from string import punctuation
 from typing import NamedTuple
 
@@ -37,12 +36,15 @@ ROUNDS = 4
 
 WORD_START = "▁"
 UNKNOWN = "\x01"
-# Longer words are scored in runs of this length.
-LONGEST = 48
 # Every character of a word multiplies its probability by this much in all
-# languages alike, which keeps long words above the smallest double.
+# languages alike, which keeps those of words up to SHORT above the smallest
+# double. Longer ones are summed as logarithms.
 SCALE = 100.0
-UNITS_AT_ONCE = 20_000
+SHORT = 24
+# Memory bounds the work at once. A word beyond LONGEST characters, such as
+# encoded data, is scored in runs of that length, and no piece spans two of them.
+LONGEST = 20_000
+CHARACTERS_AT_ONCE = 200_000
 
 
 class Lattice(NamedTuple):
@@ -108,34 +110,46 @@ def read_pieces(path: str) -> Pieces:
                    if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))])
 
 
-def forward(lattice: Lattice, probability: np.ndarray) -> np.ndarray:
-    """Per language and place, the summed probability of all ways to get there."""
-    reached = np.zeros((len(probability), lattice.places))
-    reached[:, lattice.begins] = 1
+def forward(lattice: Lattice, probability: np.ndarray, logs: bool = False) -> np.ndarray:
+    """Per language and place, the summed probability of all ways to get there; with ``logs``, all are logarithms."""
+    times, plus, never, always = ((np.add, np.logaddexp, -np.inf, 0.0) if logs
+                                  else (np.multiply, np.add, 0.0, 1.0))
+    reached = np.full((len(probability), lattice.places), never)
+    reached[:, lattice.begins] = always
     for level in lattice.levels:
         target = lattice.target[level]
         first = np.flatnonzero(np.diff(target, prepend=-1))
-        ways = reached[:, lattice.source[level]] * probability[:, lattice.piece[level]]
-        reached[:, target[first]] = np.add.reduceat(ways, first, axis=1)
+        ways = times(reached[:, lattice.source[level]], probability[:, lattice.piece[level]])
+        reached[:, target[first]] = plus.reduceat(ways, first, axis=1)
     return reached
 
 
-def _expected_counts(lattice: Lattice, probability: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _expected_counts(lattice: Lattice, logs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How often each language is expected to use each piece in words seen ``counts`` times."""
-    reached = forward(lattice, probability)
-    ahead = np.zeros_like(reached)
-    ahead[:, lattice.ends] = counts / reached[:, lattice.ends]
-    expected = np.zeros_like(probability)
+    reached = forward(lattice, logs, logs=True)
+    passed = np.zeros_like(reached)  # how often a place is expected to be a cut
+    passed[:, lattice.ends] = counts
+    expected = np.zeros_like(logs)
     for level in reversed(lattice.levels):
-        source, piece = lattice.source[level], lattice.piece[level]
-        onward = ahead[:, lattice.target[level]] * probability[:, piece]
-        for language, ways in enumerate(onward):
-            ahead[language] += np.bincount(source, ways, lattice.places)
-            expected[language] += np.bincount(piece, ways * reached[language, source],
-                                              probability.shape[1])
+        source, target, piece = lattice.source[level], lattice.target[level], lattice.piece[level]
+        share = np.exp(reached[:, source] + logs[:, piece] - reached[:, target])
+        for language, uses in enumerate(passed[:, target] * share):
+            low = source.min()
+            more = np.bincount(source - low, uses)
+            passed[language, low:low + len(more)] += more
+            expected[language] += np.bincount(piece, uses, logs.shape[1])
     return expected
 
 
+def _batches(units: list[str]) -> list[np.ndarray]:
+    """Places of units to work on at once, by length; short and long ones are apart."""
+    sizes = np.fromiter(map(len, units), np.int64, len(units))
+    order = np.argsort(sizes, kind="stable")
+    sizes = sizes[order]
+    group = 2 * (np.cumsum(sizes) // CHARACTERS_AT_ONCE) + (sizes > SHORT)
+    return np.split(order, np.flatnonzero(np.diff(group)) + 1) if units else []
+
+
 def units_of(word: str) -> list[str]:
     """The lower-cased word with its start marked and marks around it left out, in runs that are not too long."""
     marked = WORD_START + word.lower().strip(punctuation)
@@ -156,11 +170,14 @@ class LanguageModel(NamedTuple):
         places: dict[str, int] = {}  # many words have the same units
         place = [places.setdefault(unit, len(places)) for own in units for unit in own]
         distinct = list(places)
-        logs = [np.zeros((len(self.languages), 0))]
-        for i in range(0, len(distinct), UNITS_AT_ONCE):
-            lattice = self.pieces.lattice(distinct[i:i + UNITS_AT_ONCE])
-            logs.append(np.log(forward(lattice, self.probability)[:, lattice.ends]))
-        return np.array([np.bincount(owner, of_unit[place], len(words)) for of_unit in np.concatenate(logs, axis=1)])
+        logs = np.zeros((len(self.languages), len(distinct)))
+        for batch in _batches(distinct):
+            lattice = self.pieces.lattice([distinct[i] for i in batch])
+            if len(distinct[batch[-1]]) > SHORT:
+                logs[:, batch] = forward(lattice, np.log(self.probability), logs=True)[:, lattice.ends]
+            else:
+                logs[:, batch] = np.log(forward(lattice, self.probability)[:, lattice.ends])
+        return np.array([np.bincount(owner, of_unit[place], len(words)) for of_unit in logs])
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """The likeliest language of each text and its posterior probability."""
@@ -170,10 +187,10 @@ class LanguageModel(NamedTuple):
         words = split_words(texts)
         values = words.values.to_pylist()
         letters = np.fromiter((any(map(str.isalpha, w)) for w in values), np.int64, len(values))
-        totals = [np.append(0, np.cumsum(of_word[words.codes]))[words.starts]
-                  for of_word in [letters, *self.word_scores(values)]]
-        known = np.diff(totals[0]) > 0
-        logs = np.diff(np.array(totals[1:]), axis=1)
+        text_of = np.repeat(np.arange(len(texts)), np.diff(words.starts))
+        known, *logs = (np.bincount(text_of, of_word[words.codes], len(texts))
+                        for of_word in [letters, *self.word_scores(values)])
+        known, logs = known > 0, np.array(logs)
         share = np.exp(logs - logs.max(axis=0))
         names = np.array([*self.languages, UNDETERMINED], object)
         return (pa.array(names[np.where(known, logs.argmax(axis=0), -1)], pa.string()),
@@ -208,21 +225,16 @@ def fit(labelled: DataFrame, pieces: Pieces) -> LanguageModel:
 
 
 def _fit_pieces(units: dict[str, np.ndarray], pieces: Pieces, languages: int) -> np.ndarray:
-    def batches() -> Iterator[tuple[Lattice, np.ndarray]]:
-        names = list(units)
-        for i in range(0, len(names), UNITS_AT_ONCE):
-            part = names[i:i + UNITS_AT_ONCE]
-            yield pieces.lattice(part), np.array([units[unit] for unit in part]).T
-
-    scale = SCALE ** pieces.sizes
+    names = list(units)
+    lattices = [(pieces.lattice([names[i] for i in batch]), np.array([units[names[i]] for i in batch]).T)
+                for batch in _batches(names)]
     probability = np.full((languages, len(pieces.pieces)), 1 / len(pieces.pieces))
-    lattices = list(batches())
     for _ in range(ROUNDS):
         # A little of every piece stays possible in every language.
-        counts = 0.01 + sum(_expected_counts(lattice, probability * scale, seen)
-                            for lattice, seen in lattices)
+        counts = 0.01 + sum((_expected_counts(lattice, np.log(probability), seen) for lattice, seen in lattices),
+                            np.zeros_like(probability))
         probability = counts / counts.sum(axis=1, keepdims=True)
-    return probability * scale
+    return probability * SCALE ** pieces.sizes
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:

@@ -6,9 +6,10 @@ import itertools
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from adlens.llm.language import Pieces, fit, forward, identify, read_pieces
+from adlens.llm.language import LanguageModel, Pieces, fit, forward, identify, read_pieces
 from adlens.llm.queries import document_language, piece_vocabulary_path
 
 
@@ -28,6 +29,23 @@ def test_forward_sums_all_segmentations():
         assert found[:, u] == pytest.approx(total)
 
 
+def test_long_words_of_unseen_characters():
+    pieces = Pieces(["\u2581", "a", "b", "ab"])
+    # As after a large sample, in which the first language has no b and the second no a.
+    model = LanguageModel(["x", "y"], pieces, np.array([[1e-9, 1, 50, 1e-9, 1e-9], [1e-9, 1, 1e-9, 50, 1e-9]]))
+    texts = ["b" * 500, "a a", "b b", "é" * 30_000 + " a", "", "b" * 47 + "a" * 60]
+    languages, scores = model.predict(pa.array(texts))
+    assert languages.to_pylist() == ["y", "x", "y", "x", "und", "x"]
+    assert np.isfinite(scores.to_numpy()).all()
+
+
+def test_words_are_scored_whole():
+    pieces = Pieces(["\u2581", "a", "b", "ab"])
+    model = LanguageModel(["x"], pieces, np.array([[1e-3, 1, 0.5, 0.5, 0.25]]))
+    # Each ab has two segmentations of probability 1/4, wherever it stands in the word.
+    assert model.word_scores(["ab" * 100])[0] == pytest.approx(100 * np.log(0.5))
+
+
 def test_held_out_accuracy(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "lang")
     found = document_language(spark, sf001).join(docs, "doc_id").where("held_out").toPandas()
