@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Adaptive execution sizes shuffle partitions from observed data: start from
 # many partitions and merge them to about the advisory size, so the same job
@@ -82,3 +82,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def table_path(base_dir: str, table: str) -> str:
     """Path of a table stored as ``<base_dir>/<table>.parquet``."""
     return os.path.join(base_dir, f"{table}.parquet")
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back, which cuts its lineage."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
