@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import bpe, html, jaccard, language, mixing, passages, pii, quality, toxicity, vectors
+from adlens.llm import (
+    bpe, clusters, filter_audit, html, jaccard, language, mixing, passages, pii, quality, secret_scan, toxicity, vectors,
+)
 from adlens.session import table_path
 
 
@@ -93,3 +95,20 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page, without menus, adverts and other boilerplate."""
     return html.extract(spark.read.parquet(table_path(sf_dir, "pages")), ["page_id", "url"])
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cluster all embeddings around centroids: each one's cluster and how close it is."""
+    return clusters.cluster(spark.read.parquet(table_path(sf_dir, "embeddings")))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five document filters removes in every order, per language."""
+    return filter_audit.audit(spark.read.parquet(table_path(sf_dir, "documents")),
+                              spark.read.parquet(table_path(sf_dir, "labels")))
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Credentials in every document: counts, spans and a digest of the basic kinds."""
+    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    return secret_scan.span_report(docs, "doc_id")
