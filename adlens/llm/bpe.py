@@ -26,6 +26,10 @@ from adlens.llm.texts import map_texts, split_words
 
 # How the vocabulary splits lower-cased text before it merges characters.
 ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+# A tokenizer takes much memory by itself, so its tasks work on small slices of
+# text and remember a limited number of pieces.
+SLICE_BYTES = 2 << 20
+PIECES_KEPT = 1 << 16
 
 
 def read_tokenizer(path: str) -> str:
@@ -42,7 +46,7 @@ class Codec:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.encode_piece = functools.lru_cache(1 << 18)(self._encode_piece)
+        self.encode_piece = functools.lru_cache(PIECES_KEPT)(self._encode_piece)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         pieces = [""] * (max(vocabulary.values()) + 1)
         for piece, token in vocabulary.items():
@@ -96,7 +100,7 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
     """Add ``ids``, the token ids of ``text``, to the other columns of ``docs``."""
     return map_texts(docs, "ids array<int>",
                      lambda texts: [encode_texts(texts, definition).cast(pa.list_(pa.int32()))],
-                     keep=docs.columns)
+                     keep=docs.columns, most=SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
@@ -120,7 +124,7 @@ def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
         return [ids.cast(pa.list_(pa.int32())), decode_ids(ids, definition)]
 
     return map_texts(docs, "ids array<int>, decoded string", compute,
-                     keep=[c for c in docs.columns if c != "text"])
+                     keep=[c for c in docs.columns if c != "text"], most=SLICE_BYTES)
 
 
 def _sha256(data: memoryview, offsets: np.ndarray) -> pa.Array:
@@ -145,4 +149,4 @@ def round_trip_digests(docs: DataFrame, definition: str, keep: list[str]) -> Dat
                 _sha256(memoryview(data or b""), np.frombuffer(ends, np.int32)[:len(decoded) + 1])]
 
     return map_texts(docs, "n_tokens bigint, ids_sha256 string, decoded_sha256 string",
-                     compute, keep)
+                     compute, keep, most=SLICE_BYTES)

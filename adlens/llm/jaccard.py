@@ -3,22 +3,25 @@
 Two texts link when their shingle sets have a similarity of at least
 ``SIMILAR``. The join works in the metric space of Jaccard distances:
 
-1. Texts with equal sets form a class, and one of each class goes on.
-2. A text that shares too few shingles with any other lies beyond the distance
+1. Texts with equal sets form a class, and only classes go on.
+2. A class that shares too few shingles with any other lies beyond the distance
    limit of all of them. A fixed part of the shingle space is enough to prove
-   that for most texts, which drop out.
-3. The first pivots are single shingles. A text belongs to the region of its
-   lowest shingle, and the distance limit sets how far up the order its
-   partners' lowest shared shingle can lie; the text is copied to those regions
-   as well, so that linked texts always meet. Regions with the same smallest
-   text are one, and large ones are compared in blocks.
-4. Inside a region texts become pivots in turn. The triangle inequality on the
+   that for most classes, which drop out.
+3. The first pivots are single shingles, rare ones before common ones. A text
+   belongs to the region of its first shingle in that order, and the distance
+   limit sets how far up the order its partners' first shared shingle can lie and
+   how much their sizes can differ; the text is copied to those regions as well,
+   so that linked texts always meet. Regions with the same smallest text are one.
+4. In each region the part of the shingle space from step 2 is compared, which
+   rules out most texts there. Full sets are fetched only for the rest.
+5. Inside a region texts become pivots in turn. The triangle inequality on the
    distances to earlier pivots rules most other texts out, and so does being
-   connected already. Each text found is reported with one link.
-5. Links and classes are closed into components.
+   connected already. Large regions are compared in blocks. Each text found is
+   reported with one link.
+6. Links and classes are closed into components.
 
-Shingles are compared by hashes. A text without words, or a null text,
-links with nothing, and neither does a row without ``doc_id``.
+Shingles and sets are compared by hashes. A text without words, or a null text,
+links with nothing. Rows that share a ``doc_id`` are texts of their own.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ from pyspark.sql import functions as F
 from adlens.llm.shingles import mix, shingle_sets
 from adlens.llm.texts import map_texts, slices, split_words
 from adlens.operators.graph import connected_components
-from adlens.session import scratch_path
+from adlens.session import saved
 
 SHINGLE_WORDS = 5
 SIMILAR = 80  # per cent
@@ -43,17 +46,13 @@ SEARCHED = 0.28
 # Regions with more texts than this are compared block by block.
 BLOCK = 4096
 PIVOTS_KEPT = 8
+# A shingle in this many texts makes a bad pivot. At most so many of them are told to every task.
+COMMON_TEXTS = 1000
+COMMON_KEPT = 1 << 16
 # Bits of the filter that goes to every task (2 MB).
 FILTER_BITS = 1 << 24
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back, which cuts its lineage."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _sets(texts: pa.Array) -> list[np.ndarray]:
     return shingle_sets(split_words(texts, lower=True), SHINGLE_WORDS)
 
@@ -61,9 +60,23 @@ def _sets(texts: pa.Array) -> list[np.ndarray]:
 def _outlines(texts: pa.Array) -> list[pa.Array]:
     """The size of each set and two sums that together tell sets apart."""
     sets = _sets(texts)
-    sums = [[int(mix(s + salt).sum(dtype=np.uint64).view(np.int64)) if len(s) else None for s in sets]
-            for salt in np.array([1, 2], np.uint64)]
-    return [pa.array(map(len, sets), pa.int64()), *(pa.array(s, pa.int64()) for s in sums)]
+    return [pa.array(map(len, sets), pa.int64()),
+            *(pa.array([set_sum(s, salt) if len(s) else None for s in sets], pa.int64()) for salt in (1, 2))]
+
+
+def set_sum(shingles: np.ndarray, salt: int = 1) -> int:
+    """A hash of a set. The first one names the class of all texts with that set."""
+    return int(mix(shingles + np.uint64(salt)).sum(dtype=np.uint64).view(np.int64))
+
+
+def searched(shingles: np.ndarray) -> np.ndarray:
+    """The part of a sorted set that is searched for shared shingles."""
+    return shingles[:np.searchsorted(shingles, np.uint64(SEARCHED * 2 ** 64))]
+
+
+def short(shingles: np.ndarray) -> np.ndarray:
+    """Half a hash of each shingle: a chance match only keeps a text in the race."""
+    return mix(shingles).astype(np.uint32)
 
 
 def _pack(arrays: list[np.ndarray]) -> list[bytes]:
@@ -96,8 +109,7 @@ def _deal_shingles(docs: DataFrame, buckets: int) -> DataFrame:
             order = np.argsort(place, kind="stable")
             bounds = np.searchsorted(place[order], np.arange(buckets + 1))
             full = np.flatnonzero(np.diff(bounds))
-            shingles, owners = shingles[order].astype(np.uint32), owners[order]
-            # Within a bucket, half a hash will do: a chance match only keeps a text in the race.
+            shingles, owners = shingles[order].astype(np.uint32), owners[order]  # see short()
             return pa.RecordBatch.from_arrays([
                 pa.array(full.astype(np.int32)),
                 pa.array(_pack([shingles[bounds[b]:bounds[b + 1]] for b in full]), pa.binary()),
@@ -107,74 +119,139 @@ def _deal_shingles(docs: DataFrame, buckets: int) -> DataFrame:
         waiting = 0
         for batch in batches:
             for part in slices(batch, "text"):
-                ids = part.column("doc_id").to_pylist()
-                for doc, shingles in zip(ids, _sets(part.column("text")), strict=True):
-                    # Sets are sorted, so the searched part is a prefix.
-                    chosen = shingles[:np.searchsorted(shingles, np.uint64(SEARCHED * 2 ** 64))]
-                    held.append((mix(chosen), np.full(len(chosen), doc)))
+                for shingles in _sets(part.column("text")):
+                    chosen = searched(shingles)
+                    held.append((mix(chosen), np.full(len(chosen), set_sum(shingles))))
                     waiting += len(chosen)
                 if waiting > flush_at:
                     yield dealt()
                     waiting = 0
         yield dealt()
 
-    return docs.select("doc_id", "text").mapInArrow(run, "bucket int, shingles binary, owners binary")
+    return docs.select("text").mapInArrow(run, "bucket int, shingles binary, owners binary")
 
 
-def _lonely_counts(dealt: DataFrame, buckets: int) -> DataFrame:
-    """Per text, how many of its searched shingles no other text has."""
-    def alone(table: pa.Table) -> pa.Table:
+def _counted(dealt: DataFrame, buckets: int) -> tuple[DataFrame, np.ndarray]:
+    """Per class, how many of its searched shingles no other class has; and the common shingles."""
+    def count(table: pa.Table) -> pa.Table:
         shingles = np.frombuffer(b"".join(table.column("shingles").to_pylist()), np.uint32)
         owners = np.frombuffer(b"".join(table.column("owners").to_pylist()), np.int64)
-        order = np.argsort(shingles, kind="stable")
+        order = np.lexsort((owners, shingles))
         shingles, owners = shingles[order], owners[order]
+        fresh = np.append(True, (shingles[1:] != shingles[:-1]) | (owners[1:] != owners[:-1]))[:len(shingles)]
+        shingles, owners = shingles[fresh], owners[fresh]  # the copies of a class count as one
         same = shingles[1:] == shingles[:-1]
-        single = np.append(True, ~same) & np.append(~same, True)
-        docs, counts = np.unique(owners[single], return_counts=True)
-        place = mix(docs.astype(np.uint64)) % np.uint64(buckets)
+        single = (np.append(True, ~same) & np.append(~same, True))[:len(shingles)]
+        keys, counts = np.unique(owners[single], return_counts=True)
+        place = mix(keys.astype(np.uint64)) % np.uint64(buckets)
         order = np.argsort(place, kind="stable")
         bounds = np.searchsorted(place[order], np.arange(buckets + 1))
         full = np.flatnonzero(np.diff(bounds))
-        docs, counts = docs[order], counts[order]
-        return pa.table([
-            pa.array(full.astype(np.int32)),
-            pa.array(_pack([docs[bounds[b]:bounds[b + 1]] for b in full]), pa.binary()),
-            pa.array(_pack([counts[bounds[b]:bounds[b + 1]].astype(np.int32) for b in full]), pa.binary()),
-        ], names=["place", "docs", "counts"])
+        keys, counts = keys[order], counts[order]
+        common, texts = np.unique(shingles, return_counts=True)
+        common, texts = common[texts >= COMMON_TEXTS], texts[texts >= COMMON_TEXTS]
+        return pa.table([  # the last row, without a place, lists the common shingles
+            pa.array([*full.tolist(), None], pa.int32()),
+            pa.array([*_pack([keys[bounds[b]:bounds[b + 1]] for b in full]), common.tobytes()], pa.binary()),
+            pa.array([*_pack([counts[bounds[b]:bounds[b + 1]].astype(np.int32) for b in full]),
+                      texts.astype(np.int32).tobytes()], pa.binary()),
+        ], names=["place", "keys", "counts"])
 
     def total(table: pa.Table) -> pa.Table:
-        docs = np.frombuffer(b"".join(table.column("docs").to_pylist()), np.int64)
+        keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.int64)
         counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int32)
-        found, of = np.unique(docs, return_inverse=True)
+        found, of = np.unique(keys, return_inverse=True)
         return pa.table([pa.array(found), pa.array(np.bincount(of, counts, len(found)).astype(np.int64))],
-                        names=["doc_id", "alone"])
+                        names=["key", "alone"])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist(), strict=True):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.frombuffer(keys, np.uint32).astype(np.int64)), pa.array(np.frombuffer(counts, np.int32))],
+                    names=["shingle", "texts"])
+
+    counted = saved(dealt.groupBy("bucket").applyInArrow(count, "place int, keys binary, counts binary"), "shingle-counts")
+    most = (counted.where("place is null").mapInArrow(unpack, "shingle long, texts int")
+            .orderBy(F.desc("texts"), "shingle").limit(COMMON_KEPT).toArrow().column("shingle").to_numpy())
+    return (counted.where("place is not null").groupBy("place").applyInArrow(total, "key long, alone long"),
+            np.sort(most.astype(np.uint32)))
 
-    return (dealt.groupBy("bucket").applyInArrow(alone, "place int, docs binary, counts binary")
-            .groupBy("place").applyInArrow(total, "doc_id long, alone long"))
 
+def pivots_of(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The regions of a text: the first of its shingles, rare ones before common ones, by size class.
 
-def _regions(sets: DataFrame) -> DataFrame:
+    Linked texts share so many shingles that they share one of the first of the
+    others, whatever the order. Size classes double; a text whose partners can
+    reach the next one is in both.
+    """
+    size = len(shingles)
+    shared = -(-SIMILAR * size // 100)
+    rare = ~np.isin(short(shingles), common)
+    first = np.concatenate([shingles[rare], shingles[~rare]])[:size - shared + 1]
+    classes = {size.bit_length(), (100 * size // SIMILAR).bit_length()}
+    return np.concatenate([mix(first + np.uint64(c)) for c in sorted(classes)]).view(np.int64)
+
+
+def _regions(sets: DataFrame, common: np.ndarray) -> DataFrame:
     """Copy texts to the regions of the single shingles where linked texts can meet."""
     def pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_pylist()
-            near = []
-            for packed in batch.column("shingles").to_pylist():
-                shingles = unpack_set(packed)
-                # Linked texts share this many, so they share one of the lowest of the others.
-                shared = -(-SIMILAR * len(shingles) // 100)
-                near.append(shingles[:len(shingles) - shared + 1])
+            near = [pivots_of(unpack_set(packed), common) for packed in batch.column("shingles").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(np.array(ids, np.int64), list(map(len, near)))),
-                 pa.array(np.concatenate([*near, np.zeros(0, np.uint64)]).view(np.int64))],
-                names=["doc_id", "pivot"])
+                [pa.array(np.repeat(batch.column("key").to_numpy(), list(map(len, near)))),
+                 pa.array(np.concatenate([*near, np.zeros(0, np.int64)]))], names=["key", "pivot"])
 
-    near = saved(sets.select("doc_id", "shingles").mapInArrow(pivots, "doc_id long, pivot long"),
-                 "shingle-pivots")
+    near = saved(sets.select("key", "shingles").mapInArrow(pivots, "key long, pivot long"), "shingle-pivots")
     # Regions with the same smallest text overlap so much that they count as one.
-    first = saved(near.groupBy("pivot").agg(F.min("doc_id").alias("region"), F.count("*").alias("texts"))
-                  .where("texts > 1").select("pivot", "region"), "shingle-regions")
-    return saved(near.join(first, "pivot").select("region", "doc_id").distinct(), "regions")
+    first = saved(near.groupBy("pivot").agg(F.min("key").alias("region"), F.max("key").alias("last"))
+                  .where("region < last").select("pivot", "region"), "shingle-regions")
+    return saved(near.join(first, "pivot").select("region", "key").distinct(), "regions")
+
+
+def partnered(parts: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """Which sets may link with another one here, judged by their searched parts.
+
+    Linked sets differ in few shingles, and so do their searched parts.
+    """
+    order = np.argsort(sizes, kind="stable")
+    sizes, parts = sizes[order], [parts[i] for i in order]
+    held = np.array([len(p) for p in parts])
+    starts = np.append(0, np.cumsum(held))
+    _, codes = np.unique(np.concatenate(parts), return_inverse=True)
+    marked = np.zeros(len(codes) + 1, bool)
+    found = np.zeros(len(sizes), bool)
+    lowest = np.searchsorted(100 * sizes, SIMILAR * sizes)
+    highest = np.searchsorted(SIMILAR * sizes, 100 * sizes, "right")
+    for i in np.flatnonzero(highest - lowest > 1):
+        if found[i]:
+            continue
+        own, window = codes[starts[i]:starts[i + 1]], slice(lowest[i], highest[i])
+        marked[own] = True
+        so_far = np.append(0, np.cumsum(marked[codes[starts[lowest[i]]:starts[highest[i]]]]))
+        marked[own] = False
+        shared = np.diff(so_far[starts[lowest[i]:highest[i] + 1] - starts[lowest[i]]])
+        needed = -(-SIMILAR * (sizes[window] + sizes[i]) // (100 + SIMILAR))
+        near = (held[i] - shared <= sizes[i] - needed) & (held[window] - shared <= sizes[window] - needed)
+        near[i - lowest[i]] = False
+        found[window] |= near
+        found[i] = near.any()
+    result = np.zeros(len(found), bool)
+    result[order] = found
+    return result
+
+
+def _screened(regions: DataFrame, sets: DataFrame) -> DataFrame:
+    """Leave out texts that can't link with any other text of their region. Large regions stay whole."""
+    def screen(table: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(p, np.uint32) for p in table.column("part").to_pylist()]
+        return table.select(["region", "key"]).filter(pa.array(partnered(parts, table.column("size").to_numpy())))
+
+    sizes = saved(regions.groupBy("region").agg(F.count("*").alias("texts")), "texts-by-region")
+    small = regions.join(sizes.where(F.col("texts") <= BLOCK), "region", "left_semi")
+    return saved(small.join(sets.select("key", "size", "part"), "key").groupBy("region")
+                 .applyInArrow(screen, "region long, key long")
+                 .unionByName(regions.join(sizes.where(F.col("texts") > BLOCK), "region", "left_semi")), "screened-regions")
 
 
 def linked(sets: list[np.ndarray], known: np.ndarray) -> np.ndarray:
@@ -216,15 +293,15 @@ def linked(sets: list[np.ndarray], known: np.ndarray) -> np.ndarray:
 def _compare(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Compare the texts of each (``region``, ``a``, ``b``) and link each to the smallest it connects with."""
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
-        docs = table.column("doc_id").to_numpy()
+        table = table.sort_by("key")
+        docs = table.column("key").to_numpy()
         found = linked([unpack_set(s) for s in table.column("shingles").to_pylist()],
                        table.column("known").to_numpy())
         _, first, of = np.unique(found, return_index=True, return_inverse=True)
         other = docs[first][of]
         return pa.table([pa.array(docs[docs != other]), pa.array(other[docs != other])], names=["src", "dst"])
 
-    return saved(groups.join(sets, "doc_id").groupBy("region", "a", "b")
+    return saved(groups.join(sets.select("key", "shingles"), "key").groupBy("region", "a", "b")
                  .applyInArrow(compare, "src long, dst long").distinct(), "text-links")
 
 
@@ -237,37 +314,38 @@ def _components(regions: DataFrame, sets: DataFrame) -> DataFrame:
     """
     sizes = regions.groupBy("region").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = saved(regions.join(saved(sizes, "region-sizes"), "region")
-                  .withColumn("a", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")), "blocks")
-    everywhere = F.when(F.col("doc_id") == F.col("region"), F.sequence(F.lit(0), F.col("blocks") - 1))
-    blocks = dealt.select("region", "doc_id", F.col("doc_id").alias("known"),
+                  .withColumn("a", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")), "blocks")
+    everywhere = F.when(F.col("key") == F.col("region"), F.sequence(F.lit(0), F.col("blocks") - 1))
+    blocks = dealt.select("region", "key", F.col("key").alias("known"),
                           F.explode(F.coalesce(everywhere, F.array("a"))).alias("a"))
     links = _compare(blocks.withColumn("b", F.col("a")), sets)
     labels = connected_components(links)
     large = dealt.where("blocks > 1")
     if large.isEmpty():
         return labels
-    parts = saved(large.join(labels, large["doc_id"] == labels["id"], "left")
-                  .withColumn("known", F.coalesce("component", "doc_id")).drop("id", "component"), "region-parts")
+    parts = saved(large.join(labels, large["key"] == labels["id"], "left")
+                  .withColumn("known", F.coalesce("component", "key")).drop("id", "component"), "region-parts")
     open_regions = saved(parts.groupBy("region").agg(F.min("known").alias("low"), F.max("known").alias("high"))
                          .where("low < high").select("region"), "open-regions")
     if open_regions.isEmpty():
         return labels
     pairs = (parts.join(open_regions, "region")
-             .select("region", "doc_id", "known", "a", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select("region", "doc_id", "known", F.least("a", "other").alias("a"), F.greatest("a", "other").alias("b"))
+             .select("region", "key", "known", "a", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select("region", "key", "known", F.least("a", "other").alias("a"), F.greatest("a", "other").alias("b"))
              .where("a < b"))
     return connected_components(links.unionByName(_compare(pairs, sets)))
 
 
 def _sets_of(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """The shingle sets of the texts in ``near``.
+    """``key``, ``size``, the full set and its searched part for the classes in ``near`` (``key``, ``first``).
 
     A bitmap of hashed ids, whose size is fixed, goes to every task and sorts
     out most other texts where they lie. The join afterwards sorts out the rest.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     bitmap = np.zeros(FILTER_BITS // 8, np.uint8)  # Spark's bitmap functions number places from 1
-    for row in (near.select((place + 1).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("bucket"))
+    for row in (near.withColumnRenamed("first", "doc_id").select((place + 1).alias("at"))
+                .groupBy(F.bitmap_bucket_number("at").alias("bucket"))
                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).collect()):
         part = np.frombuffer(row.bits, np.uint8)
         start = (row.bucket - 1) * len(part)
@@ -278,53 +356,75 @@ def _sets_of(docs: DataFrame, near: DataFrame) -> DataFrame:
             at = batch.column("at").to_numpy()
             batch = batch.filter(pa.array((bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
             for part in slices(batch, "text"):
+                sets = [s for s in _sets(part.column("text")) if len(s)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(map(pack_set, _sets(part.column("text"))), pa.binary())],
-                    names=["doc_id", "shingles"])
+                    [pa.array(map(set_sum, sets), pa.int64()), pa.array(map(len, sets), pa.int64()),
+                     pa.array(map(pack_set, sets), pa.binary()),
+                     pa.array([short(searched(s)).tobytes() for s in sets], pa.binary())],
+                    names=["key", "size", "shingles", "part"])
 
-    return (docs.select("doc_id", "text", place.alias("at")).mapInArrow(run, "doc_id long, shingles binary")
-            .join(near, "doc_id", "left_semi"))
+    return (docs.select("text", place.alias("at"))
+            .mapInArrow(run, "key long, size long, shingles binary, part binary").join(near, "key", "left_semi"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
+def _labelled(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id`` and ``content`` (a hash of its text) with ``n_shingles``, ``label`` and ``component_id``.
 
-    ``component_id`` is the smallest ``doc_id`` that links lead to.
+    ``label`` names the component of linked texts; it is null for a text without words.
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
     same_set = ["n_shingles", "sum1", "sum2"]
-    outlines = saved(map_texts(docs, "n_shingles long, sum1 long, sum2 long", _outlines, ["doc_id"]),
+    outlines = saved(map_texts(docs, "n_shingles long, sum1 long, sum2 long", _outlines, ["doc_id", "content"]),
                      "outlines")
-    classes = saved(outlines.where("n_shingles > 0").groupBy(*same_set)
-                    .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "classes")
+    classes = saved(outlines.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first")), "classes")
 
-    docs = docs.where("doc_id is not null")
-    lonely = _lonely_counts(_deal_shingles(docs, buckets), buckets)
-    alone = saved(lonely, "lonely-counts")
-    near = saved(classes.join(alone, classes["first"] == alone["doc_id"], "left")
+    alone, common = _counted(_deal_shingles(docs, buckets), buckets)
+    near = saved(classes.withColumnRenamed("sum1", "key").join(saved(alone, "lonely-counts"), "key", "left")
                  .where(100 * F.coalesce("alone", F.lit(0)) <= (100 - SIMILAR) * F.col("n_shingles"))
-                 .select(F.col("first").alias("doc_id")), "near-texts")
+                 .select("key", "first"), "near-texts")
     sets = saved(_sets_of(docs, near), "shingle-sets")
 
-    labels = _components(_regions(sets), sets)
-    named = (classes.join(labels, classes["first"] == labels["id"], "left")
-             .where("copies > 1 or component is not null")
-             .select(*same_set, F.coalesce("component", "first").alias("component_id")))
-    return (outlines.join(saved(named, "named-classes"), same_set, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    labels = saved(_components(_screened(_regions(sets, common), sets), sets), "text-components")
+    named = saved(classes.join(labels, classes["sum1"] == labels["id"], "left")
+                  .select(*same_set, "first", F.coalesce("component", "sum1").alias("label")), "named-classes")
+    smallest = saved(named.groupBy("label").agg(F.min("first").alias("component_id")), "component-ids")
+    return (outlines.join(named.join(smallest, "label").drop("first"), same_set, "left")
+            .select("doc_id", "content", "n_shingles", "label",
+                    F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
+
+    ``component_id`` is the smallest ``doc_id`` that links lead to.
+    """
+    return _labelled(docs).select("doc_id", "n_shingles", "component_id")
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
     """Keep one row of each group of near-duplicates, the one with the smallest ``doc_id``.
 
-    Of several rows with that ``doc_id`` one stays. Rows without a ``doc_id`` all stay.
+    Rows are told apart by ``doc_id`` and text, and of equal ones one stays. Rows
+    without words or without a ``doc_id`` all stay.
     """
-    found = saved(near_duplicates(docs).where("doc_id is not null"), "near-duplicates")
-    kept = docs.join(found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    again = saved(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    found = saved(_labelled(docs).where("label is not null and doc_id is not null")
+                  .select("label", F.struct("doc_id", "content").alias("row")), "near-duplicates")
+    groups = saved(found.groupBy("label").agg(F.min("row").alias("kept"), F.count("*").alias("rows"))
+                   .where("rows > 1").select("label", "kept"), "groups")
+    grouped = saved(found.join(groups, "label").groupBy("row").agg(F.count("*").alias("rows"), F.min("kept").alias("kept")),
+                    "grouped-rows")
+    content = F.xxhash64("text")
+
+    def among(rows: DataFrame):
+        return (docs["doc_id"] == rows["row.doc_id"]) & (content == rows["row.content"])
+
+    lost = grouped.where("row <> kept").select("row")
+    left = docs.join(lost, among(lost), "left_anti")
+    again = saved(grouped.where("row = kept and rows > 1").select("row"), "repeated-rows")
     if not again.isEmpty():
-        kept = (kept.join(again, "doc_id", "left_anti")
-                .unionByName(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])))
-    return kept.select(*docs.columns)
+        copies = left.join(again, among(again), "left_semi")
+        left = left.join(again, among(again), "left_anti").unionByName(
+            copies.withColumn("_content", content).dropDuplicates(["doc_id", "_content"]).select(*docs.columns))
+    return left

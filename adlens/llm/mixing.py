@@ -97,7 +97,9 @@ def mix(docs: DataFrame, seed: int = 7) -> DataFrame:
 
 
 def take(docs: DataFrame, seed: int = 7) -> DataFrame:
-    """The mix itself: each document as often as it is taken, with the columns of ``docs``."""
-    mixed = mix(docs, seed).where("copies > 0")
-    return (mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*docs.columns))
+    """The mix itself: each document as often as it is taken, with the columns of ``docs`` as they are."""
+    # In a struct, no column can clash with those of the mix.
+    packed = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "text", "source")
+    return (mix(packed, seed).where("copies > 0")
+            .select("document", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+            .select("document.*"))

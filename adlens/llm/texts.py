@@ -62,12 +62,12 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), starts)
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``SLICE_BYTES`` of text."""
+def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``most`` bytes of text."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     start = size = 0
     for row, more in enumerate(sizes.tolist()):
-        if size and size + more > SLICE_BYTES:
+        if size and size + more > most:
             yield batch.slice(start, row - start)
             start, size = row, 0
         size += more
@@ -76,8 +76,8 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 
 
 def map_texts(docs: DataFrame, fields: str, compute: Callable[[pa.Array], Iterable[pa.Array]],
-              keep: list[str], text: str = "text") -> DataFrame:
-    """Compute columns from whole texts, an Arrow slice at a time.
+              keep: list[str], text: str = "text", most: int = SLICE_BYTES) -> DataFrame:
+    """Compute columns from whole texts, an Arrow slice of about ``most`` bytes at a time.
 
     ``fields`` declares the new columns in DDL and ``compute`` returns them,
     in that order, for an array of texts. The columns in ``keep`` pass
@@ -89,7 +89,7 @@ def map_texts(docs: DataFrame, fields: str, compute: Callable[[pa.Array], Iterab
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, most):
                 arrays = [*(part.column(c) for c in keep), *compute(part.column(text))]
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 

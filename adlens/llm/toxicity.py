@@ -23,7 +23,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.texts import map_texts, split_words
@@ -179,13 +179,30 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                          calibration.fit(_raw_scores(trees, training if few else training.where("part = 5"))))
 
 
-def score(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
-    """Add ``score``, from 0 to 1, and ``predicted``, 0 or 1, to the ``keep`` columns of ``docs``."""
+def _scored(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
+    """``kept``, a struct of the ``keep`` columns other than the text, with ``text`` and ``score``."""
     lexicon = model.lexicon
+    # In a struct, no column can clash with a feature. The text travels once.
+    kept = F.struct(F.lit(None).cast("int").alias("_"), *(c for c in keep if c != "text"))
+    rows = map_texts(docs.select("text", kept.alias("kept")), ", ".join(f"{f} double" for f in FEATURES),
+                     lambda texts: features(texts, lexicon), ["kept", *(["text"] if "text" in keep else [])])
+    return model.score(rows)
+
+
+def _restored(keep: list[str]) -> list[Column]:
+    return [F.col("text") if c == "text" else F.col("kept")[c].alias(c) for c in keep]
+
+
+def score(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
+    """Add ``score``, from 0 to 1, and ``predicted``, 0 or 1, to the ``keep`` columns of ``docs``.
+
+    Columns of ``docs`` that have one of the new names give way to them.
+    """
     keep = [c for c in keep if c not in ("score", "predicted")]
-    # Kept columns travel in one struct, so that none can clash with a feature.
-    packed = docs.select("text", F.struct(*keep).alias("kept"))
-    rows = map_texts(packed, ", ".join(f"{f} double" for f in FEATURES),
-                     lambda texts: features(texts, lexicon), ["kept"])
-    return (model.score(rows).select("kept.*", "score")
+    return (_scored(docs, model, keep).select(*_restored(keep), "score")
             .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int")))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs`` that the model does not reject, as they are."""
+    return _scored(docs, model, docs.columns).where(F.col("score") < TOXIC_FROM).select(*_restored(docs.columns))

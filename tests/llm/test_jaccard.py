@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pytest
+
 from adlens.llm import jaccard
 from adlens.llm.jaccard import keep_one, near_duplicates
 
@@ -40,8 +43,10 @@ def copies(rng: random.Random, base: list[str], n: int, edits: int) -> list[str]
     return found
 
 
-def test_equals_comparing_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "BLOCK", 16)
+@pytest.mark.parametrize(("block", "common"), [(16, 1000), (4096, 5)])
+def test_equals_comparing_all_pairs(spark, monkeypatch, block, common):
+    monkeypatch.setattr(jaccard, "BLOCK", block)
+    monkeypatch.setattr(jaccard, "COMMON_TEXTS", common)
     rng = random.Random(11)
     texts: list[str | None] = [None, "", "  ", "one", "One", "one two three four", "ONE two three four", "É a", "é a"]
     passage = " ".join(f"p{i}" for i in range(60))
@@ -69,3 +74,29 @@ def test_odd_rows(spark):
         (0, 1), (1, 1), (2, 1), (2, 1), (3, 3)]
     assert sorted(r.doc_id or 0 for r in keep_one(docs).collect()) == [0, 1, 3]
     assert near_duplicates(docs.limit(0)).count() == keep_one(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_are_texts_of_their_own(spark):
+    rng = random.Random(2)
+    one, other = ([f"{name}{i}" for i in range(90)] for name in "ab")
+    rows = [(1, " ".join(one)), (1, " ".join(other)), (2, copies(rng, one, 1, 0)[0] + " end"), (3, " ".join(other) + " end"),
+            (4, None), (4, "alone"), (5, "alone"), (4, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4}
+    assert sorted(map(str, map(tuple, keep_one(docs).collect()))) == sorted(map(str, [rows[0], rows[1], rows[4], rows[5]]))
+
+
+def test_searched_parts_never_rule_out_a_link():
+    rng = np.random.default_rng(1)
+    sets = []
+    for size in rng.integers(1, 300, 60):
+        base = rng.integers(0, 1 << 63, size).astype(np.uint64) * np.uint64(2)
+        for _ in range(3):
+            changed = base[rng.random(size) > 0.06]
+            sets.append(np.unique(np.append(changed, rng.integers(0, 1 << 63, rng.integers(0, 1 + size // 15)).astype(np.uint64))))
+    sets = [s for s in sets if len(s)]
+    linked = [any(i != j and 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)) for j, b in enumerate(sets))
+              for i, a in enumerate(sets)]
+    found = jaccard.partnered([jaccard.short(jaccard.searched(s)) for s in sets], np.array(list(map(len, sets))))
+    assert any(linked) and all(f for f, link in zip(found, linked) if link)
+    assert not jaccard.partnered([jaccard.short(s) for s in (sets[0], sets[3])], np.array([len(sets[0]), len(sets[3])])).any()
