@@ -4,6 +4,12 @@ Each stage is a function of (spark, docs, folder). Its result is written as
 Parquet and read back as the documents of the next stage, so a lost executor
 costs at most the stage it was working on. All stages but the last return the
 columns of ``documents``.
+
+No stage changes a column other than ``text`` and ``n_chars``, whatever further
+columns the documents have. Rows without text stay (as do those without a
+``doc_id``), since no stage finds fault with them; the mix takes them as size 0, so
+it leaves them out. Equal rows become one among the near-duplicates; rows that
+merely share a ``doc_id`` don't. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,8 +25,7 @@ from adlens.session import scratch_path, table_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the toxicity model rejects."""
     labels = spark.read.parquet(table_path(sf_dir, "labels")).where(~held_out())
-    scored = toxicity.score(docs, toxicity.fit(docs, labels), docs.columns)
-    return scored.where("predicted = 0").select(*docs.columns)
+    return toxicity.drop_toxic(docs, toxicity.fit(docs, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
