@@ -13,8 +13,9 @@ Two texts link when their shingle sets have a similarity of at least
    how much their sizes can differ; the text is copied to those regions as well,
    so that linked texts always meet. Regions with the same smallest text are one.
 4. In each region the part of the shingle space from step 2 is compared, which
-   rules out most texts there. Full sets are fetched only for the rest.
-5. Inside a region texts become pivots in turn. The triangle inequality on the
+   rules out most links there. Texts that may still link, directly or through
+   others, form a smaller region, and only those get their full sets, each once.
+5. Inside such a region texts become pivots in turn. The triangle inequality on the
    distances to earlier pivots rules most other texts out, and so does being
    connected already. Large regions are compared in blocks. Each text found is
    reported with one link.
@@ -209,10 +210,11 @@ def _regions(sets: DataFrame, common: np.ndarray) -> DataFrame:
     return saved(near.join(first, "pivot").select("region", "key").distinct(), "regions")
 
 
-def partnered(parts: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
-    """Which sets may link with another one here, judged by their searched parts.
+def possibly_linked(parts: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """Number the sets so that those that may be connected by links share a number.
 
-    Linked sets differ in few shingles, and so do their searched parts.
+    Only the searched part of each set is known. Linked sets differ in few
+    shingles, and so do their searched parts.
     """
     order = np.argsort(sizes, kind="stable")
     sizes, parts = sizes[order], [parts[i] for i in order]
@@ -220,38 +222,44 @@ def partnered(parts: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     starts = np.append(0, np.cumsum(held))
     _, codes = np.unique(np.concatenate(parts), return_inverse=True)
     marked = np.zeros(len(codes) + 1, bool)
-    found = np.zeros(len(sizes), bool)
-    lowest = np.searchsorted(100 * sizes, SIMILAR * sizes)
-    highest = np.searchsorted(SIMILAR * sizes, 100 * sizes, "right")
-    for i in np.flatnonzero(highest - lowest > 1):
-        if found[i]:
+    component = np.arange(len(sizes))
+    lowest = np.searchsorted(100 * sizes, SIMILAR * sizes)  # linked sets have similar sizes
+    for i, low in enumerate(lowest.tolist()):
+        apart = component[low:i] != component[i]
+        if not apart.any():
             continue
-        own, window = codes[starts[i]:starts[i + 1]], slice(lowest[i], highest[i])
+        own = codes[starts[i]:starts[i + 1]]
         marked[own] = True
-        so_far = np.append(0, np.cumsum(marked[codes[starts[lowest[i]]:starts[highest[i]]]]))
+        so_far = np.append(0, np.cumsum(marked[codes[starts[low]:starts[i]]]))
         marked[own] = False
-        shared = np.diff(so_far[starts[lowest[i]:highest[i] + 1] - starts[lowest[i]]])
-        needed = -(-SIMILAR * (sizes[window] + sizes[i]) // (100 + SIMILAR))
-        near = (held[i] - shared <= sizes[i] - needed) & (held[window] - shared <= sizes[window] - needed)
-        near[i - lowest[i]] = False
-        found[window] |= near
-        found[i] = near.any()
-    result = np.zeros(len(found), bool)
-    result[order] = found
+        shared = np.diff(so_far[starts[low:i + 1] - starts[low]])
+        needed = -(-SIMILAR * (sizes[low:i] + sizes[i]) // (100 + SIMILAR))
+        near = apart & (held[i] - shared <= sizes[i] - needed) & (held[low:i] - shared <= sizes[low:i] - needed)
+        if near.any():
+            component[np.isin(component, component[low:i][near])] = component[i]
+    result = np.empty_like(component)
+    result[order] = component
     return result
 
 
 def _screened(regions: DataFrame, sets: DataFrame) -> DataFrame:
-    """Leave out texts that can't link with any other text of their region. Large regions stay whole."""
+    """Smaller regions of the texts that may link, each text in one of them. Large regions stay whole."""
     def screen(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(p, np.uint32) for p in table.column("part").to_pylist()]
-        return table.select(["region", "key"]).filter(pa.array(partnered(parts, table.column("size").to_numpy())))
+        keys = table.column("key").to_numpy()
+        _, first, of = np.unique(possibly_linked(parts, table.column("size").to_numpy()),
+                                 return_index=True, return_inverse=True)
+        other = keys[first][of]
+        return pa.table([pa.array(keys[keys != other]), pa.array(other[keys != other])], names=["src", "dst"])
 
     sizes = saved(regions.groupBy("region").agg(F.count("*").alias("texts")), "texts-by-region")
-    small = regions.join(sizes.where(F.col("texts") <= BLOCK), "region", "left_semi")
-    return saved(small.join(sets.select("key", "size", "part"), "key").groupBy("region")
-                 .applyInArrow(screen, "region long, key long")
-                 .unionByName(regions.join(sizes.where(F.col("texts") > BLOCK), "region", "left_semi")), "screened-regions")
+    small, large = (regions.join(sizes.where(chosen), "region", "left_semi")
+                    for chosen in (F.col("texts") <= BLOCK, F.col("texts") > BLOCK))
+    links = (small.join(sets.select("key", "size", "part"), "key").groupBy("region")
+             .applyInArrow(screen, "src long, dst long")
+             .unionByName(large.where("key <> region").select(F.col("key").alias("src"), F.col("region").alias("dst"))))
+    return saved(connected_components(links).select(F.col("component").alias("region"), F.col("id").alias("key")),
+                 "screened-regions")
 
 
 def linked(sets: list[np.ndarray], known: np.ndarray) -> np.ndarray:

@@ -95,8 +95,9 @@ def test_searched_parts_never_rule_out_a_link():
             changed = base[rng.random(size) > 0.06]
             sets.append(np.unique(np.append(changed, rng.integers(0, 1 << 63, rng.integers(0, 1 + size // 15)).astype(np.uint64))))
     sets = [s for s in sets if len(s)]
-    linked = [any(i != j and 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b)) for j, b in enumerate(sets))
-              for i, a in enumerate(sets)]
-    found = jaccard.partnered([jaccard.short(jaccard.searched(s)) for s in sets], np.array(list(map(len, sets))))
-    assert any(linked) and all(f for f, link in zip(found, linked) if link)
-    assert not jaccard.partnered([jaccard.short(s) for s in (sets[0], sets[3])], np.array([len(sets[0]), len(sets[3])])).any()
+    parts = [jaccard.short(jaccard.searched(s)) for s in sets]
+    found = jaccard.possibly_linked(parts, np.array(list(map(len, sets))))
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+             if 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))]
+    assert len(links) > 20 and all(found[i] == found[j] for i, j in links)
+    assert len(set(found.tolist())) > 20
