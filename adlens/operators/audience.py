@@ -92,3 +92,45 @@ def lasting_profiles(stored: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("p.weight").cast("bigint")).alias("weight"))
             .groupBy("user_id", "tag")
             .agg(F.sum("weight").alias("weight"), F.count("*").alias("days"), F.max("day").alias("last_day")))
+
+
+def advertiser_overlap(df: DataFrame) -> DataFrame:
+    """How many users each pair of advertisers shares, beside the size of both audiences.
+
+    Users who saw the same advertisers are counted first, so pairs are formed once
+    per distinct set of advertisers, not once per user.
+    """
+    sets = (df.where(is_impression()).select("advertisersid", primary_id().alias("user_id"))
+            .where("user_id is not null and advertisersid <> 0")
+            .groupBy("user_id").agg(F.array_sort(F.collect_set("advertisersid")).alias("advertisers"))
+            .groupBy("advertisers").agg(F.count("*").alias("users")))
+    sizes = (sets.select(F.explode("advertisers").alias("id"), "users")
+             .groupBy("id").agg(F.sum("users").alias("size")))
+    pairs = (sets.select("advertisers", "users", F.posexplode("advertisers").alias("at", "advertiser"))
+             .select("advertiser", "users", F.explode(F.expr("slice(advertisers, at + 2, size(advertisers))")).alias("other"))
+             .groupBy("advertiser", "other").agg(F.sum("users").alias("shared")))
+    return (pairs.join(sizes.select(F.col("id").alias("advertiser"), F.col("size").alias("advertiser_users")), "advertiser")
+            .join(sizes.select(F.col("id").alias("other"), F.col("size").alias("other_users")), "other")
+            .select("advertiser", "other", "shared", "advertiser_users", "other_users"))
+
+
+def click_bursts(df: DataFrame, seconds: int, limit: int) -> DataFrame:
+    """Clicks from addresses that clicked at least ``limit`` times within some ``seconds``.
+
+    ``burst`` is the largest number of clicks from the same ``ip`` in any span of
+    ``seconds`` that holds the click. Clicks are first counted per address and
+    second. Windows then run over a stretch of time and its two neighbours, so a
+    very busy address is many groups, each as large as a stretch has seconds.
+    """
+    clicks = (df.where(is_click()).select("sessionid", "ip", event_time().alias("clicked_at"))
+              .where("clicked_at is not null and ip <> ''").dropDuplicates(["sessionid"])
+              .withColumn("at", F.unix_timestamp("clicked_at")))
+    stretch = max(seconds, STRETCH)
+    own = F.floor(F.col("at") / stretch)
+    counts = (clicks.groupBy("ip", "at").agg(F.count("*").alias("clicks"))
+              .withColumn("own", own).withColumn("stretch", F.explode(F.array(own - 1, own, own + 1))))
+    along = Window.partitionBy("ip", "stretch").orderBy("at")
+    bursts = (counts.withColumn("ahead", F.sum("clicks").over(along.rangeBetween(0, seconds - 1)))
+              .withColumn("burst", F.max("ahead").over(along.rangeBetween(1 - seconds, 0)))
+              .where((F.col("own") == F.col("stretch")) & (F.col("burst") >= limit)).select("ip", "at", "burst"))
+    return clicks.join(bursts, ["ip", "at"]).select("sessionid", "ip", "clicked_at", "burst")

@@ -13,22 +13,26 @@ Edges are kept oriented from the larger to the smaller endpoint. The graph is
 finished when it is a forest of stars whose centres are their smallest
 members: every node then points at its component label. A node shared by
 very many others (a placeholder identifier, say) only ever appears as a join
-key with one row on the other side. That side is a written table, so adaptive
-execution splits the join when it is skewed; no step collects a neighbourhood
-into one task.
+key with one row on the other side. In a large graph that side is a written
+table, so adaptive execution splits the join when it is skewed; in a small one
+it goes to every task. No step collects a neighbourhood into one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.arrays import explode_rows
 from adlens.operators.identity import with_all_ids
 from adlens.session import scratch_path
 
+# From so many vertices on, a round writes the tables that it joins. Below that
+# they are small, and writing them would take longer than computing them again.
+WRITTEN_FROM = 2_000_000
+
 
 class ComponentsDidNotConverge(RuntimeError):
     """Raised when the star contraction has not finished within the round limit."""
@@ -60,7 +64,7 @@ def _round(e: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> DataFr
     one marker row whose ``_pending`` counts those violations, so the check
     costs no shuffle of its own.
 
-    ``write`` stores a table. The smallest neighbours are stored before they
+    ``write`` stores a table, or leaves it as it is in a small graph. The smallest neighbours are stored before they
     are joined: a join of two plain tables is split where a key is hot, a join
     with an aggregate on the same key is not.
     """
@@ -103,9 +107,12 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
         ids = ids.unionByName(vertices.select("id"))
     every_id = materialize(ids.distinct(), "vertices")
     current = materialize(_oriented(links), "round-000")
+    large = every_id.count() >= WRITTEN_FROM
     for step in range(1, max_rounds + 1):
-        out = materialize(_round(current, lambda df, name, step=step: materialize(df, f"{name}-{step:03d}")),
-                          f"round-{step:03d}")
+        def write(df: DataFrame, name: str, step: int = step) -> DataFrame:
+            return materialize(df, f"{name}-{step:03d}") if large else df
+
+        out = materialize(_round(current, write), f"round-{step:03d}")
         pending = out.where(F.col("_pending").isNotNull()).select("_pending").first()[0]
         if pending == 0:
             # The input of this round was already finished.
@@ -155,3 +162,39 @@ def component_sizes(df: DataFrame, components: DataFrame) -> DataFrame:
     return (per_vertex.groupBy("component")
             .agg(F.count(F.lit(1)).alias("ids"),
                  F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("events")))
+
+
+def identity_hubs(df: DataFrame, limit: int) -> DataFrame:
+    """Placeholder identifiers and, without them, the person behind every other identifier.
+
+    A real device has one or two identifiers of each kind. ``partners`` is the
+    largest number of distinct identifiers of any one other kind that occur
+    together with ``id``; with more than ``limit`` it is a hub. Hubs link nothing
+    and have no ``person``. All others of an event belong to one person, who is
+    named by the smallest identifier that chains of such events lead to.
+    """
+    path = scratch_path(df.sparkSession, "identifier-lists")
+    # Each distinct list counts once, however many events carry it.
+    with_all_ids(df).select(F.array_distinct("user_ids").alias("ids")).distinct().write.parquet(path)
+    lists = df.sparkSession.read.parquet(path)
+
+    def kind(name: str) -> Column:
+        return F.substring_index(name, ":", 1)
+
+    together = (lists.select(F.explode("ids").alias("id"), "ids").select("id", F.explode("ids").alias("other"))
+                .where(kind("id") != kind("other")).distinct())
+    partners = (together.groupBy("id", kind("other").alias("kind")).agg(F.count("*").alias("partners"))
+                .groupBy("id").agg(F.max("partners").alias("partners")))
+    members = lists.select("ids", F.explode("ids").alias("id"))
+    path = scratch_path(df.sparkSession, "identifier-partners")
+    (members.select("id").distinct().join(partners, "id", "left")
+     .select("id", F.coalesce("partners", F.lit(0)).cast("bigint").alias("partners"))
+     .withColumn("hub", F.col("partners") > limit).write.parquet(path))
+    known = df.sparkSession.read.parquet(path)
+
+    # What is left of a list holds at most one identifier per column of the log.
+    left = (members.join(known.where("hub").select("id"), "id", "left_anti")
+            .groupBy("ids").agg(F.array_sort(F.collect_set("id")).alias("left")))
+    people = connected_components(left.select(F.col("left")[0].alias("src"), F.explode("left").alias("dst")))
+    return (known.join(people.withColumnRenamed("component", "person"), "id", "left")
+            .select("id", "partners", "hub", "person"))

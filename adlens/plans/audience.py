@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import audience, profiles
+from adlens.operators import audience, bidding, profiles
 from adlens.plans import tables
 from adlens.session import scratch_path
 
@@ -31,3 +31,18 @@ def lookalike_audience(spark: SparkSession, base_dir: str, advertiser: int) -> D
     path = scratch_path(spark, "audience-profiles")
     profiles.user_profiles(events, tables.apps(spark, base_dir), tables.stop_words(spark, base_dir)).write.parquet(path)
     return audience.lookalike_audience(events, spark.read.parquet(path), advertiser)
+
+
+def advertiser_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many users each pair of advertisers shares."""
+    return audience.advertiser_overlap(tables.events(spark, base_dir))
+
+
+def click_bursts(spark: SparkSession, base_dir: str, seconds: int = 60, limit: int = 5) -> DataFrame:
+    """Clicks that came from one address in improbably quick succession."""
+    return audience.click_bursts(tables.events(spark, base_dir), seconds, limit)
+
+
+def bid_landscape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the chance of winning an auction rises with the bid price, per ad platform."""
+    return bidding.bid_landscape(tables.events(spark, base_dir))

@@ -21,6 +21,11 @@ def identity_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.identity_components(tables.events(spark, base_dir))
 
 
+def identity_hubs(spark: SparkSession, base_dir: str, limit: int = 4) -> DataFrame:
+    """Placeholder identifiers, and the person behind every other identifier."""
+    return graph.identity_hubs(tables.events(spark, base_dir), limit)
+
+
 def component_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Identifiers and events per identity component."""
     ev = tables.events(spark, base_dir)

@@ -69,6 +69,9 @@ QUERIES: dict[str, Query] = {
     "click_attribution": audience.click_attribution,
     "impression_frequency": audience.impression_frequency,
     "lasting_profiles": audience.lasting_profiles,
+    "advertiser_overlap": audience.advertiser_overlap,
+    "click_bursts": audience.click_bursts,
+    "bid_landscape": audience.bid_landscape,
     # location cells
     "event_geo_cells": profiles.event_geo_cells,
     "cells_with_areas": profiles.cells_with_areas,
@@ -76,6 +79,7 @@ QUERIES: dict[str, Query] = {
     # graphs
     "identity_edges": graphs.identity_edges,
     "identity_components": graphs.identity_components,
+    "identity_hubs": graphs.identity_hubs,
     "component_sizes": graphs.component_sizes,
     "unified_profiles": graphs.unified_profiles,
     "unified_profiles_preview": graphs.unified_profiles_preview,
@@ -93,4 +97,5 @@ QUERIES: dict[str, Query] = {
     "stream_hourly_funnel": streams.stream_hourly_funnel,
     "stream_hourly_funnel_watermarked": streams.stream_hourly_funnel_watermarked,
     "stream_daily_profile_upsert": streams.stream_daily_profile_upsert,
+    "live_frequency_caps": streams.live_frequency_caps,
 }

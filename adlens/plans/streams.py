@@ -64,3 +64,9 @@ def stream_daily_profile_upsert(spark: SparkSession, base_dir: str,
     return st.daily_profile_stream(spark, events, tables.stop_words(spark, base_dir),
                                    cached_areas(spark, base_dir), store,
                                    f"{root}/sums", f"{root}/_checkpoint")
+
+
+def live_frequency_caps(spark: SparkSession, base_dir: str, cap: int = 3, work: str | None = None) -> DataFrame:
+    """Users who have reached an advertiser's daily cap of impressions, kept current as events stream in."""
+    root = _work(spark, work, "stream-caps")
+    return st.frequency_caps(spark, _events(spark, base_dir), cap, f"{root}/store", f"{root}/_checkpoint")

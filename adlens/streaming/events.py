@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.events import event_time
-from adlens.functions.funnel import MEASURES, measure_sums
+from adlens.functions.funnel import MEASURES, is_impression, measure_sums
 from adlens.operators.funnel import event_day
 from adlens.operators.identity import with_primary_id
 from adlens.operators.profiles import keyed_tag_weights
@@ -155,3 +155,42 @@ def daily_profile_stream(spark: SparkSession, events: DataFrame, stop: DataFrame
     builder = dated.writeStream.foreachBatch(merge)
     _run(builder, checkpoint, trigger_once, interval)
     return profile_store.read()
+
+
+def frequency_caps(spark: SparkSession, events: DataFrame, cap: int, store_path: str, checkpoint: str,
+                   trigger_once: bool = True, interval: str = "1 minute") -> DataFrame:
+    """Users who have seen an advertiser's ads ``cap`` times in a day, and when they reached that.
+
+    Impressions count for the day they were shown, in the order in which they
+    arrived. The store keeps the first ``cap`` impressions per user, advertiser and
+    day, which is all that later ones can change: an impression that arrived
+    earlier takes its place among them, and a repeated delivery, or a batch that is
+    replayed after a restart, finds itself there already. A batch reads and
+    rewrites only the days it touches, and every batch publishes who is capped.
+    """
+    key = ["user_id", "advertisersid", "day"]
+    store = KeyedStore(spark, store_path, key, partition_by="day")
+    shown = (with_primary_id(events.where(is_impression() & (F.col("advertisersid") != 0)))
+             .withColumn("arrived", event_time("callbackdate"))
+             .where(event_time().isNotNull() & F.col("arrived").isNotNull())
+             .select("user_id", "advertisersid", F.substring("requestdate", 1, 10).alias("day"), "arrived", "sessionid"))
+
+    def first(rows: DataFrame) -> DataFrame:
+        # Each task passes on no more than ``cap`` rows of a key, however busy it is.
+        place = F.row_number().over(Window.partitionBy(*key).orderBy("arrived", "sessionid"))
+        return rows.distinct().withColumn("place", place).where(F.col("place") <= cap).drop("place")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = first(batch)
+        stored = store.read_touched(new)
+        if stored is not None:
+            stored = stored.join(new.select(*key).distinct(), key, "left_semi")
+            new = first(new.unionByName(stored.select(*key, F.inline("shown"))))
+        store.upsert(new.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("arrived", "sessionid"))).alias("shown")),
+                     note=f"batch {batch_id}")
+
+    _run(shown.writeStream.foreachBatch(merge), checkpoint, trigger_once, interval)
+    content = store.read()
+    if content is None:
+        return spark.createDataFrame([], "user_id string, advertisersid int, day string, reached_at timestamp")
+    return content.where(F.size("shown") == cap).select(*key, F.col("shown")[cap - 1]["arrived"].alias("reached_at"))

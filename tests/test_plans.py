@@ -11,7 +11,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
                 "PythonUDF")
 NOT_BATCH = {"daily_profile_upsert", "publish_app_dict", "publish_app_dict_hash",
              "stream_location_report", "stream_hourly_funnel", "stream_hourly_funnel_watermarked",
-             "stream_daily_profile_upsert", "identity_components", "component_sizes",
+             "stream_daily_profile_upsert", "live_frequency_caps", "identity_hubs", "identity_components", "component_sizes",
              "unified_profiles", "unified_profiles_preview", "person_components",
              "person_component_members"}
 
