@@ -52,6 +52,8 @@ COMMON_TEXTS = 1000
 COMMON_KEPT = 1 << 16
 # Bits of the filter that goes to every task (2 MB).
 FILTER_BITS = 1 << 24
+# Tables of ids up to this many rows (some 30 MB) go to every task, so that texts and sets stay in place.
+SENT_ROWS = 1_000_000
 
 
 def _sets(texts: pa.Array) -> list[np.ndarray]:
@@ -80,6 +82,11 @@ def short(shingles: np.ndarray) -> np.ndarray:
     return mix(shingles).astype(np.uint32)
 
 
+def _sent(ids: DataFrame) -> DataFrame:
+    """A written table of ids for a join: sent to every task if it is small, else left to Spark."""
+    return F.broadcast(ids) if ids.count() <= SENT_ROWS else ids
+
+
 def _pack(arrays: list[np.ndarray]) -> list[bytes]:
     return [a.tobytes() for a in arrays]
 
@@ -309,7 +316,8 @@ def _compare(groups: DataFrame, sets: DataFrame) -> DataFrame:
         other = docs[first][of]
         return pa.table([pa.array(docs[docs != other]), pa.array(other[docs != other])], names=["src", "dst"])
 
-    return saved(groups.join(sets.select("key", "shingles"), "key").groupBy("region", "a", "b")
+    groups = _sent(saved(groups, "compared-texts"))
+    return saved(sets.select("key", "shingles").join(groups, "key").groupBy("region", "a", "b")
                  .applyInArrow(compare, "src long, dst long").distinct(), "text-links")
 
 
@@ -372,7 +380,7 @@ def _sets_of(docs: DataFrame, near: DataFrame) -> DataFrame:
                     names=["key", "size", "shingles", "part"])
 
     return (docs.select("text", place.alias("at"))
-            .mapInArrow(run, "key long, size long, shingles binary, part binary").join(near, "key", "left_semi"))
+            .mapInArrow(run, "key long, size long, shingles binary, part binary").join(_sent(near.select("key")), "key", "left_semi"))
 
 
 def _labelled(docs: DataFrame) -> DataFrame:
@@ -428,7 +436,7 @@ def keep_one(docs: DataFrame) -> DataFrame:
     def among(rows: DataFrame):
         return (docs["doc_id"] == rows["row.doc_id"]) & (content == rows["row.content"])
 
-    lost = grouped.where("row <> kept").select("row")
+    lost = _sent(saved(grouped.where("row <> kept").select("row"), "lost-rows"))
     left = docs.join(lost, among(lost), "left_anti")
     again = saved(grouped.where("row = kept and rows > 1").select("row"), "repeated-rows")
     if not again.isEmpty():
