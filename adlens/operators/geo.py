@@ -21,6 +21,7 @@ from adlens.functions.geo import in_box, with_geohash
 from adlens.functions.text import parse_double
 from adlens.operators.funnel import event_day
 from adlens.operators.tags import cache_lists, event_lat, event_lon
+from adlens.session import scratch_path
 from adlens.sources.geocode import business_areas, status_code
 from adlens.sources.store import KeyedStore
 
@@ -148,14 +149,21 @@ def area_cache_upkeep(df: DataFrame, cache: DataFrame, resolver: Resolver, outpu
 
     Events without a day form the last run. Returns ``(geohash, areas, lookups)``.
     """
-    store = area_store(df.sparkSession, output)
-    dated = df.withColumn("_day", event_day())
-    days = [row[0] for row in dated.select("_day").distinct().orderBy(F.col("_day").asc_nulls_last()).collect()]
+    spark = df.sparkSession
+    store = area_store(spark, output)
+    located = df.select(event_day().alias("day"), event_lon().alias("lon"), event_lat().alias("lat"))
+    cells = with_geohash(located.where(in_box(F.col("lon"), F.col("lat"))), "lon", "lat", "geohash")
+    # The events are read once. Sorted by day, so that a run reads only the files of its own day.
+    path = scratch_path(spark, "daily-cells")
+    (cells.groupBy("day", "geohash").agg(F.min(F.struct("lon", "lat")).alias("point"))
+     .select("day", "geohash", "point.*").orderBy("day").write.parquet(path))
+    visited = spark.read.parquet(path)
+    days = [row[0] for row in visited.select("day").distinct().orderBy(F.col("day").asc_nulls_last()).collect()]
     for day in days:
-        refresh_area_store(event_geo_cells(dated.where(F.col("_day").eqNullSafe(day))), store, resolver,
-                           seed=cache, partitions=partitions)
+        refresh_area_store(visited.where(F.col("day").eqNullSafe(day)), store, resolver, seed=cache,
+                           partitions=partitions)
     content = store.read()
-    return content if content is not None else refresh_area_store(event_geo_cells(df), store, resolver, seed=cache)
+    return content if content is not None else refresh_area_store(visited, store, resolver, seed=cache)
 
 
 def geocode_points(df: DataFrame, resolver: Resolver, output: str,

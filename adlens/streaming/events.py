@@ -2,11 +2,10 @@
 
 Each job reads new event files as they land in a folder and keeps its
 progress in a checkpoint folder. Running aggregates live in Spark's state
-store (the funnel jobs) or in a table that every batch appends its sums to
-(the profile job); every micro-batch is merged into a versioned table with
-``foreachBatch``. Merges are idempotent, because they replace rows by key and
-because sums are filed under their stream and batch, so a restart from the
-checkpoint never counts a batch twice.
+store (the funnel jobs) or in a keyed store of sums (the profile job); every
+micro-batch is merged into a versioned table with ``foreachBatch``. Merges are
+idempotent, because they replace rows by key and because a sum remembers its
+last batch, so a restart from the checkpoint never counts a batch twice.
 """
 
 from __future__ import annotations
@@ -24,9 +23,9 @@ from adlens.operators.profiles import keyed_tag_weights
 from adlens.operators.stores import serialize_profiles
 from adlens.operators.tags import DAILY_TAGGERS
 from adlens.sources.events import restore_sentinels
-from adlens.sources.store import KeyedStore, read_if_present
+from adlens.sources.store import KeyedStore
 
-SUMS_SCHEMA = "user_id string, day string, tag string, weight bigint, batch string"
+SUMS_SCHEMA = "user_id string, day string, tag string, stream string, before bigint, weight bigint, batch bigint"
 
 
 def event_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -126,31 +125,36 @@ def daily_profile_stream(spark: SparkSession, events: DataFrame, stop: DataFrame
     Every touched (user_id, day) cell is rewritten to that day's full profile
     over all events streamed so far. Each micro-batch is summed per
     (user_id, day, tag) with a partial aggregation, so a heavy user or a
-    shared placeholder identifier is spread over many tasks. The sums are
-    appended at ``sums_path`` in a folder that names the stream and the batch,
-    and the cells that the batch touched are rebuilt from all such sums. Replaying
-    a batch after a restart finds its folder and adds nothing, and streams with
-    checkpoints of their own can feed one store.
+    shared placeholder identifier is spread over many tasks. A store at
+    ``sums_path`` keeps one running sum per cell, tag and stream, split by day,
+    and a batch reads and rewrites only the days it touches, however long the
+    stream has run. Each sum remembers its last batch and what it was before,
+    so a batch replayed after a restart takes its own place instead of counting
+    twice. Streams with checkpoints of their own can feed one store in turn.
     """
     stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
-    keys = ["user_id", "day", "tag"]
+    key = ["user_id", "day", "tag", "stream"]
+    sums = KeyedStore(spark, sums_path, key, partition_by="day")
     dated = with_primary_id(events.withColumn("day", event_day()).where(F.col("day").isNotNull()))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        name = f"{stream}-{batch_id}"
-        known = read_if_present(spark, sums_path, SUMS_SCHEMA)
-        if known is None or known.where(F.col("batch") == name).isEmpty():
-            (keyed_tag_weights(batch, ["user_id", "day"], DAILY_TAGGERS, stop=stop, areas=areas)
-             .select(*keys, "weight", F.lit(name).alias("batch"))
-             .write.mode("append").partitionBy("batch").parquet(sums_path))
-        sums = read_if_present(spark, sums_path, SUMS_SCHEMA)
-        if sums is None:  # no event so far has a user and a day
-            return
-        touched = sums.where(F.col("batch") == name).select("user_id", "day").distinct()
-        current = (sums.join(touched, ["user_id", "day"], "left_semi")
-                   .groupBy(*keys).agg(F.sum("weight").alias("weight")))
+        days = spark.createDataFrame(batch.select("day").distinct().collect(), "day string")
+        new = (keyed_tag_weights(batch, ["user_id", "day"], DAILY_TAGGERS, stop=stop, areas=areas)
+               .select("user_id", "day", "tag", F.lit(stream).alias("stream"), F.col("weight").alias("added")))
+        stored = sums.read_touched(days)
+        if stored is None:
+            stored = spark.createDataFrame([], SUMS_SCHEMA)
+        before = F.when(F.col("batch") == batch_id, F.col("before")).otherwise(F.col("weight"))
+        sums.upsert(new.join(stored, key, "left").withColumn("before", F.coalesce(before, F.lit(0)).cast("bigint"))
+                    .select(*key, "before", (F.col("before") + F.col("added")).cast("bigint").alias("weight"),
+                            F.lit(batch_id).cast("bigint").alias("batch")), note=f"{stream}-{batch_id}")
+        day_sums = sums.read_touched(days)
+        touched = (day_sums.where((F.col("stream") == stream) & (F.col("batch") == batch_id))
+                   .select("user_id", "day").distinct())
+        current = (day_sums.join(touched, ["user_id", "day"], "left_semi")
+                   .groupBy("user_id", "day", "tag").agg(F.sum("weight").alias("weight")))
         cells = serialize_profiles(current, ["user_id", "day"]).select("user_id", "day", "tags")
-        profile_store.upsert(cells, note=name)
+        profile_store.upsert(cells, note=f"{stream}-{batch_id}")
 
     builder = dated.writeStream.foreachBatch(merge)
     _run(builder, checkpoint, trigger_once, interval)

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from adlens.operators import funnel
@@ -142,3 +144,64 @@ def test_two_profile_streams_feed_one_store(spark, sf0001, workdir):
     expected = serialize_profiles(keyed_tag_weights(dated, ["user_id", "day"], DAILY_TAGGERS, stop=stop, areas=areas),
                                   ["user_id", "day"]).select("user_id", "day", "tags")
     assert sorted(map(tuple, store.read().collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_replayed_profile_batch_counts_once(spark, workdir):
+    from tests.helpers import event_rows
+
+    stop = spark.createDataFrame([], "word string")
+    areas = spark.createDataFrame([], "geohash string, areas array<string>")
+    store = KeyedStore(spark, f"{workdir}/profiles", ["user_id", "day"], partition_by="day")
+
+    class Interrupted(KeyedStore):
+        """Stops the stream once a batch has written its sums, but not yet the profiles."""
+
+        def upsert(self, updates, note=""):
+            raise InterruptedError
+
+    def run(store=store):
+        return st.daily_profile_stream(spark, st.event_stream(spark, f"{workdir}/in"), stop, areas, store,
+                                       f"{workdir}/sums", f"{workdir}/ckpt")
+
+    sums = KeyedStore(spark, f"{workdir}/sums", ["user_id", "day", "tag", "stream"], partition_by="day")
+    os.makedirs(f"{workdir}/in")
+    days = ["2026-03-04", "2026-03-05", "2026-03-05"]
+    for i, day in enumerate(days):
+        event_rows(spark, [{"imei": "a", "requestdate": f"{day} 10:00:00", "appname": "x", "appid": "1"}] * (i + 1)) \
+            .coalesce(1).write.parquet(f"{workdir}/b{i}")
+        _land(f"{workdir}/b{i}", f"{workdir}/in", f"part-{i}.parquet")
+        if i == 2:
+            earlier = sums.partitions()
+            with pytest.raises(StreamingQueryException):
+                run(Interrupted(spark, store.root, store.keys, partition_by="day"))
+        final = run()
+    assert {r.day: (r.before, r.weight) for r in sums.read().collect()} == {"2026-03-04": (0, 1), "2026-03-05": (2, 5)}
+    batch = with_primary_id(read_events(spark, f"{workdir}/in").withColumn("day", funnel.event_day()))
+    _same(final, serialize_profiles(keyed_tag_weights(batch, ["user_id", "day"], DAILY_TAGGERS, stop=stop, areas=areas),
+                                    ["user_id", "day"]).select("user_id", "day", "tags"))
+    # The batch left the other day's sums where they were.
+    assert len(set(earlier.values()) & set(sums.partitions().values())) == 1
+
+
+def test_daily_area_upkeep_reads_events_once(spark, workdir):
+    from adlens.operators.geo import area_cache_upkeep
+    from tests.helpers import event_rows
+
+    # Two cells on two days; the geocoder knows nothing of the second one.
+    events = event_rows(spark, [
+        {"long": lon, "lat": "39.9", "requestdate": day} for day in ("2026-03-04 01:00:00", "2026-03-05 01:00:00", "")
+        for lon in ("116.4", "117.9", "116.4")] + [{"long": "0", "lat": "0", "requestdate": "2026-03-06 01:00:00"}])
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    cache = spark.createDataFrame([], "geohash string, areas array<string>")
+    answer = '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"Made Up Square"}]}}}'
+    found = area_cache_upkeep(events.mapInArrow(count, events.schema), cache, lambda lon, lat: answer if lon < 117 else None,
+                              f"{workdir}/areas").collect()
+    assert reads.value <= 2 * events.count()  # sorting samples its input
+    assert sorted((r.areas, r.lookups) for r in found if r.areas) == [(["Made Up Square"], 1)]
+    assert [r.lookups for r in found if r.areas is None] == [3]
