@@ -35,7 +35,7 @@ from adlens.llm.texts import slices
 from adlens.session import scratch_path
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|title)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|textarea|svg|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|</?[a-z][^<>]*>", re.S | re.I)
 NAMES = re.compile(r"(?<![^\s\"'])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -50,22 +50,18 @@ SCOPES = set("html body div article main section table ul ol dl td th blockquote
 
 BOILERPLATE_TAGS = set("""nav footer aside form button select option iframe object dialog menu head
 input""".split())
-# Whole class, id or role values. Their words alone say little: "has-sidebar" is
-# the class of a page, "related-work" the id of a heading.
-BOILERPLATE_NAMES = set("""ad ads advert adverts advertisement advertising banner sponsored sponsor promo
-ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper adsbygoogle banner-ad sponsored-content
-nav navbar navigation menu breadcrumb breadcrumbs main-menu main-nav main-navigation nav-bar nav-menu
-navbar-nav page-navigation post-navigation primary-menu primary-nav site-nav site-navigation top-menu
-top-nav sub-menu menubar site-header footer page-footer site-footer footer-links
-footer-widgets sidebar left-sidebar right-sidebar sidebar-widget widget-area complementary contentinfo
-search search-bar search-box search-form searchform
-cookie cookies consent notice notices alert popup modal cookie-bar cookie-banner cookie-consent
-cookie-notice gdpr-banner consent-banner newsletter newsletter-form
-newsletter-signup subscribe subscribe-form signup signup-form login login-form share sharing share-bar
-share-buttons share-links social social-buttons social-icons social-links social-media social-share
-related related-articles related-content related-links related-posts related-stories recommended
-recommended-articles comment comments comment-form comment-list comment-respond comment-section
-comments-area comments-section commentlist disqus disqus-thread replies reply respond""".split())
+# A class, id or role marks boilerplate when it has one of the first words and, beside
+# these, only words for a part of a page: "comment-body" does, while "has-sidebar"
+# is the class of a page and "related-work" the id of a section.
+BOILERPLATE_WORDS = set("""ad ads advert adverts advertisement advertising adsbygoogle banner sponsored sponsor promo
+nav navbar navigation menu menubar breadcrumb breadcrumbs footer sidebar complementary contentinfo
+search searchform cookie cookies consent gdpr notice notices alert popup modal newsletter subscribe signup
+login share sharing social related recommended comment comments commentlist disqus replies reply respond""".split())
+PART_WORDS = set("""area articles bar body bottom box button buttons container content footer form group icons inner
+item items left links list main media outer page post posts primary reader right section site slot stories
+sub thread top unit user widget widgets wrap wrapper""".split())
+# Outside articles, these name the head of the site.
+SITE_HEADERS = set("header site-header main-header top-header masthead".split())
 # Whatever these are named, they hold the article or belong to it.
 NEVER_BOILERPLATE = set("html body main article h1 h2 h3 h4 h5 h6".split())
 ARTICLES = {"article", "main"}
@@ -93,11 +89,18 @@ def _label(tag: str, attributes: str, inside_article: bool) -> str:
         return tag
     names = {name for found in NAMES.findall(attributes)
              for name in "".join(found).lower().replace("_", "-").split()}
-    if tag in BOILERPLATE_TAGS or names & BOILERPLATE_NAMES or tag == "header" and not inside_article:
+    site_header = not inside_article and (tag == "header" or names & SITE_HEADERS)
+    if tag in BOILERPLATE_TAGS or site_header or any(map(_names_boilerplate, names)):
         return f"{tag}!"
     return tag
 
 
+@functools.lru_cache(4096)
+def _names_boilerplate(name: str) -> bool:
+    words = {word for word in name.split("-") if word and not word.isdigit()}
+    return bool(words & BOILERPLATE_WORDS) and words <= BOILERPLATE_WORDS | PART_WORDS
+
+
 def parse(html: str) -> Element:
     """Read a page into elements; tags that are missing or in the wrong order do no harm."""
     root = Element("", "", [])

@@ -4,8 +4,9 @@ The features are rates: how densely a text uses insulting words, how often one
 stands near a second-person pronoun, and how much of the text is in capitals,
 exclamation marks or obfuscated spelling. The lexicon holds a few common
 insults and the words and word beginnings that set labelled toxic documents
-apart. Separate parts of a bounded sample of labelled documents give the
-lexicon, the gradient-boosted trees and the isotonic calibration.
+apart. One part of a bounded sample of labelled documents gives the lexicon,
+the rest the gradient-boosted trees. The isotonic calibration learns from scores
+that each half of this rest gets from trees fitted to the other half.
 
 A null text counts as empty; empty texts get the score of a text without any
 feature. With labels of one kind only, or none, every text gets their share of
@@ -167,16 +168,15 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     rows["weight"] = np.where(rows.toxic == 1, base / share, (1 - base) / (1 - share))
     rows["label"] = rows.toxic.astype(float)
     training = spark.createDataFrame(rows.drop(columns="toxic")).coalesce(2)
-    # With few labels, the trees and the calibration share all of them.
-    few = len(rows) < 1000
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
-        training if few else training.where("part < 5"))
-    trees = GBTClassifier(maxIter=20, maxDepth=3, weightCol="weight", seed=1,
-                          minInstancesPerNode=3).fit(vectors)
-    calibration = IsotonicRegression(featuresCol="raw", labelCol="label", weightCol="weight",
-                                     predictionCol="calibrated")
-    return ToxicityModel(lexicon, base, trees,
-                         calibration.fit(_raw_scores(trees, training if few else training.where("part = 5"))))
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    learner = GBTClassifier(maxIter=20, maxDepth=3, weightCol="weight", seed=1, minInstancesPerNode=3)
+    # The calibration sees only scores from trees that were fitted to the other half.
+    half = F.col("part") % 2
+    unseen = [_raw_scores(learner.fit(vectors.transform(training.where(half == 1 - k))), training.where(half == k))
+              for k in (0, 1)]
+    calibration = IsotonicRegression(featuresCol="raw", labelCol="label", weightCol="weight", predictionCol="calibrated")
+    return ToxicityModel(lexicon, base, learner.fit(vectors.transform(training)),
+                         calibration.fit(unseen[0].unionByName(unseen[1])))
 
 
 def _scored(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:

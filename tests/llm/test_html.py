@@ -37,6 +37,16 @@ def test_names_that_only_contain_a_boilerplate_word(spark):
         1: "Related work\n\nTrees\n\nSearch\n\nA tree", 2: "Text\n\nMore"}
 
 
+def test_parts_of_a_page_by_their_names():
+    # Made up for this test.
+    parts = ["comment-body", "user-comments", "comments-list", "sponsored-post", "advert-box", "ad_slot_3", "x site-footer"]
+    inside = "".join(f'<div class="{name}">Other</div><section id="{name}"><p>Other</p></section>' for name in parts)
+    text = ('<div class="header"><p>Title</p></div><div class="commentary">One</div><div class="share-prices">Two</div>'
+            '<noscript>Three</noscript>')
+    assert main_text(f"<article>{text}{inside}</article>", None) == "Title\n\nOne\n\nTwo\n\nThree"
+    assert main_text(f'<div class="header">Site</div><div class="entry-header">Title</div>{inside}<p>Text', None) == "Title\n\nText"
+
+
 def test_text_after_deep_markup():
     for depth in (10, 56, 60, 300):
         nest = "<div>" * depth + "deep" + "</div>" * depth
