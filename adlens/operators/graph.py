@@ -164,14 +164,15 @@ def component_sizes(df: DataFrame, components: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("events")))
 
 
-def identity_hubs(df: DataFrame, limit: int) -> DataFrame:
+def identity_hubs(df: DataFrame, limit: int, hubs: DataFrame | None = None) -> DataFrame:
     """Placeholder identifiers and, without them, the person behind every other identifier.
 
     A real device has one or two identifiers of each kind. ``partners`` is the
     largest number of distinct identifiers of any one other kind that occur
     together with ``id``; with more than ``limit`` it is a hub. Hubs link nothing
     and have no ``person``. All others of an event belong to one person, who is
-    named by the smallest identifier that chains of such events lead to.
+    named by the smallest identifier that chains of such events lead to. Identifiers
+    in ``hubs`` (column ``id``) are hubs however few partners they have.
     """
     path = scratch_path(df.sparkSession, "identifier-lists")
     # Each distinct list counts once, however many events carry it.
@@ -187,9 +188,13 @@ def identity_hubs(df: DataFrame, limit: int) -> DataFrame:
                 .groupBy("id").agg(F.max("partners").alias("partners")))
     members = lists.select("ids", F.explode("ids").alias("id"))
     path = scratch_path(df.sparkSession, "identifier-partners")
-    (members.select("id").distinct().join(partners, "id", "left")
-     .select("id", F.coalesce("partners", F.lit(0)).cast("bigint").alias("partners"))
-     .withColumn("hub", F.col("partners") > limit).write.parquet(path))
+    counted = (members.select("id").distinct().join(partners, "id", "left")
+               .select("id", F.coalesce("partners", F.lit(0)).cast("bigint").alias("partners"))
+               .withColumn("hub", F.col("partners") > limit))
+    if hubs is not None:
+        counted = (counted.join(hubs.select("id", F.lit(True).alias("given")).distinct(), "id", "left")
+                   .select("id", "partners", (F.col("hub") | F.col("given").isNotNull()).alias("hub")))
+    counted.write.parquet(path)
     known = df.sparkSession.read.parquet(path)
 
     # What is left of a list holds at most one identifier per column of the log.

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import audience, bidding, profiles
+from adlens.operators import audience, bidding, clicks, erasure, profiles, segments
 from adlens.plans import tables
-from adlens.session import scratch_path
+from adlens.session import saved, scratch_path
 
 
 def click_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,3 +46,21 @@ def click_bursts(spark: SparkSession, base_dir: str, seconds: int = 60, limit: i
 def bid_landscape(spark: SparkSession, base_dir: str) -> DataFrame:
     """How the chance of winning an auction rises with the bid price, per ad platform."""
     return bidding.bid_landscape(tables.events(spark, base_dir))
+
+
+def click_probability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each impression of the newest day is to be clicked."""
+    return clicks.click_probability(tables.events(spark, base_dir), scratch_path(spark, "click-model"))
+
+
+def audience_segments(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
+    """All users divided into segments by what their profiles have in common."""
+    users = profiles.user_profiles(tables.events(spark, base_dir), tables.apps(spark, base_dir),
+                                   tables.stop_words(spark, base_dir))
+    return segments.audience_segments(saved(users, "segment-profiles"), k, scratch_path(spark, "segments"))
+
+
+def erase_people(spark: SparkSession, base_dir: str, requests: DataFrame) -> DataFrame:
+    """The stored profiles that remain after deletion requests."""
+    return erasure.erase_people(tables.table(spark, base_dir, "ad_events"), tables.table(spark, base_dir, "profile_store"),
+                                requests, scratch_path(spark, "erasure"))

@@ -72,6 +72,8 @@ QUERIES: dict[str, Query] = {
     "advertiser_overlap": audience.advertiser_overlap,
     "click_bursts": audience.click_bursts,
     "bid_landscape": audience.bid_landscape,
+    "click_probability": audience.click_probability,
+    "audience_segments": audience.audience_segments,
     # location cells
     "event_geo_cells": profiles.event_geo_cells,
     "cells_with_areas": profiles.cells_with_areas,
