@@ -21,6 +21,11 @@ Jobs:
 * ``daily-profiles EVENTS STORE``: upsert one day's profiles into the profile store,
   keyed by primary ID or (``--by-id-list``) by the full identifier list.
 * ``unified-profiles EVENTS OUT``: profiles merged across linked identifiers.
+* ``segments PROFILES OUT``: divide the users of a profile table into audience segments.
+* ``click-model EVENTS MODEL OUT``: learn from earlier days how likely impressions are to be
+  clicked, store the model and score the newest day.
+* ``erase-people EVENTS PROFILES REQUESTS OUT``: write the events and stored profiles that remain
+  after deletion requests, given as text with one user ID a line.
 * ``publish-app-dict DICT STORE``: upsert the dictionary into a keyed store.
 * ``top-authors OUT``: top 100 song authors from database or Parquet tables.
 * ``stream-location EVENTS_DIR TABLE CHECKPOINT``: running province and city totals.
@@ -43,7 +48,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import funnel, geo, graph, playlists, profiles, stores
+from adlens.operators import clicks, erasure, funnel, geo, graph, playlists, profiles, segments, stores
 from adlens.operators.geo import area_lists
 from adlens.plans.profiles import run_day
 from adlens.plans.registry import QUERIES
@@ -171,6 +176,23 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
     p.add_argument("--stop-words", required=True)
     p.add_argument("--area-cache")
 
+    p = sub.add_parser("segments")
+    p.add_argument("profiles")
+    p.add_argument("out")
+    p.add_argument("--count", type=int, default=8, help="number of segments")
+
+    p = sub.add_parser("click-model")
+    p.add_argument("events")
+    p.add_argument("model")
+    p.add_argument("out")
+
+    p = sub.add_parser("erase-people")
+    p.add_argument("events")
+    p.add_argument("profiles")
+    p.add_argument("requests")
+    p.add_argument("out")
+    p.add_argument("--hubs", help="the hubs folder of the last run, so that placeholders stay known")
+
     p = sub.add_parser("publish-app-dict")
     p.add_argument("dict")
     p.add_argument("store")
@@ -278,6 +300,14 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> Non
                                             read_stop_words(spark, args.stop_words),
                                             _areas(spark, args.area_cache))
         unified.write.mode("overwrite").parquet(args.out)
+    elif args.job == "segments":
+        segments.audience_segments(spark.read.parquet(args.profiles), args.count, args.out)
+    elif args.job == "click-model":
+        clicks.click_probability(read_events(spark, args.events), args.model).write.parquet(args.out)
+    elif args.job == "erase-people":
+        erasure.erase_people(spark.read.parquet(args.events), spark.read.parquet(args.profiles),
+                             spark.read.text(args.requests).withColumnRenamed("value", "user_id"), args.out,
+                             hubs=spark.read.parquet(args.hubs) if args.hubs else None)
     elif args.job == "publish-app-dict":
         keys = ["namespace", "appid"] if args.namespace else ["appid"]
         stores.publish_app_dict(KeyedStore(spark, args.store, keys),
