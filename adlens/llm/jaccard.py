@@ -47,6 +47,8 @@ SEARCHED = 0.28
 # Regions with more texts than this are compared block by block.
 BLOCK = 4096
 PIVOTS_KEPT = 8
+# A text is first held against so many texts next to it in size.
+NEXT = 16
 # A shingle in this many texts makes a bad pivot. At most so many of them are told to every task.
 COMMON_TEXTS = 1000
 COMMON_KEPT = 1 << 16
@@ -217,40 +219,88 @@ def _regions(sets: DataFrame, common: np.ndarray) -> DataFrame:
     return saved(near.join(first, "pivot").select("region", "key").distinct(), "regions")
 
 
+def _groups(codes: np.ndarray, held: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Number the sets so that those that may be linked share a number, by one quick look at all.
+
+    Sets that lack few of each other's shingles share one of their rarest. Sets
+    with so few searched shingles that they need not share any count as one.
+    """
+    of = np.repeat(np.arange(len(held)), held)
+    counts = np.bincount(codes, minlength=1)
+    order = np.lexsort((codes, counts[codes], of))
+    place = np.arange(len(codes)) - np.repeat(np.cumsum(held) - held, held)
+    lacking = (100 - SIMILAR) * sizes // 100
+    first = place <= lacking[of]
+    few = np.flatnonzero(held <= lacking)
+    of, codes = np.append(of[first], few), np.append(codes[order][first], np.full(len(few), len(counts)))
+    group = np.arange(len(held))
+    while True:
+        smallest = np.full(len(counts) + 1, len(held))
+        np.minimum.at(smallest, codes, group[of])
+        joined = group.copy()
+        np.minimum.at(joined, of, smallest[codes])
+        joined = joined[joined]
+        if np.array_equal(joined, group):
+            return group
+        group = joined
+
+
 def possibly_linked(parts: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     """Number the sets so that those that may be connected by links share a number.
 
     Only the searched part of each set is known. Linked sets differ in few
     shingles, and so do their searched parts.
     """
-    order = np.argsort(sizes, kind="stable")
-    sizes, parts = sizes[order], [parts[i] for i in order]
     held = np.array([len(p) for p in parts])
-    starts = np.append(0, np.cumsum(held))
     _, codes = np.unique(np.concatenate(parts), return_inverse=True)
+    group = _groups(codes, held, sizes)
+    order = np.lexsort((sizes, group))
+    starts = np.append(0, np.cumsum(held))
+    codes = np.concatenate([codes[starts[i]:starts[i + 1]] for i in order])
+    sizes, held, group = sizes[order], held[order], group[order]
+    starts = np.append(0, np.cumsum(held))
     marked = np.zeros(len(codes) + 1, bool)
     component = np.arange(len(sizes))
-    lowest = np.searchsorted(100 * sizes, SIMILAR * sizes)  # linked sets have similar sizes
-    for i, low in enumerate(lowest.tolist()):
-        apart = component[low:i] != component[i]
-        if not apart.any():
-            continue
-        own = codes[starts[i]:starts[i + 1]]
-        marked[own] = True
-        so_far = np.append(0, np.cumsum(marked[codes[starts[low]:starts[i]]]))
-        marked[own] = False
-        shared = np.diff(so_far[starts[low:i + 1] - starts[low]])
-        needed = -(-SIMILAR * (sizes[low:i] + sizes[i]) // (100 + SIMILAR))
-        near = apart & (held[i] - shared <= sizes[i] - needed) & (held[low:i] - shared <= sizes[low:i] - needed)
-        if near.any():
-            component[np.isin(component, component[low:i][near])] = component[i]
+
+    def near(i: int, low: int) -> np.ndarray:
+        """The components of the sets from ``low`` to ``i`` that may be linked with set ``i``."""
+        others = low + np.flatnonzero(component[low:i] != component[i])
+        if 4 * len(others) > i - low:
+            others = np.arange(low, i)
+            inside = codes[starts[low]:starts[i]]
+        else:
+            inside = codes[np.repeat(starts[others] - np.cumsum(held[others]) + held[others], held[others])
+                           + np.arange(held[others].sum())]
+        so_far = np.append(0, np.cumsum(marked[inside]))
+        shared = np.diff(so_far[np.append(0, np.cumsum(held[others]))])
+        needed = -(-SIMILAR * (sizes[others] + sizes[i]) // (100 + SIMILAR))
+        return component[others[(held[i] - shared <= sizes[i] - needed) & (held[others] - shared <= sizes[others] - needed)]]
+
+    # Linked sets have similar sizes.
+    begins = np.searchsorted(group, group)
+    for begin in np.unique(begins).tolist():
+        end = begin + np.count_nonzero(begins == begin)
+        lowest = begin + np.searchsorted(100 * sizes[begin:end], SIMILAR * sizes[begin:end])
+        for i, low in zip(range(begin, end), lowest.tolist(), strict=True):
+            own = codes[starts[i]:starts[i + 1]]
+            marked[own] = True
+            # Among near copies the next ones in size connect a set, which leaves few others to look at.
+            for first in sorted({low, max(low, i - NEXT)}, reverse=True):
+                if (component[first:i] != component[i]).any():
+                    found = np.unique(near(i, first))
+                    if (found != component[i]).any():
+                        component[np.isin(component, np.append(found, component[i]))] = found[0]
+            marked[own] = False
     result = np.empty_like(component)
     result[order] = component
     return result
 
 
 def _screened(regions: DataFrame, sets: DataFrame) -> DataFrame:
-    """Smaller regions of the texts that may link, each text in one of them. Large regions stay whole."""
+    """Smaller regions of the texts that may link, each text in one of them.
+
+    Of a large region, each pair of blocks is looked at by itself.
+    """
     def screen(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(p, np.uint32) for p in table.column("part").to_pylist()]
         keys = table.column("key").to_numpy()
@@ -259,12 +309,13 @@ def _screened(regions: DataFrame, sets: DataFrame) -> DataFrame:
         other = keys[first][of]
         return pa.table([pa.array(keys[keys != other]), pa.array(other[keys != other])], names=["src", "dst"])
 
-    sizes = saved(regions.groupBy("region").agg(F.count("*").alias("texts")), "texts-by-region")
-    small, large = (regions.join(sizes.where(chosen), "region", "left_semi")
-                    for chosen in (F.col("texts") <= BLOCK, F.col("texts") > BLOCK))
-    links = (small.join(sets.select("key", "size", "part"), "key").groupBy("region")
-             .applyInArrow(screen, "src long, dst long")
-             .unionByName(large.where("key <> region").select(F.col("key").alias("src"), F.col("region").alias("dst"))))
+    blocks = saved(regions.groupBy("region").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "screened-blocks")
+    pairs = (regions.join(blocks, "region").withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+             .select("region", "key", "blocks", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .where("blocks = 1 or own <> other")
+             .select("region", "key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
+    links = (pairs.join(sets.select("key", "size", "part"), "key").groupBy("region", "a", "b")
+             .applyInArrow(screen, "src long, dst long"))
     return saved(connected_components(links).select(F.col("component").alias("region"), F.col("id").alias("key")),
                  "screened-regions")
 

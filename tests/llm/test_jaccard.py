@@ -101,3 +101,13 @@ def test_searched_parts_never_rule_out_a_link():
              if 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))]
     assert len(links) > 20 and all(found[i] == found[j] for i, j in links)
     assert len(set(found.tolist())) > 20
+
+
+def test_texts_with_one_common_shingle_part_in_large_regions_too(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK", 16)
+    rng = np.random.default_rng(3)
+    parts = [np.append(rng.integers(1, 1 << 32, 30), 0).astype(np.uint32) for _ in range(60)]
+    parts[50] = parts[7]
+    sets = spark.createDataFrame([(i, 100, p.tobytes()) for i, p in enumerate(parts)], "key long, size long, part binary")
+    regions = sets.selectExpr("0L AS region", "key")
+    assert sorted(map(tuple, jaccard._screened(regions, sets).collect())) == [(7, 7), (7, 50)]
