@@ -89,6 +89,12 @@ def _sent(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= SENT_ROWS else ids
 
 
+def _spread(groups: DataFrame) -> DataFrame:
+    """Deal groups to all tasks: they take long for their bytes, so partitions must not be merged by size."""
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return groups.repartition(tasks, "region", "a", "b")
+
+
 def _pack(arrays: list[np.ndarray]) -> list[bytes]:
     return [a.tobytes() for a in arrays]
 
@@ -314,7 +320,7 @@ def _screened(regions: DataFrame, sets: DataFrame) -> DataFrame:
              .select("region", "key", "blocks", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .where("blocks = 1 or own <> other")
              .select("region", "key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
-    links = (pairs.join(sets.select("key", "size", "part"), "key").groupBy("region", "a", "b")
+    links = (_spread(pairs.join(sets.select("key", "size", "part"), "key")).groupBy("region", "a", "b")
              .applyInArrow(screen, "src long, dst long"))
     return saved(connected_components(links).select(F.col("component").alias("region"), F.col("id").alias("key")),
                  "screened-regions")
@@ -368,7 +374,7 @@ def _compare(groups: DataFrame, sets: DataFrame) -> DataFrame:
         return pa.table([pa.array(docs[docs != other]), pa.array(other[docs != other])], names=["src", "dst"])
 
     groups = _sent(saved(groups, "compared-texts"))
-    return saved(sets.select("key", "shingles").join(groups, "key").groupBy("region", "a", "b")
+    return saved(_spread(sets.select("key", "shingles").join(groups, "key")).groupBy("region", "a", "b")
                  .applyInArrow(compare, "src long, dst long").distinct(), "text-links")
 
 
