@@ -51,3 +51,27 @@ def test_no_vectors(spark):
     table = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in near_duplicates(table).collect()] == [(1, 0, 1, True)]
     assert near_duplicates(table.limit(0)).count() == 0
+
+
+def test_each_vector_travels_a_few_times_only(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(40_000, 8)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    kind = vectors._number_type(table)
+    valid = vectors._valid_vectors(table, kind)
+    pivots = [bytes(r.vector) for r in valid.limit(vectors.cell_count(len(rows))).collect()]
+    assert len(pivots[0]) == 8 * 4
+    cells = vectors.Cells(pivots, kind)
+    vectors._measure(valid, cells)
+    assert vectors.cell_count(1_000_000) <= 32
+    assert vectors._deal(valid, cells).count() <= vectors.FEW_CELLS * len(rows)
+
+
+def test_large_blocks_are_compared_piece_by_piece(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "AT_ONCE", 7)
+    monkeypatch.setattr(vectors, "FEW_CELLS", 2)
+    rng = np.random.default_rng(5)
+    points = np.repeat(rng.normal(size=(12, 6)), 6, axis=0) + rng.normal(size=(72, 6)) * 0.3
+    rows = [(int(i), v.tolist(), 0) for i, v in zip(rng.permutation(1000), points)]
+    found = near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, n_links int")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == plain_result(rows)
