@@ -14,8 +14,9 @@ finished when it is a forest of stars whose centres are their smallest
 members: every node then points at its component label. A node shared by
 very many others (a placeholder identifier, say) only ever appears as a join
 key with one row on the other side. In a large graph that side is a written
-table, so adaptive execution splits the join when it is skewed; in a small one
-it goes to every task. No step collects a neighbourhood into one task.
+table, so adaptive execution splits the join when it is skewed. Joins are
+sort-merge joins: tables sent to every task would pass through the driver in
+each round. No step collects a neighbourhood into one task.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def _oriented(edges: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     # Each node u links itself and its smaller neighbours to the smallest of them.
     low = write(e.groupBy("src").agg(F.min("dst").alias("m")), "smallest")
-    spokes = (e.join(low, "src")
+    spokes = (e.join(low.hint("merge"), "src")
               .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
               .where(F.col("src") != F.col("dst")))
     return spokes.unionByName(low.select("src", F.col("m").alias("dst"))).distinct()
@@ -69,7 +70,7 @@ def _round(e: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> DataFr
     with an aggregate on the same key is not.
     """
     low = write(e.groupBy("src").agg(F.min("dst").alias("m"), F.count(F.lit(1)).alias("n_out")), "low")
-    joined = e.join(low.select(F.col("src").alias("dst"), "m"), "dst", "left")
+    joined = e.join(low.select(F.col("src").alias("dst"), "m").hint("merge"), "dst", "left")
     joined = write(joined.select("src", "dst", "m"), "large")
     large = joined.select("src", F.coalesce("m", "dst").alias("dst"))
     violations = (joined.where(F.col("m").isNotNull()).select(F.lit(1).alias("v"))
@@ -122,7 +123,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
         raise ComponentsDidNotConverge(
             f"connected components did not converge within {max_rounds} rounds")
     pointers = current.select(F.col("src").alias("id"), F.col("dst").alias("component"))
-    return (every_id.join(pointers, "id", "left")
+    return (every_id.join(pointers.hint("merge"), "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))
 
 

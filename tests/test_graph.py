@@ -81,3 +81,9 @@ def test_identity_hubs(spark):
     found = graph.identity_hubs(event_rows(spark, rows), 4).collect()
     assert {r.id: (r.partners, r.hub, r.person) for r in found} == {i: (n, n > 4, person.get(i)) for i, n in count.items()}
     assert len(found) == len(count) and {r.id for r in found if r.hub} == {"IM: shared", "MC: 02:00"}
+
+
+def test_rounds_send_no_table_through_the_driver(spark):
+    edges = spark.range(1, 50).selectExpr("id AS src", "id DIV 2 AS dst")
+    plan = graph._round(edges, lambda df, name: df)._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
