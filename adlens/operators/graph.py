@@ -134,7 +134,7 @@ def component_members(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     its label. Each output row holds a whole component.
     """
     attrs = [c for c in nodes.columns if c != "id"]
-    return (nodes.join(labels, "id")
+    return (nodes.join(labels.hint("merge"), "id")
             .groupBy("component")
             .agg(F.sort_array(F.collect_list(F.struct("id", *attrs))).alias("members")))
 

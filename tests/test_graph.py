@@ -85,5 +85,7 @@ def test_identity_hubs(spark):
 
 def test_rounds_send_no_table_through_the_driver(spark):
     edges = spark.range(1, 50).selectExpr("id AS src", "id DIV 2 AS dst")
-    plan = graph._round(edges, lambda df, name: df)._jdf.queryExecution().toString()
-    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    labels = edges.selectExpr("src AS id", "dst AS component")
+    for found in (graph._round(edges, lambda df, name: df), graph.component_members(spark.range(50), labels)):
+        plan = found._jdf.queryExecution().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
