@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from adlens.operators.segments import nearest
 from adlens.operators.tags import resolve_tags
 from adlens.plans.registry import QUERIES
 
@@ -38,6 +39,18 @@ def test_dictionary_and_stop_words_are_broadcast(spark, sf0001):
 
 
 
+def test_centres_go_to_the_profiles(spark):
+    scaled = spark.createDataFrame([("u", "a", 1.0), ("v", "b", 1.0)], "user_id string, tag string, weight double")
+    centres = spark.createDataFrame([(0, "a", 1.0), (1, "b", 1.0)], "segment int, tag string, centre double")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = nearest(scaled, centres)
+        assert {r.user_id: r.segment for r in found.collect()} == {"u": 0, "v": 1}
+        assert "SortMergeJoin" not in _plan(found)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
 
 def test_hot_tags_are_split(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
