@@ -1,10 +1,9 @@
 """Audience profiles: tag weights summed per user, per ID list or per day.
 
-Every profile job explodes tag candidates, pre-aggregates them per
-(key, kind, tag) so repeated tags of a user collapse before any join, resolves
-keyword, app and area candidates over the aggregated rows, and sums again per
-(key, tag). A heavy user therefore costs one row per distinct tag, and the
-grouping on (key, tag) spreads even a giant key over many tasks.
+Every profile job explodes the tag candidates of each event, looks keywords,
+apps and area cells up in tables that usually go to every task, and sums once
+per (key, tag). Each task sums its own rows before they travel, and the grouping
+on (key, tag) spreads even a giant key over many tasks.
 """
 
 from __future__ import annotations
@@ -24,9 +23,7 @@ def keyed_tag_weights(df: DataFrame, keys: list[str], taggers: list[str],
                       apps: DataFrame | None = None, stop: DataFrame | None = None,
                       areas: DataFrame | None = None) -> DataFrame:
     """``(keys..., tag, weight bigint)`` summed over the events of each key."""
-    candidates = (explode_tags(df, keys, taggers)
-                  .groupBy(*keys, "kind", "tag").agg(F.sum("weight").alias("weight")))
-    resolved = resolve_tags(candidates, keys, apps=apps, stop=stop, areas=areas)
+    resolved = resolve_tags(explode_tags(df, keys, taggers), keys, apps=apps, stop=stop, areas=areas)
     return resolved.groupBy(*keys, "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
 
 
