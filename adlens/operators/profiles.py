@@ -11,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.arrays import explode_rows
 from adlens.functions.text import non_blank
 from adlens.operators.identity import with_all_ids, with_primary_id
 from adlens.operators.tags import (
-    DAILY_TAGGERS, ID_SET_TAGGERS, PROFILE_TAGGERS, explode_tags, resolve_tags,
+    DAILY_TAGGERS, ID_SET_TAGGERS, PROFILE_TAGGERS, explode_candidates, explode_tags, resolve_tags, with_tag_candidates,
 )
 
 
@@ -100,20 +99,14 @@ def unified_profiles(df: DataFrame, components: DataFrame, stop: DataFrame,
     """Tag weights per identity component.
 
     Each identified event's slot, device, keyword, region and area tags count
-    once, for the component of its first identifier; each of its identifiers
-    also counts as a tag of weight 0. Tags are pre-aggregated per first
-    identifier, so the join with the component labels carries one row per
-    (identifier, tag) instead of one per event, even for a giant component.
+    once, for the component of its first identifier; each identifier of the
+    component also counts as a tag of weight 0. ``components`` labels all
+    identifiers of the events. An event meets its label as one row that holds
+    all its tags, and the tags are summed once, per component.
     """
-    ids = with_all_ids(df).withColumn("first_id", F.col("user_ids")[0])
-    candidates = explode_tags(ids, ["first_id"], DAILY_TAGGERS).unionByName(
-        explode_rows(ids, ["first_id"], F.col("user_ids"), "tag")
-        .select("first_id", F.lit("plain").alias("kind"), "tag", F.lit(0).alias("weight")))
-    per_first = (candidates.groupBy("first_id", "kind", "tag")
-                 .agg(F.sum("weight").alias("weight")))
-    resolved = (resolve_tags(per_first, ["first_id"], stop=stop, areas=areas)
-                .groupBy("first_id", "tag").agg(F.sum("weight").alias("weight")))
-    labels = components.select(F.col("id").alias("first_id"), "component")
-    return (resolved.join(labels, "first_id")
-            .groupBy("component", "tag")
+    events = with_tag_candidates(with_all_ids(df), [F.col("user_ids")[0].alias("id")], DAILY_TAGGERS)
+    tags = resolve_tags(explode_candidates(events.join(components, "id"), ["component"]), ["component"],
+                        stop=stop, areas=areas)
+    identifiers = components.select("component", F.col("id").alias("tag"), F.lit(0).alias("weight"))
+    return (tags.unionByName(identifiers).groupBy("component", "tag")
             .agg(F.sum("weight").cast("bigint").alias("weight")))

@@ -165,15 +165,34 @@ def cache_lists(cache: DataFrame) -> DataFrame:
                                F.filter(items, lambda a: a != "")).alias("areas"))
 
 
-def explode_tags(df: DataFrame, keys: list[str], taggers: list[str]) -> DataFrame:
-    """One row ``(keys..., kind, tag, weight=1)`` per tag candidate of each event."""
+CANDIDATES_COLUMN = "_candidates"
+
+
+def with_tag_candidates(df: DataFrame, keys: list, taggers: list[str]) -> DataFrame:
+    """The ``keys`` of each event with all its tag candidates in one column."""
     if "area" in taggers:
         df = with_event_cell(df)
-    return (explode_rows(df, keys, tag_candidates(taggers), "_t")
+    return df.select(*keys, tag_candidates(taggers).alias(CANDIDATES_COLUMN))
+
+
+def _candidate_rows(df: DataFrame, keys: list[str], candidates: Column) -> DataFrame:
+    return (explode_rows(df, keys, candidates, "_t")
             .select(*keys, F.col("_t.kind").alias("kind"), F.col("_t.tag").alias("tag"),
                     F.lit(1).alias("weight")))
 
 
+def explode_candidates(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row ``(keys..., kind, tag, weight=1)`` per candidate of :func:`with_tag_candidates`."""
+    return _candidate_rows(df, keys, F.col(CANDIDATES_COLUMN))
+
+
+def explode_tags(df: DataFrame, keys: list[str], taggers: list[str]) -> DataFrame:
+    """One row ``(keys..., kind, tag, weight=1)`` per tag candidate of each event."""
+    if "area" in taggers:
+        df = with_event_cell(df)
+    return _candidate_rows(df, keys, tag_candidates(taggers))
+
+
 def resolve_tags(rows: DataFrame, keys: list[str], apps: DataFrame | None = None,
                  stop: DataFrame | None = None, areas: DataFrame | None = None) -> DataFrame:
     """Finish candidate rows ``(keys..., kind, tag, weight)`` into ``(keys..., tag, weight)``.

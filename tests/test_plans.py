@@ -47,6 +47,11 @@ def test_user_tags_are_shuffled_once(spark, sf0001):
     assert _plan(QUERIES["user_profiles"](spark, sf0001)).count("hashpartitioning(user_id") == 1
 
 
+def test_unified_tags_are_shuffled_once(spark, sf0001):
+    plan = _plan(QUERIES["unified_profiles"](spark, sf0001))
+    assert plan.count("hashpartitioning(component") == 1 and "hashpartitioning(first_id" not in plan
+
+
 def test_centres_go_to_the_profiles(spark):
     scaled = spark.createDataFrame([("u", "a", 1.0), ("v", "b", 1.0)], "user_id string, tag string, weight double")
     centres = spark.createDataFrame([(0, "a", 1.0), (1, "b", 1.0)], "segment int, tag string, centre double")
