@@ -18,6 +18,8 @@ from adlens.session import saved
 
 # Primary IDs and identifier lists write the same kinds with different prefixes.
 KIND_NAMES = {primary: listed for (_, primary), (_, listed) in zip(PRIMARY_ORDER, ALL_IDS_PREFIX)}
+# Up to this many lists of identifiers to remove are told to every task (some 30 MB of hashes).
+SENT_LISTS = 1_000_000
 
 
 def listed_id(user_id: Column) -> Column:
@@ -27,6 +29,18 @@ def listed_id(user_id: Column) -> Column:
     return F.concat(F.coalesce(names[kind], kind), F.substring(user_id, F.length(kind) + 1, F.length(user_id)))
 
 
+def without_lists(events: DataFrame, removed: DataFrame) -> DataFrame:
+    """The events whose list of identifiers is not among ``removed`` (column ``_ids``)."""
+    listed = events.withColumn("_ids", all_ids())
+    if removed.count() > SENT_LISTS:
+        return listed.join(removed, "_ids", "left_anti").select(*events.columns)
+    # Hashes of the lists go to every task. Only events that match one travel to be compared exactly.
+    hashes = F.broadcast(removed.select(F.xxhash64("_ids").alias("_hash")).distinct())
+    hashed = listed.withColumn("_hash", F.xxhash64("_ids"))
+    compared = hashed.join(hashes, "_hash", "left_semi").join(removed, "_ids", "left_anti")
+    return hashed.join(hashes, "_hash", "left_anti").select(*events.columns).unionByName(compared.select(*events.columns))
+
+
 def erase_people(events: DataFrame, stored: DataFrame, requests: DataFrame, out: str, limit: int = 4,
                  hubs: DataFrame | None = None) -> DataFrame:
     """Write what is left without the people in ``requests``, and return the profiles left.
@@ -55,11 +69,9 @@ def erase_people(events: DataFrame, stored: DataFrame, requests: DataFrame, out:
      .join(covered.withColumnRenamed("id", "_listed"), "_listed", "left_anti")
      .select(*stored.columns).write.parquet(f"{out}/profiles"))
 
-    # Whole events meet the lists to remove once, not once per identifier. Few
-    # requests make few lists, which go to every task without a shuffle of events.
+    # Whole events meet the lists to remove once, not once per identifier.
     lists = events.select(all_ids().alias("_ids")).distinct()
     removed = saved(lists.select("_ids", F.explode("_ids").alias("id")).join(covered, "id", "left_semi")
                     .select("_ids").distinct(), "removed-lists")
-    (events.withColumn("_ids", all_ids()).join(removed, "_ids", "left_anti")
-     .select(*events.columns).write.parquet(f"{out}/events"))
+    without_lists(events, removed).write.parquet(f"{out}/events")
     return spark.read.parquet(f"{out}/profiles")

@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 
 from adlens.jobs.cli import run
 from adlens.operators.clicks import click_chance, click_probability, impressions
+from adlens.operators.erasure import without_lists
 from adlens.operators.segments import audience_segments
 from tests.helpers import event_rows
 
@@ -120,3 +121,11 @@ def test_erase_people(spark, workdir):
     # With four partners left it could pass for a person's own; the hubs of the last run keep it a placeholder.
     again = erase(f"{workdir}/first/events", f"{workdir}/first/profiles", f"{workdir}/again", "--hubs", f"{workdir}/first/hubs")
     assert again == first
+
+
+@pytest.mark.parametrize("sent", [0, 10])
+def test_events_without_lists(spark, monkeypatch, sent):
+    monkeypatch.setattr("adlens.operators.erasure.SENT_LISTS", sent)
+    events = event_rows(spark, [{"imei": "a"}, {"imei": "a", "mac": "b"}, {"mac": "b"}, {}, {"imei": "a"}])
+    removed = spark.createDataFrame([(["IM: a"],), (["MC: b"],)], "_ids array<string>")
+    assert {r.sessionid for r in without_lists(events, removed).collect()} == {"s1", "s3"}
