@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.arrays import explode_rows
 from adlens.operators.identity import with_all_ids
-from adlens.session import scratch_path
+from adlens.session import saved, scratch_path
 
 # From so many vertices on, a round writes the tables that it joins. Below that
 # they are small, and writing them would take longer than computing them again.
@@ -177,7 +177,8 @@ def identity_hubs(df: DataFrame, limit: int, hubs: DataFrame | None = None) -> D
     """
     path = scratch_path(df.sparkSession, "identifier-lists")
     # Each distinct list counts once, however many events carry it.
-    with_all_ids(df).select(F.array_distinct("user_ids").alias("ids")).distinct().write.parquet(path)
+    (with_all_ids(df).select(F.array_distinct("user_ids").alias("ids")).distinct()
+     .withColumn("list", F.monotonically_increasing_id()).write.parquet(path))
     lists = df.sparkSession.read.parquet(path)
 
     def kind(name: str) -> Column:
@@ -187,7 +188,7 @@ def identity_hubs(df: DataFrame, limit: int, hubs: DataFrame | None = None) -> D
                 .where(kind("id") != kind("other")).distinct())
     partners = (together.groupBy("id", kind("other").alias("kind")).agg(F.count("*").alias("partners"))
                 .groupBy("id").agg(F.max("partners").alias("partners")))
-    members = lists.select("ids", F.explode("ids").alias("id"))
+    members = lists.select("list", F.explode("ids").alias("id"))
     path = scratch_path(df.sparkSession, "identifier-partners")
     counted = (members.select("id").distinct().join(partners, "id", "left")
                .select("id", F.coalesce("partners", F.lit(0)).cast("bigint").alias("partners"))
@@ -198,9 +199,12 @@ def identity_hubs(df: DataFrame, limit: int, hubs: DataFrame | None = None) -> D
     counted.write.parquet(path)
     known = df.sparkSession.read.parquet(path)
 
-    # What is left of a list holds at most one identifier per column of the log.
-    left = (members.join(known.where("hub").select("id"), "id", "left_anti")
-            .groupBy("ids").agg(F.array_sort(F.collect_set("id")).alias("left")))
+    # Placeholders are few: stored apart, they can go to every task, and lists without one stay in place.
+    placeholders = saved(known.where("hub").select("id"), "placeholders")
+    shared = members.join(placeholders, "id", "left_semi").groupBy("list").agg(F.collect_list("id").alias("shared"))
+    left = (lists.join(shared, "list", "left")
+            .select(F.when(F.col("shared").isNull(), F.col("ids"))
+                    .otherwise(F.array_except("ids", "shared")).alias("left")).where(F.size("left") > 0))
     people = connected_components(left.select(F.col("left")[0].alias("src"), F.explode("left").alias("dst")))
     return (known.join(people.withColumnRenamed("component", "person"), "id", "left")
             .select("id", "partners", "hub", "person"))

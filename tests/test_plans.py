@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from adlens.operators.graph import connected_components, identity_hubs
 from adlens.operators.segments import nearest
 from adlens.operators.tags import resolve_tags
 from adlens.plans.registry import QUERIES
+from tests.helpers import event_rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF")
@@ -65,6 +67,20 @@ def test_centres_go_to_the_profiles(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
+def test_identifier_lists_are_not_shuffled(spark, monkeypatch):
+    links = []
+
+    def components(edges):
+        links.append(edges)
+        return connected_components(edges)
+
+    monkeypatch.setattr("adlens.operators.graph.connected_components", components)
+    events = event_rows(spark, [{"imei": f"i{n}", "mac": "shared", "idfa": f"f{n}"} for n in range(5)])
+    found = {r.id: (r.hub, r.person) for r in identity_hubs(events, 4).collect()}
+    assert found["MC: shared"] == (True, None) and found["IM: i3"] == (False, "ID: f3")
+    assert "hashpartitioning(ids" not in _plan(links[0])
+
+
 def test_hot_tags_are_split(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
                 "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}
