@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from adlens.functions.events import event_time
 from adlens.functions.funnel import is_click, is_impression
 from adlens.functions.ids import primary_id
+from adlens.session import saved
+
+# Tables with up to this many users or tags (some 50 MB) go to every task, so that profiles stay in place.
+SENT_ROWS = 500_000
 
 # Time is cut into stretches of this many seconds, so that a very busy user is many groups.
 STRETCH = 3600
@@ -60,6 +64,12 @@ def click_attribution(df: DataFrame) -> DataFrame:
                     (F.col("at") - F.col("shown.at")).alias("seconds")))
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written once, and sent to every task that joins it unless it is large."""
+    table = saved(df, name)
+    return F.broadcast(table) if table.count() <= SENT_ROWS else table
+
+
 def lookalike_audience(df: DataFrame, profiles: DataFrame, advertiser: int) -> DataFrame:
     """Score users who never clicked ``advertiser``'s ads by likeness to those who did.
 
@@ -67,12 +77,14 @@ def lookalike_audience(df: DataFrame, profiles: DataFrame, advertiser: int) -> D
     similarity of a user's weights and the summed weights of all clickers.
     """
     clicked = is_click() & (F.col("advertisersid") == advertiser)
-    seeds = _ad_events(df, clicked).where("user_id is not null").select("user_id").distinct()
+    seeds = _stored(_ad_events(df, clicked).where("user_id is not null").select("user_id").distinct(), "clickers")
     weight = F.col("weight").cast("double")
-    wanted = profiles.join(seeds, "user_id", "left_semi").groupBy("tag").agg(F.sum(weight).alias("wanted"))
+    wanted = _stored(profiles.join(seeds, "user_id", "left_semi").groupBy("tag").agg(F.sum(weight).alias("wanted")), "wanted-tags")
     size = wanted.agg(F.sqrt(F.sum(F.col("wanted") ** 2)).alias("size")).first().size or 0.0
-    sums = (profiles.join(seeds, "user_id", "left_anti").join(wanted, "tag", "left").groupBy("user_id")
-            .agg(F.sum(weight * F.col("wanted")).alias("shared"), F.sqrt(F.sum(weight ** 2)).alias("own")))
+    # Clickers leave after the sums, when there is one row per user to compare with them.
+    sums = (profiles.join(wanted, "tag", "left").groupBy("user_id")
+            .agg(F.sum(weight * F.col("wanted")).alias("shared"), F.sqrt(F.sum(weight ** 2)).alias("own"))
+            .join(seeds, "user_id", "left_anti"))
     score = F.least(F.lit(1.0), F.col("shared") / F.nullif(F.col("own") * F.lit(size), F.lit(0.0)))
     return sums.select("user_id", F.coalesce(F.when(F.col("shared").isNotNull(), score), F.lit(0.0)).alias("score"))
 

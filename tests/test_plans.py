@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from adlens.operators.audience import lookalike_audience
 from adlens.operators.graph import connected_components, identity_hubs
 from adlens.operators.segments import nearest
 from adlens.operators.tags import resolve_tags
@@ -67,6 +68,19 @@ def test_centres_go_to_the_profiles(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
+def test_profiles_stay_in_place_while_lookalikes_are_scored(spark):
+    events = event_rows(spark, [{"requestmode": 3, "iseffective": 1, "advertisersid": 7, "imei": "a"}])
+    profiles = spark.createDataFrame([("IM: a", "x", 1), ("u", "x", 2), ("v", "y", 2)], "user_id string, tag string, weight bigint")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = lookalike_audience(events, profiles, 7)
+        assert {r.user_id: r.score for r in found.collect()} == {"u": 1.0, "v": 0.0}
+        assert "SortMergeJoin" not in _plan(found) and "hashpartitioning(tag" not in _plan(found)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_identifier_lists_are_not_shuffled(spark, monkeypatch):
     links = []
 
