@@ -17,6 +17,9 @@ key with one row on the other side. In a large graph that side is a written
 table, so adaptive execution splits the join when it is skewed. Joins are
 sort-merge joins: tables sent to every task would pass through the driver in
 each round. No step collects a neighbourhood into one task.
+
+In a large graph of texts, numbers stand for them in the rounds. They follow the
+order of the texts, so the smallest number names the smallest text.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from adlens.functions.arrays import explode_rows
 from adlens.operators.identity import with_all_ids
@@ -82,6 +86,14 @@ def _round(e: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> DataFr
     return edges.unionByName(marker)
 
 
+def _numbered(links: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``links`` between different vertices, by the vertices' ``number`` instead of their ``id``."""
+    for end in ("src", "dst"):
+        known = numbers.select(F.col("id").alias(end), F.col("number").alias(f"{end}_number"))
+        links = links.join(known.hint("merge"), end).drop(end)
+    return links.select(F.col("src_number").alias("src"), F.col("dst_number").alias("dst"))
+
+
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
                          max_rounds: int = 60) -> DataFrame:
     """Label every vertex with the smallest vertex of its undirected component.
@@ -107,8 +119,12 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     if vertices is not None:
         ids = ids.unionByName(vertices.select("id"))
     every_id = materialize(ids.distinct(), "vertices")
-    current = materialize(_oriented(links), "round-000")
     large = every_id.count() >= WRITTEN_FROM
+    numbers = None
+    if large and isinstance(every_id.schema["id"].dataType, StringType):
+        numbers = materialize(every_id.orderBy("id").withColumn("number", F.monotonically_increasing_id()), "numbers")
+        links = _numbered(links.where(F.col("src") != F.col("dst")), numbers)
+    current = materialize(_oriented(links), "round-000")
     for step in range(1, max_rounds + 1):
         def write(df: DataFrame, name: str, step: int = step) -> DataFrame:
             return materialize(df, f"{name}-{step:03d}") if large else df
@@ -123,6 +139,11 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
         raise ComponentsDidNotConverge(
             f"connected components did not converge within {max_rounds} rounds")
     pointers = current.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+    if numbers is not None:
+        names = numbers.select(F.col("number").alias("component"), F.col("id").alias("name"))
+        named = pointers.join(names.hint("merge"), "component").select(F.col("id").alias("number"), "name")
+        return (numbers.join(named.hint("merge"), "number", "left")
+                .select("id", F.coalesce("name", "id").alias("component")))
     return (every_id.join(pointers.hint("merge"), "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))
 

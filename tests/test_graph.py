@@ -50,6 +50,25 @@ def test_components_with_and_without_written_tables(spark, monkeypatch, written_
         **dict.fromkeys(range(61), 0), **dict.fromkeys(range(100, 140), 100), 200: 200}
 
 
+def test_large_graphs_of_texts_move_numbers(spark, monkeypatch):
+    moved = []
+
+    def one_round(edges, write, run=graph._round):
+        moved.append({kind for _, kind in edges.select("src", "dst").dtypes})
+        return run(edges, write)
+
+    monkeypatch.setattr(graph, "WRITTEN_FROM", 0)
+    monkeypatch.setattr(graph, "_round", one_round)
+    # The smallest text comes first by code point: capitals, small letters, other scripts, symbols beyond them.
+    links = [("b", "a"), ("b", "Z"), ("云", "b"), ("\U0001f600", "\uffee"), ("10", "9"), ("9", "9"), ("", "x"), ("own", "own"), ("b", "a")]
+    found = graph.connected_components(spark.createDataFrame(links, "src string, dst string"),
+                                       spark.createDataFrame([("alone",), ("a",)], "id string")).collect()
+    assert sorted((r.id, r.component) for r in found) == sorted({
+        **dict.fromkeys(["a", "b", "Z", "云"], "Z"), **dict.fromkeys(["\U0001f600", "\uffee"], "\uffee"),
+        **dict.fromkeys(["10", "9"], "10"), "": "", "x": "", "own": "own", "alone": "alone"}.items())
+    assert moved and all(kinds == {"bigint"} for kinds in moved)
+
+
 def test_identity_hubs(spark):
     rng = random.Random(5)
     rows = []
